@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what each analysis returns, over views named after the tables."""
+
+ORACLE_SQL: dict[str, str] = {}
