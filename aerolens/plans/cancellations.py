@@ -108,3 +108,75 @@ def strike_periods(records: DataFrame, share: float = 0.3, min_cancelled: int =
         F.count(F.lit(1)).cast("int").alias("days"),
         F.sum("cancelled").alias("cancelled"),
     ).drop("run")
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+CANCELLATION_DATES_PER_AIRLINE_SQL = """
+SELECT name, string_agg(d, ',' ORDER BY d) AS dates FROM (
+  SELECT DISTINCT flight.operatingAirline.name AS name, coalesce(flight.originDate, 'null') AS d FROM flight_records
+  WHERE flight.flightStatus = 'C' AND flight.operatingAirline.name IS NOT NULL
+) GROUP BY name
+"""
+
+_CANCELLED_PER_DAY_SQL = """
+SELECT flight.operatingAirline.name AS name, flight.originDate AS originDate, count(*) AS count FROM flight_records
+WHERE flight.flightStatus = 'C' AND flight.operatingAirline.name IS NOT NULL
+  AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+GROUP BY 1, 2
+"""
+
+PEAK_CANCELLATION_DAY_PER_AIRLINE_SQL = f"""
+SELECT name, originDate, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY count DESC, originDate) AS r FROM ({_CANCELLED_PER_DAY_SQL})
+) WHERE r = 1
+"""
+
+CUMULATIVE_CANCELLATIONS_SQL = f"""
+SELECT name, originDate, count AS cancelled,
+       sum(count) OVER (PARTITION BY name ORDER BY originDate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS runningTotal
+FROM ({_CANCELLED_PER_DAY_SQL})
+"""
+
+CANCELLATION_SHARE_BY_AIRLINE_DAY_SQL = """
+SELECT iataCode, originDate, count(*) AS records, count(*) FILTER (WHERE c) AS cancelled,
+       (count(*) FILTER (WHERE c)) / count(*) AS share
+FROM (
+  SELECT flight.operatingAirline.iataCode AS iataCode, flight.originDate AS originDate,
+         coalesce(flight.flightStatus = 'C', false) AS c
+  FROM flight_records
+  WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+) GROUP BY 1, 2
+"""
+
+STATUS_COUNTS_BY_DAY_SQL = """
+SELECT flight.originDate AS originDate,
+  count(*) FILTER (WHERE flight.flightStatus = 'S') AS S,
+  count(*) FILTER (WHERE flight.flightStatus = 'B') AS B,
+  count(*) FILTER (WHERE flight.flightStatus = 'D') AS D,
+  count(*) FILTER (WHERE flight.flightStatus = 'L') AS L,
+  count(*) FILTER (WHERE flight.flightStatus = 'A') AS A,
+  count(*) FILTER (WHERE flight.flightStatus = 'X') AS X,
+  count(*) FILTER (WHERE flight.flightStatus = 'C') AS C,
+  count(*) FILTER (WHERE flight.flightStatus IS NOT NULL AND flight.flightStatus NOT IN ('S', 'B', 'D', 'L', 'A', 'X', 'C')) AS other,
+  count(*) FILTER (WHERE flight.flightStatus IS NULL) AS missing,
+  count(*) AS total
+FROM flight_records WHERE flight.originDate IS NOT NULL AND flight.originDate <> ''
+GROUP BY 1
+"""
+
+STRIKE_PERIODS_SQL = """
+WITH d AS (
+  SELECT flight.operatingAirline.name AS name, try_strptime(flight.originDate, '%Y-%m-%d')::DATE AS day,
+         count(*) AS records, count(*) FILTER (WHERE flight.flightStatus = 'C') AS cancelled
+  FROM flight_records
+  WHERE flight.operatingAirline.name IS NOT NULL AND regexp_full_match(flight.originDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(flight.originDate, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2
+), s AS (
+  SELECT *, day - (row_number() OVER (PARTITION BY name ORDER BY day))::INTEGER AS run FROM d
+  WHERE cancelled >= 5 AND cancelled / records >= 0.3
+)
+SELECT name, min(day) AS start, max(day) AS "end", count(*)::INTEGER AS days, sum(cancelled)::BIGINT AS cancelled
+FROM s GROUP BY name, run
+"""

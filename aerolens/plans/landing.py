@@ -167,3 +167,26 @@ _QUARANTINE_SCHEMA = (
     + ", ".join(f"{c} string" for c in FLAT_COLUMNS)
     + ", text string, reason string, outcome string"
 )
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+LANDED_ROWS_SQL = """
+SELECT file_name, received_at, flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
+  flight.originDate AS originDate, flight.flightStatus AS flightStatus,
+  flight.operatingAirline.iataCode AS iataCode, flight.operatingAirline.airlineDisplayCode AS airlineDisplayCode,
+  flight.operatingAirline.name AS name, flight.aircraftType.icaoCode AS icaoCode,
+  flight.aircraftType.modelName AS modelName, flight.arrival.scheduled AS arrivalScheduled,
+  flight.departure.scheduled AS departureScheduled, list_transform(flight.departure.gates, lambda g: g.gate) AS gates,
+  try_strptime(substr(file_name, 1, 10), '%Y-%m-%d')::DATE AS file_date,
+  CASE WHEN contains(file_name, 'DEPARTURES') THEN 'DEPARTURES' WHEN contains(file_name, 'ARRIVALS') THEN 'ARRIVALS' END AS direction
+FROM flight_records
+"""
+
+EXPORT_CANCELLED_SQL = """
+SELECT file_name, coalesce(flight.operatingAirline.airlineDisplayCode, '') AS airlineDisplayCode,
+  flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
+  flight.originDate AS originDate, flight.flightStatus AS flightStatus,
+  coalesce(CASE WHEN flight.arrival IS NOT NULL THEN flight.arrival.scheduled ELSE flight.departure.scheduled END, '') AS scheduled
+FROM flight_records WHERE flight.flightStatus = 'C'
+"""

@@ -187,3 +187,110 @@ def unknown_members_report(lines: DataFrame) -> DataFrame:
     return members.groupBy("member").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
     )
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+FILES_BY_PATTERN_SQL = """
+SELECT file_name, count(*) AS records FROM flight_records WHERE file_name LIKE '%DEPARTURES%' GROUP BY 1
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+SELECT file_name, count(*) AS records,
+  count(*) FILTER (WHERE coalesce(flight.arrivalAirport, '') = '') AS missing_destination,
+  count(*) FILTER (WHERE coalesce(flight.departureAirport, '') = '') AS missing_origin,
+  count(*) FILTER (WHERE coalesce(flight.originDate, '') = '') AS missing_originDate,
+  count(*) FILTER (WHERE coalesce(flight.flightStatus, '') = '') AS missing_status,
+  count(*) FILTER (WHERE coalesce(flight.operatingAirline.iataCode, '') = '') AS missing_airline,
+  count(*) FILTER (WHERE coalesce(flight.aircraftType.modelName, '') = '') AS missing_model,
+  count(*) FILTER (WHERE coalesce(CASE WHEN flight.arrival IS NOT NULL THEN flight.arrival.scheduled
+                                       ELSE flight.departure.scheduled END, '') = '') AS missing_scheduled
+FROM flight_records GROUP BY 1
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT file_name, count(*) AS records, count(*) FILTER (WHERE lag > 1) AS late,
+       (max(lag) FILTER (WHERE lag > 1))::INTEGER AS maxDaysLate
+FROM (
+  SELECT file_name,
+         date_diff('day', try_strptime(flight.originDate, '%Y-%m-%d')::DATE, try_strptime(substr(file_name, 1, 10), '%Y-%m-%d')::DATE) AS lag
+  FROM flight_records
+) GROUP BY 1 HAVING count(*) FILTER (WHERE lag > 1) > 0
+"""
+
+FILE_DATE_CONSISTENCY_SQL = """
+SELECT file_name, bool_and(wf) AS wellFormed, count(*) AS records,
+       count(*) FILTER (WHERE NOT wf OR (received_at AT TIME ZONE 'UTC')::DATE <> named) AS offDate,
+       min(received_at) AS first, max(received_at) AS last
+FROM (
+  SELECT *, try_strptime(substr(file_name, 1, 10), '%Y-%m-%d')::DATE AS named,
+         regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}-(DEPARTURES|ARRIVALS)-.*\\.json')
+           AND try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') IS NOT NULL AS wf
+  FROM flight_records
+) GROUP BY 1
+"""
+
+CODE_HYGIENE_REPORT_SQL = """
+WITH v AS (
+  SELECT 'departureAirport' AS field, flight.departureAirport AS value, '[A-Z]{3}' AS rx FROM flight_records
+  UNION ALL SELECT 'arrivalAirport', flight.arrivalAirport, '[A-Z]{3}' FROM flight_records
+  UNION ALL SELECT 'iataCode', flight.operatingAirline.iataCode, '[A-Z0-9]{2}' FROM flight_records
+  UNION ALL SELECT 'airlineDisplayCode', flight.operatingAirline.airlineDisplayCode, '[A-Z0-9]{2}' FROM flight_records
+)
+SELECT field, value, count(*) AS count,
+       CASE WHEN regexp_full_match(upper(trim(value)), any_value(rx)) THEN upper(trim(value)) END AS canonical
+FROM v WHERE value IS NOT NULL AND value <> '' AND NOT regexp_full_match(value, rx)
+GROUP BY field, value
+"""
+
+DISPLAY_CODE_MISMATCHES_SQL = """
+SELECT flight.operatingAirline.iataCode AS iataCode, flight.operatingAirline.airlineDisplayCode AS airlineDisplayCode, count(*) AS count
+FROM flight_records
+WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.operatingAirline.airlineDisplayCode IS NOT NULL
+  AND flight.operatingAirline.iataCode <> flight.operatingAirline.airlineDisplayCode
+GROUP BY 1, 2
+"""
+
+MODEL_NAMES_PER_TYPE_SQL = """
+SELECT flight.aircraftType.icaoCode AS icaoCode, list_sort(list_distinct(list(flight.aircraftType.modelName))) AS models,
+       count(DISTINCT flight.aircraftType.modelName) AS modelCount, count(*) AS records
+FROM flight_records
+WHERE coalesce(flight.aircraftType.icaoCode, '') <> '' AND coalesce(flight.aircraftType.modelName, '') <> ''
+GROUP BY 1
+"""
+
+FILL_MISSING_MODEL_NAMES_SQL = """
+WITH m AS (
+  SELECT flight.aircraftType.icaoCode AS icaoCode, flight.aircraftType.modelName AS modelName, count(*) AS n
+  FROM flight_records
+  WHERE coalesce(flight.aircraftType.icaoCode, '') <> '' AND coalesce(flight.aircraftType.modelName, '') <> ''
+  GROUP BY 1, 2
+), u AS (
+  SELECT icaoCode, modelName AS usualModel FROM (
+    SELECT *, row_number() OVER (PARTITION BY icaoCode ORDER BY n DESC, modelName) AS r FROM m
+  ) WHERE r = 1
+), f AS (
+  SELECT flight.aircraftType.icaoCode AS icaoCode, count(*) AS filled FROM flight_records
+  WHERE coalesce(flight.aircraftType.icaoCode, '') <> '' AND coalesce(flight.aircraftType.modelName, '') = ''
+  GROUP BY 1
+)
+SELECT u.icaoCode, u.usualModel, f.filled FROM u JOIN f USING (icaoCode)
+"""
+
+AIRLINE_NAME_VARIANTS_SQL = """
+SELECT iataCode, name, count, count(*) OVER (PARTITION BY iataCode) AS variants, length(name)::INTEGER AS nameLength FROM (
+  SELECT flight.operatingAirline.iataCode AS iataCode, flight.operatingAirline.name AS name, count(*) AS count
+  FROM flight_records
+  WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.operatingAirline.name IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+
+UNKNOWN_MEMBERS_REPORT_SQL = """
+SELECT member, count(*) AS lines, count(DISTINCT file_name) AS files FROM (
+  SELECT file_name, line_no, unnest(list_distinct(json_keys(value, '$.flight'))) AS member FROM feed_lines
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.flight') = 'OBJECT'
+) WHERE member NOT IN ('departureAirport', 'arrivalAirport', 'originDate', 'flightStatus',
+                       'operatingAirline', 'aircraftType', 'arrival', 'departure')
+GROUP BY member
+"""

@@ -63,15 +63,22 @@ def _identity_columns() -> list:
 def latest_status_per_flight(records: DataFrame) -> DataFrame:
     """Per flight, the status of its most recent receipt and how many statuses it had.
 
-    On equal receipt times the largest status wins, a missing status lowest; both
-    rules follow from the ordering of ``struct(received_at, flightStatus)``, so the
-    choice is one ``max`` aggregate with a partial step.
+    On equal receipt times the largest status wins and a missing status loses,
+    spelled out in the sort key ``(received_at, has status, status)``; the choice
+    is one ``max`` aggregate with a partial step.
     """
     rows = records.where(F.col("flight").isNotNull()).select(
         *_identity_columns(), "received_at", fl("flightStatus").alias("flightStatus")
     )
     per_flight = rows.groupBy(*FLIGHT_IDENTITY).agg(
-        F.max(F.struct("received_at", "flightStatus")).alias("last"),
+        F.max(
+            F.struct(
+                "received_at",
+                F.col("flightStatus").isNotNull().alias("has_status"),
+                F.coalesce("flightStatus", F.lit("")).alias("status_key"),
+                "flightStatus",
+            )
+        ).alias("last"),
         F.size(F.collect_set(F.struct("flightStatus"))).cast("long").alias("versions"),
     )
     return per_flight.select(
@@ -112,3 +119,61 @@ def sample_records_by_airline(records: DataFrame, fraction: float = 0.01, seed:
         raise ValueError("fraction must lie in [0, 1]")
     with_airline = records.where(fl("operatingAirline.iataCode").isNotNull())
     return as_leaves(with_airline.sample(withReplacement=False, fraction=fraction, seed=seed))
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+_LEAVES_SQL = """flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
+  flight.originDate AS originDate, flight.flightStatus AS flightStatus,
+  flight.operatingAirline.iataCode AS iataCode, flight.operatingAirline.airlineDisplayCode AS airlineDisplayCode,
+  flight.operatingAirline.name AS name, flight.aircraftType.icaoCode AS icaoCode,
+  flight.aircraftType.modelName AS modelName, flight.arrival.scheduled AS arrivalScheduled,
+  flight.departure.scheduled AS departureScheduled, list_transform(flight.departure.gates, lambda g: g.gate) AS gates"""
+
+FLATTEN_RECORDS_SQL = """
+SELECT file_name, coalesce(flight.operatingAirline.airlineDisplayCode, '') AS airlineDisplayCode,
+  flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
+  flight.originDate AS originDate, flight.flightStatus AS flightStatus,
+  coalesce(CASE WHEN flight.arrival IS NOT NULL THEN flight.arrival.scheduled ELSE flight.departure.scheduled END, '') AS scheduled
+FROM flight_records WHERE flight IS NOT NULL
+"""
+
+REPEATED_RECORDS_REPORT_SQL = f"""
+SELECT departureAirport, arrivalAirport, originDate, flightStatus, iataCode, airlineDisplayCode, name, icaoCode,
+       modelName, arrivalScheduled, departureScheduled, gates, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM (SELECT file_name, {_LEAVES_SQL} FROM flight_records WHERE flight IS NOT NULL)
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUP_FEED_RECORDS_SQL = f"""
+SELECT DISTINCT file_name, received_at, {_LEAVES_SQL} FROM flight_records
+"""
+
+LATEST_STATUS_PER_FLIGHT_SQL = """
+SELECT iataCode, departureAirport, arrivalAirport, originDate, arrivalScheduled, departureScheduled,
+       max(k).v AS flightStatus, max(received_at) AS receivedAt,
+       count(DISTINCT coalesce(flightStatus, chr(0) || 'none')) AS versions
+FROM (
+  SELECT flight.operatingAirline.iataCode AS iataCode, flight.departureAirport AS departureAirport,
+         flight.arrivalAirport AS arrivalAirport, flight.originDate AS originDate,
+         flight.arrival.scheduled AS arrivalScheduled, flight.departure.scheduled AS departureScheduled,
+         flight.flightStatus AS flightStatus, received_at,
+         {'t': epoch_us(received_at), 'h': flight.flightStatus IS NOT NULL, 's': coalesce(flight.flightStatus, ''), 'v': flight.flightStatus} AS k
+  FROM flight_records WHERE flight IS NOT NULL
+) GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT file_name, received_at, flight FROM flight_records WHERE flight IS NOT NULL
+), o AS (
+  SELECT flight.flightStatus AS status,
+         lag(flight.flightStatus) OVER w AS fromStatus, row_number() OVER w AS rn
+  FROM r
+  WINDOW w AS (PARTITION BY flight.operatingAirline.iataCode, flight.departureAirport, flight.arrivalAirport,
+               flight.originDate, flight.arrival.scheduled, flight.departure.scheduled
+               ORDER BY received_at, flight.flightStatus NULLS FIRST, file_name)
+)
+SELECT fromStatus, status AS toStatus, count(*) AS count FROM o
+WHERE rn > 1 AND fromStatus IS DISTINCT FROM status GROUP BY 1, 2
+"""

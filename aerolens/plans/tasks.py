@@ -199,3 +199,125 @@ def fleet_report(records: DataFrame, carrier: str = HOME_CARRIER) -> FleetReport
         carrier_codes=carrier_pairs.select(F.col("icaoCode").alias("value")),
         per_type=carrier_pairs.groupBy("icaoCode").count(),
     )
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+_GATE_LABEL_SQL = "coalesce(array_to_string(list_filter(list_transform(flight.departure.gates, lambda g: g.gate), lambda x: x IS NOT NULL), ''), '')"
+
+DEPARTURE_DESTINATIONS_SQL = """
+SELECT flight.arrivalAirport AS arrivalAirport, count(*) AS count
+FROM flight_records
+WHERE contains(file_name, 'DEPARTURES') AND flight.arrivalAirport IS NOT NULL AND flight.arrivalAirport <> ''
+GROUP BY 1 ORDER BY count DESC, arrivalAirport
+"""
+
+BERLIN_DEPARTURE_GATES_SQL = f"""
+SELECT gate, count(*) AS count FROM (
+  SELECT {_GATE_LABEL_SQL} AS gate FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND flight.arrivalAirport IN ('TXL', 'SXF')
+) WHERE gate <> '' GROUP BY gate ORDER BY count DESC, gate
+"""
+
+DEPARTURE_AIRCRAFT_ON_DATE_SQL = """
+SELECT flight.aircraftType.modelName AS modelName, count(*) AS count
+FROM flight_records
+WHERE contains(file_name, 'DEPARTURES') AND flight.originDate = '2025-03-08'
+  AND flight.aircraftType.modelName IS NOT NULL AND flight.aircraftType.modelName <> ''
+GROUP BY 1 ORDER BY count DESC, modelName
+"""
+
+TOP_K_AIRCRAFT_SQL = DEPARTURE_AIRCRAFT_ON_DATE_SQL.strip() + " LIMIT 10"
+
+STRIKE_DATES_SQL = """
+SELECT coalesce(string_agg(d, ',' ORDER BY d), '') AS dates FROM (
+  SELECT DISTINCT coalesce(flight.originDate, 'null') AS d FROM flight_records
+  WHERE flight.flightStatus = 'C' AND flight.operatingAirline.name = 'Ryanair'
+)
+"""
+
+CANCELLATION_DATES_SQL = """
+SELECT DISTINCT flight.originDate AS originDate FROM flight_records
+WHERE flight.flightStatus = 'C' AND flight.operatingAirline.name = 'Ryanair'
+"""
+
+PEAK_CANCELLATION_DAY_SQL = """
+SELECT flight.originDate AS originDate, count(*) AS count FROM flight_records
+WHERE flight.flightStatus = 'C' AND flight.operatingAirline.name = 'Ryanair'
+  AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+GROUP BY 1 ORDER BY count DESC, originDate LIMIT 1
+"""
+
+# The flat record of each good feed line, as the feed-text reader defines it.
+FEED_FLAT_SQL = """
+WITH t AS (
+  SELECT file_name, line_no, value,
+         regexp_matches(value, '^\\s*$') AS blank,
+         coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false) AS is_object
+  FROM feed_lines
+), k AS (
+  SELECT * REPLACE (CASE WHEN is_object THEN value END AS value), value AS text,
+    CASE WHEN blank THEN 'blank'
+         WHEN NOT is_object THEN 'unparsable'
+         WHEN coalesce(json_type(value, '$.flight'), 'NULL') = 'NULL' THEN 'no_flight'
+         WHEN json_type(value, '$.flight') <> 'OBJECT' THEN 'wrong_shape'
+         WHEN coalesce(json_type(value, '$.flight.arrival'), 'NULL') NOT IN ('NULL', 'OBJECT') THEN 'wrong_shape'
+         WHEN coalesce(json_type(value, '$.flight.departure'), 'NULL') NOT IN ('NULL', 'OBJECT') THEN 'wrong_shape'
+         ELSE 'good' END AS kind
+  FROM t
+)
+SELECT file_name, line_no, kind, text AS value,
+  CASE WHEN kind = 'good' THEN coalesce(json_extract_string(value, '$.flight.operatingAirline.airlineDisplayCode'), '') END AS airlineDisplayCode,
+  CASE WHEN kind = 'good' THEN json_extract_string(value, '$.flight.departureAirport') END AS departureAirport,
+  CASE WHEN kind = 'good' THEN json_extract_string(value, '$.flight.arrivalAirport') END AS arrivalAirport,
+  CASE WHEN kind = 'good' THEN json_extract_string(value, '$.flight.originDate') END AS originDate,
+  CASE WHEN kind = 'good' THEN json_extract_string(value, '$.flight.flightStatus') END AS flightStatus,
+  CASE WHEN kind = 'good' THEN
+    CASE WHEN json_type(value, '$.flight.arrival') = 'OBJECT'
+         THEN coalesce(json_extract_string(value, '$.flight.arrival.scheduled'), '')
+         ELSE coalesce(json_extract_string(value, '$.flight.departure.scheduled'), '') END END AS scheduled
+FROM k
+"""
+
+AIRLINE_STATUS_FLIGHTS_SQL = f"""
+SELECT airlineDisplayCode, departureAirport, arrivalAirport, originDate, flightStatus, scheduled
+FROM ({FEED_FLAT_SQL}) WHERE kind = 'good' AND airlineDisplayCode = 'LH' AND coalesce(flightStatus, '') IN ('B')
+"""
+
+WINDOW_AVERAGE_FROM_TEXT_SQL = f"""
+SELECT avg(n)::DOUBLE AS avgFlights FROM (
+  SELECT originDate, count(*) AS n FROM ({FEED_FLAT_SQL})
+  WHERE kind = 'good' AND scheduled <> '' AND originDate IS NOT NULL AND originDate <> ''
+    AND substr(scheduled, 12, 8) BETWEEN '13:00:00' AND '14:00:00'
+  GROUP BY originDate
+)
+"""
+
+PARSE_RENDER_SQL = f"""
+SELECT file_name, line_no,
+  concat_ws('|', coalesce(airlineDisplayCode, 'null'), coalesce(departureAirport, 'null'),
+            coalesce(arrivalAirport, 'null'), coalesce(originDate, 'null'),
+            coalesce(flightStatus, 'null'), coalesce(scheduled, 'null')) AS line
+FROM ({FEED_FLAT_SQL}) WHERE kind = 'good'
+"""
+
+DAILY_FLIGHT_COUNTS_SQL = """
+SELECT originDate, count(*) AS count FROM flat_flights
+WHERE originDate IS NOT NULL AND originDate <> '' GROUP BY 1
+"""
+
+SCHEDULED_TIMES_SQL = """
+SELECT *, substr(scheduled, 12, 8) AS scheduledTime FROM flat_flights
+"""
+
+GATE_LABELS_SQL = f"""
+SELECT file_name, flight.arrivalAirport AS arrivalAirport, {_GATE_LABEL_SQL} AS gate
+FROM flight_records WHERE contains(file_name, 'DEPARTURES')
+"""
+
+FLEET_DEMO_REPORT_SQL = """
+SELECT flight.aircraftType.icaoCode AS icaoCode, count(*) AS count FROM flight_records
+WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.aircraftType.icaoCode IS NOT NULL
+  AND flight.operatingAirline.iataCode = 'LH'
+GROUP BY 1
+"""

@@ -213,3 +213,160 @@ def origin_vs_scheduled_date(flat: DataFrame) -> DataFrame:
         present("originDate") & (F.length("scheduled") >= 10) & (F.col("originDate") != F.col("scheduledDate"))
     )
     return kept.groupBy("originDate", "scheduledDate").count()
+
+
+# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+
+_DIRECTION_SQL = "CASE WHEN contains(file_name, 'DEPARTURES') THEN 'DEPARTURES' WHEN contains(file_name, 'ARRIVALS') THEN 'ARRIVALS' END"
+_GATES_SQL = "list_transform(flight.departure.gates, lambda g: g.gate)"
+
+DESTINATIONS_BY_DIRECTION_SQL = f"""
+SELECT direction, remoteAirport, count(*) AS count FROM (
+  SELECT {_DIRECTION_SQL} AS direction,
+         CASE {_DIRECTION_SQL} WHEN 'DEPARTURES' THEN flight.arrivalAirport WHEN 'ARRIVALS' THEN flight.departureAirport END AS remoteAirport
+  FROM flight_records
+) WHERE remoteAirport IS NOT NULL AND remoteAirport <> '' GROUP BY 1, 2
+"""
+
+GATE_USAGE_BY_DESTINATION_SQL = f"""
+SELECT arrivalAirport, gate, count(*) AS count FROM (
+  SELECT flight.arrivalAirport AS arrivalAirport,
+         coalesce(array_to_string(list_filter({_GATES_SQL}, lambda x: x IS NOT NULL), ''), '') AS gate
+  FROM flight_records WHERE contains(file_name, 'DEPARTURES')
+) WHERE arrivalAirport IS NOT NULL AND arrivalAirport <> '' AND gate <> '' GROUP BY 1, 2
+"""
+
+BERLIN_GATE_USES_PER_GATE_SQL = f"""
+SELECT gate, count(*) AS uses FROM (
+  SELECT unnest({_GATES_SQL}) AS gate FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND flight.arrivalAirport IN ('TXL', 'SXF')
+) WHERE gate IS NOT NULL AND gate <> '' GROUP BY gate ORDER BY uses DESC, gate
+"""
+
+GATE_HOURLY_LOAD_SQL = f"""
+SELECT gate, hour, count(*) AS uses FROM (
+  SELECT unnest({_GATES_SQL}) AS gate, substr(flight.departure.scheduled, 12, 2) AS hour FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND length(flight.departure.scheduled) >= 19
+) WHERE gate IS NOT NULL AND gate <> '' GROUP BY 1, 2
+"""
+
+AIRCRAFT_COUNTS_PER_DATE_SQL = """
+SELECT flight.originDate AS originDate, flight.aircraftType.modelName AS modelName, count(*) AS count
+FROM flight_records
+WHERE contains(file_name, 'DEPARTURES') AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+  AND flight.aircraftType.modelName IS NOT NULL AND flight.aircraftType.modelName <> ''
+GROUP BY 1, 2
+"""
+
+TOP_AIRCRAFT_PER_DATE_SQL = f"""
+SELECT originDate, rank::INTEGER AS rank, modelName, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY originDate ORDER BY count DESC, modelName) AS rank
+  FROM ({AIRCRAFT_COUNTS_PER_DATE_SQL})
+) WHERE rank <= 3
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = """
+SELECT substr(scheduled, 12, 2) AS hour, count(*) AS count FROM flat_flights
+WHERE length(scheduled) >= 19 GROUP BY 1 ORDER BY 1
+"""
+
+WINDOW_AVERAGE_BY_AIRLINE_SQL = """
+SELECT airlineDisplayCode, count(*) AS days, avg(n)::DOUBLE AS avgFlights FROM (
+  SELECT airlineDisplayCode, originDate, count(*) AS n FROM flat_flights
+  WHERE scheduled <> '' AND originDate IS NOT NULL AND originDate <> ''
+    AND substr(scheduled, 12, 8) BETWEEN '13:00:00' AND '14:00:00'
+  GROUP BY 1, 2
+) GROUP BY 1
+"""
+
+DAILY_COUNTS_BY_AIRLINE_SQL = """
+SELECT originDate, airlineDisplayCode, count(*) AS count FROM flat_flights
+WHERE originDate IS NOT NULL AND originDate <> '' GROUP BY 1, 2
+"""
+
+AIRLINE_DESTINATION_ROLLUP_SQL = """
+SELECT iataCode, arrivalAirport,
+       (CASE grouping(iataCode, arrivalAirport) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END)::INTEGER AS level,
+       count(*) AS count
+FROM (
+  SELECT flight.operatingAirline.iataCode AS iataCode, flight.arrivalAirport AS arrivalAirport FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND flight.operatingAirline.iataCode IS NOT NULL
+    AND flight.arrivalAirport IS NOT NULL AND flight.arrivalAirport <> ''
+) GROUP BY ROLLUP (iataCode, arrivalAirport)
+"""
+
+TRAFFIC_CUBE_SQL = f"""
+SELECT direction, iataCode, status, grouping(direction, iataCode, status)::INTEGER AS grouping, count(*) AS count
+FROM (
+  SELECT {_DIRECTION_SQL} AS direction, flight.operatingAirline.iataCode AS iataCode, flight.flightStatus AS status
+  FROM flight_records
+) GROUP BY CUBE (direction, iataCode, status)
+"""
+
+FIRST_LAST_DEPARTURE_PER_DAY_SQL = """
+SELECT flight.originDate AS originDate, min(substr(flight.departure.scheduled, 12, 8)) AS first,
+       max(substr(flight.departure.scheduled, 12, 8)) AS last, count(*) AS departures
+FROM flight_records
+WHERE contains(file_name, 'DEPARTURES') AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+  AND length(flight.departure.scheduled) >= 19
+GROUP BY 1
+"""
+
+BUSIEST_HOUR_PER_DAY_SQL = """
+SELECT originDate, hour, count FROM (
+  SELECT originDate, hour, count, row_number() OVER (PARTITION BY originDate ORDER BY count DESC, hour) AS r FROM (
+    SELECT originDate, substr(scheduled, 12, 2) AS hour, count(*) AS count FROM flat_flights
+    WHERE originDate IS NOT NULL AND originDate <> '' AND length(scheduled) >= 19 GROUP BY 1, 2
+  )
+) WHERE r = 1
+"""
+
+ROLLING_DESTINATION_COUNTS_SQL = """
+WITH d AS (
+  SELECT flight.arrivalAirport AS arrivalAirport, try_strptime(flight.originDate, '%Y-%m-%d')::DATE AS originDate, count(*) AS count
+  FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND flight.arrivalAirport IS NOT NULL AND flight.arrivalAirport <> ''
+    AND regexp_full_match(flight.originDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(flight.originDate, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT a.arrivalAirport, a.originDate, a.count, sum(b.count)::BIGINT AS last7
+FROM d a JOIN d b ON a.arrivalAirport = b.arrivalAirport
+  AND b.originDate BETWEEN a.originDate - INTERVAL 6 DAY AND a.originDate
+GROUP BY 1, 2, 3
+"""
+
+DAY_OVER_DAY_CHANGE_SQL = """
+SELECT iataCode, originDate, count, previous, count - previous AS change FROM (
+  SELECT *, lag(count) OVER (PARTITION BY iataCode ORDER BY originDate) AS previous FROM (
+    SELECT flight.operatingAirline.iataCode AS iataCode, flight.originDate AS originDate, count(*) AS count
+    FROM flight_records
+    WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+    GROUP BY 1, 2
+  )
+)
+"""
+
+DISTINCT_DESTINATIONS_PER_AIRLINE_SQL = """
+SELECT flight.operatingAirline.iataCode AS iataCode, count(DISTINCT flight.arrivalAirport) AS destinations, count(*) AS records
+FROM flight_records
+WHERE contains(file_name, 'DEPARTURES') AND flight.operatingAirline.iataCode IS NOT NULL
+  AND flight.arrivalAirport IS NOT NULL AND flight.arrivalAirport <> ''
+GROUP BY 1
+"""
+
+AIRLINE_SHARE_OF_TRAFFIC_SQL = """
+SELECT originDate, iataCode, count, count / dayTotal AS share FROM (
+  SELECT originDate, iataCode, count, sum(count) OVER (PARTITION BY originDate) AS dayTotal FROM (
+    SELECT flight.originDate AS originDate, flight.operatingAirline.iataCode AS iataCode, count(*) AS count
+    FROM flight_records WHERE flight.originDate IS NOT NULL AND flight.originDate <> '' GROUP BY 1, 2
+  )
+) WHERE iataCode IS NOT NULL
+"""
+
+ORIGIN_VS_SCHEDULED_DATE_SQL = """
+SELECT originDate, substr(scheduled, 1, 10) AS scheduledDate, count(*) AS count FROM flat_flights
+WHERE originDate IS NOT NULL AND originDate <> '' AND length(scheduled) >= 10
+  AND originDate <> substr(scheduled, 1, 10)
+GROUP BY 1, 2
+"""

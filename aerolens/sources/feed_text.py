@@ -211,3 +211,84 @@ __all__ = [
     "validation_counts",
     "flight_member_names",
 ]
+
+
+# -- reference SQL (DuckDB) over the ``feed_lines`` view ------------------------------------------
+
+_KIND_SQL = """
+WITH t AS (
+  SELECT file_name, line_no, value, regexp_matches(value, '^\\s*$') AS blank,
+         coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false) AS is_object
+  FROM feed_lines
+)
+SELECT * REPLACE (CASE WHEN is_object THEN value END AS value),
+  CASE WHEN blank THEN 'blank'
+       WHEN NOT is_object THEN 'unparsable'
+       WHEN coalesce(json_type(value, '$.flight'), 'NULL') = 'NULL' THEN 'no_flight'
+       WHEN json_type(value, '$.flight') <> 'OBJECT' THEN 'wrong_shape'
+       WHEN coalesce(json_type(value, '$.flight.arrival'), 'NULL') NOT IN ('NULL', 'OBJECT') THEN 'wrong_shape'
+       WHEN coalesce(json_type(value, '$.flight.departure'), 'NULL') NOT IN ('NULL', 'OBJECT') THEN 'wrong_shape'
+       ELSE 'good' END AS kind
+FROM t
+"""
+
+VALIDATION_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS lines,
+  count(*) FILTER (WHERE kind = 'blank') AS blank,
+  count(*) FILTER (WHERE kind = 'unparsable') AS unparsable,
+  count(*) FILTER (WHERE kind = 'no_flight') AS no_flight,
+  count(*) FILTER (WHERE kind = 'wrong_shape') AS wrong_shape,
+  count(*) FILTER (WHERE kind = 'good') AS good,
+  count(*) FILTER (WHERE kind IN ('blank', 'good')) = count(*) AS ok
+FROM ({_KIND_SQL}) GROUP BY file_name
+"""
+
+FLATTEN_LINES_SQL = f"""
+SELECT file_name, line_no,
+  coalesce(json_extract_string(value, '$.flight.operatingAirline.airlineDisplayCode'), '') AS airlineDisplayCode,
+  json_extract_string(value, '$.flight.departureAirport') AS departureAirport,
+  json_extract_string(value, '$.flight.arrivalAirport') AS arrivalAirport,
+  json_extract_string(value, '$.flight.originDate') AS originDate,
+  json_extract_string(value, '$.flight.flightStatus') AS flightStatus,
+  CASE WHEN json_type(value, '$.flight.arrival') = 'OBJECT'
+       THEN coalesce(json_extract_string(value, '$.flight.arrival.scheduled'), '')
+       ELSE coalesce(json_extract_string(value, '$.flight.departure.scheduled'), '') END AS scheduled
+FROM ({_KIND_SQL}) WHERE kind = 'good'
+"""
+
+# A line the declared schema cannot read: not a JSON object, or a declared object or
+# array member holding another kind of value.
+_SHAPE_OK_SQL = """(
+  coalesce(json_type(value, '$.flight'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(value, '$.flight.operatingAirline'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(value, '$.flight.aircraftType'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(value, '$.flight.arrival'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(value, '$.flight.departure'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(value, '$.flight.departure.gates'), 'NULL') IN ('NULL', 'ARRAY')
+)"""
+
+RAW_RECORDS_SQL = f"""
+WITH v AS (
+  SELECT file_name, line_no, value AS text,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS value
+  FROM feed_lines WHERE NOT regexp_matches(value, '^\\s*$')
+), t AS (
+  SELECT *, value IS NOT NULL AND {_SHAPE_OK_SQL} AS readable FROM v
+)
+SELECT file_name, line_no,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.departureAirport') END AS departureAirport,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.arrivalAirport') END AS arrivalAirport,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.originDate') END AS originDate,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.flightStatus') END AS flightStatus,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.operatingAirline.iataCode') END AS iataCode,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.operatingAirline.airlineDisplayCode') END AS airlineDisplayCode,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.operatingAirline.name') END AS name,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.aircraftType.icaoCode') END AS icaoCode,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.aircraftType.modelName') END AS modelName,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.arrival.scheduled') END AS arrivalScheduled,
+  CASE WHEN readable THEN json_extract_string(value, '$.flight.departure.scheduled') END AS departureScheduled,
+  CASE WHEN readable AND json_type(value, '$.flight.departure.gates') = 'ARRAY'
+       THEN list_transform(json_extract(value, '$.flight.departure.gates[*]'), lambda g: json_extract_string(g, '$.gate')) END AS gates,
+  CASE WHEN NOT readable THEN text END AS corrupt
+FROM t
+"""

@@ -246,3 +246,32 @@ def run_hourly_departures(stream: DataFrame, work_dir: str, lateness: str = "2 h
 
 def read_hourly_departures(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work_dir, "sink"))
+
+
+# -- reference SQL (DuckDB) for the final state of the streams -----------------------------------
+
+ALERT_STATE_SQL = """
+SELECT name, originDate, records, cancelled FROM (
+  SELECT flight.operatingAirline.name AS name, flight.originDate AS originDate, count(*) AS records,
+         count(*) FILTER (WHERE flight.flightStatus = 'C') AS cancelled
+  FROM flight_records
+  WHERE flight.operatingAirline.name IS NOT NULL AND flight.originDate IS NOT NULL AND flight.originDate <> ''
+  GROUP BY 1, 2
+) WHERE cancelled >= 5 AND cancelled / records >= 0.3
+"""
+
+FIRST_COPIES_SQL = """
+SELECT arg_min(file_name, (epoch_us(received_at), file_name)) AS file_name, min(received_at) AS received_at,
+       departureAirport, arrivalAirport, originDate, flightStatus, iataCode, airlineDisplayCode, name, icaoCode,
+       modelName, arrivalScheduled, departureScheduled, gates
+FROM (
+  SELECT file_name, received_at, flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
+    flight.originDate AS originDate, flight.flightStatus AS flightStatus,
+    flight.operatingAirline.iataCode AS iataCode, flight.operatingAirline.airlineDisplayCode AS airlineDisplayCode,
+    flight.operatingAirline.name AS name, flight.aircraftType.icaoCode AS icaoCode,
+    flight.aircraftType.modelName AS modelName, flight.arrival.scheduled AS arrivalScheduled,
+    flight.departure.scheduled AS departureScheduled, list_transform(flight.departure.gates, lambda g: g.gate) AS gates
+  FROM flight_records WHERE flight IS NOT NULL
+) GROUP BY departureAirport, arrivalAirport, originDate, flightStatus, iataCode, airlineDisplayCode, name, icaoCode,
+           modelName, arrivalScheduled, departureScheduled, gates
+"""
