@@ -6,7 +6,10 @@ pre-aggregated rows however large the feed is:
 * Cancellation risk is an empirical-Bayes rate: the cancelled share of each
   (airline, scheduled hour) in the training days, shrunk toward the airline's
   share, which is shrunk toward the overall share.  Groups with few records
-  lean on their parents; unseen airlines get the overall share.
+  lean on their parents; unseen airlines get the overall share.  The rate is
+  then scaled by the lift of the record's delivery lag (days from its origin
+  date to its receipt): status changes are re-sent after the fact, so records
+  received a day or two late are far more often cancellations.
 * The traffic forecast fits a linear trend per direction with ``regr_slope`` and
   ``regr_intercept`` and scales it by a day-of-week factor learnt from the
   ratio of actual to trend counts.
@@ -17,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date
+from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date, utc_date
 from aerolens.schema import CANCELLED
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MAX_LAG_DAYS = 7
 
 
 def risk_rows(records: DataFrame, split_date: str) -> DataFrame:
@@ -33,16 +37,19 @@ def risk_rows(records: DataFrame, split_date: str) -> DataFrame:
         & fl("operatingAirline.iataCode").isNotNull()
         & fl("originDate").rlike(_ISO_DATE)
     )
+    lag = F.datediff(utc_date("received_at"), iso_date(fl("originDate")))
+    lag_bucket = F.least(F.greatest(F.coalesce(lag, F.lit(0)), F.lit(-1)), F.lit(MAX_LAG_DAYS))
     return kept.select(
         fl("operatingAirline.iataCode").alias("iataCode"),
         hour.alias("hour"),
+        lag_bucket.alias("lag"),
         (fl("flightStatus") == F.lit(CANCELLED)).alias("label"),
         (fl("originDate") < F.lit(split_date)).alias("train"),
     )
 
 
-def fit_risk(rows: DataFrame, prior_weight: float = 50.0) -> tuple[float, DataFrame, DataFrame]:
-    """Overall rate, per-airline rates and per-(airline, hour) rates from the training rows."""
+def fit_risk(rows: DataFrame, prior_weight: float = 200.0) -> tuple[float, DataFrame, DataFrame, DataFrame]:
+    """Overall rate, per-airline rates, per-(airline, hour) counts and per-lag lifts from training rows."""
     train = rows.where(F.col("train"))
     overall = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
     m = F.lit(prior_weight)
@@ -50,23 +57,37 @@ def fit_risk(rows: DataFrame, prior_weight: float = 50.0) -> tuple[float, DataFr
         F.count_if("label").alias("c"), F.count(F.lit(1)).alias("n")
     ).select("iataCode", ((F.col("c") + m * F.lit(overall)) / (F.col("n") + m)).alias("p_airline"))
     slot = train.groupBy("iataCode", "hour").agg(F.count_if("label").alias("c_slot"), F.count(F.lit(1)).alias("n_slot"))
-    return overall, airline, slot
+    lift = train.groupBy("lag").agg(F.count_if("label").alias("c"), F.count(F.lit(1)).alias("n")).select(
+        "lag", ((F.col("c") + m * F.lit(overall)) / (F.col("n") + m) / F.lit(max(overall, 1e-9))).alias("lift")
+    )
+    return overall, airline, slot, lift
 
 
-def cancellation_risk(records: DataFrame, split_date: str = "2025-03-22", prior_weight: float = 50.0) -> DataFrame:
+def cancellation_risk(records: DataFrame, split_date: str = "2025-03-22", prior_weight: float = 200.0) -> DataFrame:
     """Per (airline, hour) of the test days: records, cancelled and the mean predicted probability."""
     rows = risk_rows(records, split_date)
-    overall, airline, slot = fit_risk(rows, prior_weight)
-    test = rows.where(~F.col("train")).groupBy("iataCode", "hour").agg(
+    overall, airline, slot, lift = fit_risk(rows, prior_weight)
+    test = rows.where(~F.col("train")).groupBy("iataCode", "hour", "lag").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("label").alias("cancelled")
     )
     m = F.lit(prior_weight)
     p_airline = F.coalesce(F.col("p_airline"), F.lit(overall))
     c_slot = F.coalesce(F.col("c_slot"), F.lit(0))
     n_slot = F.coalesce(F.col("n_slot"), F.lit(0))
-    predicted = (c_slot + m * p_airline) / (n_slot + m)
-    scored = test.join(airline, "iataCode", "left").join(slot, ["iataCode", "hour"], "left")
-    return scored.select("iataCode", "hour", "records", "cancelled", predicted.cast("double").alias("predicted"))
+    base = (c_slot + m * p_airline) / (n_slot + m)
+    predicted = F.least(base * F.coalesce(F.col("lift"), F.lit(1.0)), F.lit(1.0))
+    scored = (
+        test.join(airline, "iataCode", "left")
+        .join(slot, ["iataCode", "hour"], "left")
+        .join(lift, "lag", "left")
+        .select("iataCode", "hour", "records", "cancelled", (predicted * F.col("records")).alias("expected"))
+    )
+    per_group = scored.groupBy("iataCode", "hour").agg(
+        F.sum("records").alias("records"), F.sum("cancelled").alias("cancelled"), F.sum("expected").alias("expected")
+    )
+    return per_group.select(
+        "iataCode", "hour", "records", "cancelled", (F.col("expected") / F.col("records")).cast("double").alias("predicted")
+    )
 
 
 def daily_traffic_forecast(records: DataFrame, horizon: int = 7) -> DataFrame:
