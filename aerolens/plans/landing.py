@@ -60,7 +60,7 @@ def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
     log = os.path.join(table_dir, _LOG)
     if not _exists(spark, log):
         return spark.createDataFrame([], "file_name string")
-    return spark.read.parquet(log).select("file_name").distinct()
+    return spark.read.schema("file_name string").parquet(log).distinct()
 
 
 def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
