@@ -48,34 +48,44 @@ def risk_rows(records: DataFrame, split_date: str) -> DataFrame:
     )
 
 
-def fit_risk(rows: DataFrame, prior_weight: float = 200.0) -> tuple[float, DataFrame, DataFrame, DataFrame]:
-    """Overall rate, per-airline rates, per-(airline, hour) counts and per-lag lifts from training rows."""
-    train = rows.where(F.col("train"))
-    overall = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
+def fit_risk(base: DataFrame, prior_weight: float = 200.0) -> tuple[float, DataFrame, DataFrame, DataFrame]:
+    """Overall rate, per-airline rates, per-(airline, hour) counts and per-lag lifts.
+
+    ``base`` holds record and cancellation counts per (train, airline, hour, lag);
+    every level of the model is summed from it, so the feed is scanned for the
+    model only once and the fit works on a table whose size does not grow with
+    the data.
+    """
+    train = base.where(F.col("train"))
+    totals = train.agg(F.sum("c").alias("c"), F.sum("n").alias("n")).first()
+    overall = (totals["c"] / totals["n"]) if totals and totals["n"] else 0.0
     m = F.lit(prior_weight)
-    airline = train.groupBy("iataCode").agg(
-        F.count_if("label").alias("c"), F.count(F.lit(1)).alias("n")
-    ).select("iataCode", ((F.col("c") + m * F.lit(overall)) / (F.col("n") + m)).alias("p_airline"))
-    slot = train.groupBy("iataCode", "hour").agg(F.count_if("label").alias("c_slot"), F.count(F.lit(1)).alias("n_slot"))
-    lift = train.groupBy("lag").agg(F.count_if("label").alias("c"), F.count(F.lit(1)).alias("n")).select(
-        "lag", ((F.col("c") + m * F.lit(overall)) / (F.col("n") + m) / F.lit(max(overall, 1e-9))).alias("lift")
+    p0 = F.lit(overall)
+    airline = train.groupBy("iataCode").agg(F.sum("c").alias("c"), F.sum("n").alias("n")).select(
+        "iataCode", ((F.col("c") + m * p0) / (F.col("n") + m)).alias("p_airline")
+    )
+    slot = train.groupBy("iataCode", "hour").agg(F.sum("c").alias("c_slot"), F.sum("n").alias("n_slot"))
+    lift = train.groupBy("lag").agg(F.sum("c").alias("c"), F.sum("n").alias("n")).select(
+        "lag", ((F.col("c") + m * p0) / (F.col("n") + m) / F.lit(max(overall, 1e-9))).alias("lift")
     )
     return overall, airline, slot, lift
 
 
 def cancellation_risk(records: DataFrame, split_date: str = "2025-03-22", prior_weight: float = 200.0) -> DataFrame:
     """Per (airline, hour) of the test days: records, cancelled and the mean predicted probability."""
-    rows = risk_rows(records, split_date)
-    overall, airline, slot, lift = fit_risk(rows, prior_weight)
-    test = rows.where(~F.col("train")).groupBy("iataCode", "hour", "lag").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if("label").alias("cancelled")
+    base = risk_rows(records, split_date).groupBy("train", "iataCode", "hour", "lag").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("label").alias("c")
+    )
+    overall, airline, slot, lift = fit_risk(base, prior_weight)
+    test = base.where(~F.col("train")).select(
+        "iataCode", "hour", "lag", F.col("n").alias("records"), F.col("c").alias("cancelled")
     )
     m = F.lit(prior_weight)
     p_airline = F.coalesce(F.col("p_airline"), F.lit(overall))
     c_slot = F.coalesce(F.col("c_slot"), F.lit(0))
     n_slot = F.coalesce(F.col("n_slot"), F.lit(0))
-    base = (c_slot + m * p_airline) / (n_slot + m)
-    predicted = F.least(base * F.coalesce(F.col("lift"), F.lit(1.0)), F.lit(1.0))
+    base_rate = (c_slot + m * p_airline) / (n_slot + m)
+    predicted = F.least(base_rate * F.coalesce(F.col("lift"), F.lit(1.0)), F.lit(1.0))
     scored = (
         test.join(airline, "iataCode", "left")
         .join(slot, ["iataCode", "hour"], "left")

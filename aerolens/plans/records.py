@@ -93,10 +93,15 @@ def status_transitions(records: DataFrame) -> DataFrame:
     """Counts of status changes between successive receipts of the same flight.
 
     Exact repeat rows are removed first.  Each flight's rows are ordered by
-    receipt time, then status (missing first), then file name.
+    receipt time, then status (missing first), then file name.  Rows that tie on
+    that whole order key sit next to each other with the same status and add no
+    transition, so removing repeats of (flight, receipt, status, file) gives the
+    same counts as removing repeats of whole rows, with far narrower keys.
     """
-    rows = records.where(F.col("flight").isNotNull()).distinct().select(
-        *_identity_columns(), "received_at", "file_name", fl("flightStatus").alias("status")
+    rows = (
+        records.where(F.col("flight").isNotNull())
+        .select(*_identity_columns(), "received_at", "file_name", fl("flightStatus").alias("status"))
+        .distinct()
     )
     order = [F.col("received_at").asc(), F.col("status").asc_nulls_first(), F.col("file_name").asc()]
     w = Window.partitionBy(*FLIGHT_IDENTITY).orderBy(*order)

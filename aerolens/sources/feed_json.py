@@ -27,8 +27,13 @@ def read_feed(
     name_glob: str | None = None,
     infer_schema: bool = False,
     keep_corrupt: bool = False,
+    with_file_name: bool = True,
 ) -> DataFrame:
-    """Nested feed records, one row per JSON line (permissive: bad lines become null records)."""
+    """Nested feed records, one row per JSON line (permissive: bad lines become null records).
+
+    With ``with_file_name`` the delivery file's name is added as ``file_name``
+    (from Spark's file metadata), which is where the analyses read the direction.
+    """
     reader = spark.read.option("mode", "PERMISSIVE")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
@@ -37,7 +42,10 @@ def read_feed(
             reader = reader.schema(RAW_WITH_CORRUPT).option("columnNameOfCorruptRecord", CORRUPT)
         else:
             reader = reader.schema(RAW)
-    return reader.json(path)
+    df = reader.json(path)
+    if with_file_name:
+        df = df.select(F.col("_metadata.file_name").alias("file_name"), "*")
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], *, name_glob: str | None = None) -> DataFrame:

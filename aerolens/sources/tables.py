@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULT_MAX_PARTITION_BYTES = 128 * 1024 * 1024
+
 FLIGHT_RECORDS = "flight_records"
 FEED_LINES = "feed_lines"
 FLAT_FLIGHTS = "flat_flights"
@@ -22,8 +24,47 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def _bytes_setting(spark: SparkSession, key: str, default: int) -> int:
+    value = spark.conf.get(key, None)
+    if value is None:
+        return default
+    text = str(value).strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    for suffix in ("kb", "mb", "gb", "tb", "k", "m", "g", "t", "b"):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units.get(suffix[0], 1))
+    return int(text)
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy work.
+
+    A table smaller than one wave of file splits (cores x maxPartitionBytes) may
+    be read by one or two tasks, leaving the other cores idle during parsing and
+    map-side aggregation.  Such an input is round-robined over the cores; the
+    shuffle is bounded by that same small size.  Larger inputs already split into
+    at least one task per core and are returned unchanged, so at scale this
+    never adds a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wave = cores * _bytes_setting(spark, "spark.sql.files.maxPartitionBytes", _DEFAULT_MAX_PARTITION_BYTES)
+    if cores > 1 and input_bytes(spark, path) < wave:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A feed table; small inputs are spread over the cores (see ``spread_small_input``)."""
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    return spread_small_input(spark, df, path) if spread else df
 
 
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
