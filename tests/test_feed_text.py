@@ -1,5 +1,7 @@
 """Reading feed text: blank, unparsable, flight-less and wrongly shaped lines."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -51,7 +53,10 @@ def test_flat_values_of_odd_but_good_lines(lines):
 def test_strict_reader_names_the_bad_line(lines):
     with pytest.raises(PySparkException) as err:
         feed_text.flatten_lines_strict(lines).collect()
-    assert "f.json line 1 " in str(err.value)
+    named = re.search(r"bad feed line: f\.json line (\d+) \((\w+)\)", str(err.value))
+    assert named, str(err.value)
+    line_no, kind = int(named.group(1)), named.group(2)
+    assert CASES[line_no - 1][1] == kind and kind in feed_text.BAD_KINDS
 
 
 def test_strict_reader_passes_clean_text(spark):
