@@ -32,9 +32,9 @@ from aerolens.workspace import job_dir
 
 
 def fleet_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demo run: print the input schema, then return the home carrier's records per aircraft code."""
+    """Demo run: print the schema and the listings, then return the home carrier's records per aircraft code."""
     report = tasks.fleet_report(flight_records(spark, data_dir))
-    print(report.schema)
+    tasks.print_fleet_report(report)
     return report.per_type
 
 

@@ -25,6 +25,10 @@ from aerolens.schema import CANCELLED, FLAT_COLUMNS
 from aerolens.sources import feed_text
 
 UNKNOWN_DATE = "unknown"
+# Write tasks per partition value: each partition folder gets at most this many
+# files, and a hot value (a strike day, one huge delivery file) is still written
+# by this many tasks in parallel.
+WRITERS_PER_PARTITION = 16
 _LOG = "_landed_files"
 _DATA = "data"
 
@@ -63,7 +67,13 @@ def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema("file_name string").parquet(log).distinct()
 
 
-def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
+def _cluster_for_write(rows: DataFrame, keys: list[str], writers: int) -> DataFrame:
+    """Group rows by partition value and a hash bucket, so files per folder stay bounded."""
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(writers))
+    return rows.repartition(*[F.col(k) for k in keys], bucket)
+
+
+def land_records(spark: SparkSession, records: DataFrame, table_dir: str, writers: int = WRITERS_PER_PARTITION) -> int:
     """Land the records of files not landed before; returns how many files were landed.
 
     The new files are found with an anti-join on the file name, which Spark
@@ -84,7 +94,8 @@ def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int
     if landed == 0:
         return 0
     (
-        rows.write.mode("overwrite")
+        _cluster_for_write(rows, ["file"], writers)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_date", "direction", "file")
         .parquet(os.path.join(table_dir, _DATA))
@@ -126,7 +137,7 @@ def cancelled_flat_rows(records: DataFrame) -> DataFrame:
     return kept.select("file_name", *flat_record())
 
 
-def export_cancelled(records: DataFrame, out_dir: str) -> None:
+def export_cancelled(records: DataFrame, out_dir: str, writers: int = WRITERS_PER_PARTITION) -> None:
     """Write cancelled records partitioned by origin date, replacing only the dates written.
 
     Records without an origin date share one partition named ``unknown``; the
@@ -136,7 +147,8 @@ def export_cancelled(records: DataFrame, out_dir: str) -> None:
         "origin_day", F.when(present("originDate"), F.col("originDate")).otherwise(F.lit(UNKNOWN_DATE))
     )
     (
-        rows.write.mode("overwrite")
+        _cluster_for_write(rows, ["origin_day"], writers)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("origin_day")
         .parquet(out_dir)

@@ -186,6 +186,18 @@ class FleetReport:
     per_type: DataFrame
 
 
+def print_fleet_report(report: FleetReport, rows: int = 20) -> None:
+    """Print the demo: the input schema, then the first rows of each listing.
+
+    Each ``show`` runs a small job; the listings are cut to ``rows`` rows for
+    display only, while ``per_type`` (the job's result) stays whole.
+    """
+    print(report.schema)
+    report.pairs.show(rows, truncate=False)
+    report.per_airline.orderBy(F.col("count").desc(), "iataCode").show(rows, truncate=False)
+    report.carrier_codes.show(rows, truncate=False)
+
+
 def fleet_report(records: DataFrame, carrier: str = HOME_CARRIER) -> FleetReport:
     pairs = records.select(
         fl("operatingAirline.iataCode").alias("iataCode"),
