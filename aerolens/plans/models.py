@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date, utc_date
 from aerolens.schema import CANCELLED
+from aerolens.workspace import checkpoint_root
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MAX_LAG_DAYS = 7
@@ -76,6 +77,11 @@ def cancellation_risk(records: DataFrame, split_date: str = "2025-03-22", prior_
     base = risk_rows(records, split_date).groupBy("train", "iataCode", "hour", "lag").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("label").alias("c")
     )
+    # The base table is bounded by the airline, hour and lag vocabularies.  It is
+    # written once to the shared checkpoint folder, so fitting and scoring read it
+    # instead of scanning the feed again.
+    checkpoint_root(records.sparkSession)
+    base = base.checkpoint(eager=True)
     overall, airline, slot, lift = fit_risk(base, prior_weight)
     test = base.where(~F.col("train")).select(
         "iataCode", "hour", "lag", F.col("n").alias("records"), F.col("c").alias("cancelled")

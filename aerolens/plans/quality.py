@@ -136,15 +136,19 @@ def model_names_per_type(records: DataFrame) -> DataFrame:
 
 
 def fill_missing_model_names(records: DataFrame) -> DataFrame:
-    """Per aircraft type, its most common model name and how many records lack a model name."""
-    usual = argmax_per_group(_type_model_counts(records), "icaoCode", "modelName").select(
-        "icaoCode", F.col("modelName").alias("usualModel")
-    )
+    """Per aircraft type, its most common model name and how many records lack a model name.
+
+    Both halves come from one (type, model) aggregate over the records, so the
+    feed is scanned once and Spark reuses that aggregate's shuffle for both.
+    """
     rows = records.select(
         fl("aircraftType.icaoCode").alias("icaoCode"), fl("aircraftType.modelName").alias("modelName")
     )
-    gaps = rows.where(present("icaoCode") & ~present("modelName"))
-    filled = gaps.groupBy("icaoCode").agg(F.count(F.lit(1)).alias("filled"))
+    per_pair = rows.where(present("icaoCode")).groupBy("icaoCode", "modelName").count()
+    usual = argmax_per_group(per_pair.where(present("modelName")), "icaoCode", "modelName").select(
+        "icaoCode", F.col("modelName").alias("usualModel")
+    )
+    filled = per_pair.where(~present("modelName")).groupBy("icaoCode").agg(F.sum("count").alias("filled"))
     return usual.join(filled, "icaoCode", "inner").select("icaoCode", "usualModel", "filled")
 
 

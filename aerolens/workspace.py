@@ -26,6 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="aerolens-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
