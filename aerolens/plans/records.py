@@ -89,7 +89,7 @@ def latest_status_per_flight(records: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(records: DataFrame) -> DataFrame:
+def status_transitions(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counts of status changes between successive receipts of the same flight.
 
     Exact repeat rows are removed first.  Each flight's rows are ordered by
@@ -97,20 +97,42 @@ def status_transitions(records: DataFrame) -> DataFrame:
     that whole order key sit next to each other with the same status and add no
     transition, so removing repeats of (flight, receipt, status, file) gives the
     same counts as removing repeats of whole rows, with far narrower keys.
+
+    One flight may hold a large share of all rows (for instance every record
+    whose identity fields are all missing).  So rows are range-partitioned on the
+    whole order key, which splits even a single flight into contiguous runs;
+    ``lag`` runs within each (flight, run), and the step from one run's last row
+    to the next run's first row is added from a table of one row per (flight,
+    run).  No task ever holds more than one range partition of rows.
     """
+    spark = records.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         records.where(F.col("flight").isNotNull())
-        .select(*_identity_columns(), "received_at", "file_name", fl("flightStatus").alias("status"))
+        .select(*_identity_columns(), "received_at", fl("flightStatus").alias("status"), "file_name")
         .distinct()
     )
     order = [F.col("received_at").asc(), F.col("status").asc_nulls_first(), F.col("file_name").asc()]
-    w = Window.partitionBy(*FLIGHT_IDENTITY).orderBy(*order)
-    with_prev = rows.select(
+    ranged = rows.repartitionByRange(
+        n, *[F.col(c).asc_nulls_first() for c in FLIGHT_IDENTITY], *order
+    ).withColumn("run", F.spark_partition_id())
+    group = [*FLIGHT_IDENTITY, "run"]
+    w = Window.partitionBy(*group).orderBy(*order)
+    inner = ranged.select(
         F.lag("status").over(w).alias("fromStatus"),
         F.col("status").alias("toStatus"),
         F.lag("received_at").over(w).alias("prev_at"),
-    )
-    changes = with_prev.where(F.col("prev_at").isNotNull() & ~F.col("fromStatus").eqNullSafe(F.col("toStatus")))
+    ).where(F.col("prev_at").isNotNull())
+    key = F.struct("received_at", F.col("status").isNotNull().alias("has"), "status", "file_name")
+    ends = ranged.groupBy(*group).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    across = Window.partitionBy(*FLIGHT_IDENTITY).orderBy("run")
+    seams = ends.select(
+        F.lag("last").over(across).getField("status").alias("fromStatus"),
+        F.col("first").getField("status").alias("toStatus"),
+        F.lag("run").over(across).alias("prev_run"),
+    ).where(F.col("prev_run").isNotNull())
+    steps = inner.select("fromStatus", "toStatus").unionByName(seams.select("fromStatus", "toStatus"))
+    changes = steps.where(~F.col("fromStatus").eqNullSafe(F.col("toStatus")))
     return changes.groupBy("fromStatus", "toStatus").count()
 
 
