@@ -38,6 +38,10 @@ def fleet_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.per_type
 
 
+def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tasks.flights_per_airline(flight_records(spark, data_dir))
+
+
 def departure_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.departure_destinations(flight_records(spark, data_dir))
 

@@ -186,6 +186,11 @@ class FleetReport:
     per_type: DataFrame
 
 
+def flights_per_airline(records: DataFrame) -> DataFrame:
+    """Records per airline code among those with both an airline and an aircraft code (empty codes kept)."""
+    return fleet_report(records).per_airline
+
+
 def print_fleet_report(report: FleetReport, rows: int = 20) -> None:
     """Print the demo: the input schema, then the first rows of each listing.
 
@@ -333,3 +338,9 @@ WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.aircraftType.icaoC
   AND flight.operatingAirline.iataCode = 'LH'
 GROUP BY 1
 """
+
+FLIGHTS_PER_AIRLINE_SQL = """
+SELECT flight.operatingAirline.iataCode AS iataCode, count(*) AS count FROM flight_records
+WHERE flight.operatingAirline.iataCode IS NOT NULL AND flight.aircraftType.icaoCode IS NOT NULL
+GROUP BY 1
+"""

@@ -10,6 +10,7 @@ from aerolens.streaming import feed_streams
 
 CASES = [
     (jobs.fleet_demo_report, tasks.FLEET_DEMO_REPORT_SQL),
+    (jobs.flights_per_airline, tasks.FLIGHTS_PER_AIRLINE_SQL),
     (jobs.departure_destinations, tasks.DEPARTURE_DESTINATIONS_SQL),
     (jobs.berlin_departure_gates, tasks.BERLIN_DEPARTURE_GATES_SQL),
     (jobs.departure_aircraft_on_date, tasks.DEPARTURE_AIRCRAFT_ON_DATE_SQL),
