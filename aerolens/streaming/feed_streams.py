@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.functions.columns import fl, is_departure_file, leaf_columns, present
-from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS
+from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS, RAW
 from aerolens.sources import feed_text
 
 
@@ -48,6 +48,27 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_json_feed_stream(
+    spark: SparkSession, folder: str, *, name_glob: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """New JSON-lines delivery files of ``folder`` as a stream of feed records.
+
+    Each record gets its delivery file's name and, as its receipt time, the
+    file's modification time; unreadable lines become records with a null flight.
+    """
+    reader = spark.readStream.schema(RAW).option("mode", "PERMISSIVE")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.json(folder)
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "flight",
+    )
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -116,3 +116,19 @@ def test_hourly_windows_drop_late_records(spark, scratch):
     feed_streams.run_hourly_departures(feed_streams.read_stream(spark, inbox, RECORDS), work, lateness="1 hour")
     got = {r.hour_start.strftime("%H"): r.departures for r in feed_streams.read_hourly_departures(spark, work).collect()}
     assert got.get("10") == 2
+
+
+def test_json_delivery_files_stream_into_destination_counts(spark, scratch):
+    from fixtures import EDGE_LINES
+
+    inbox, work = os.path.join(scratch, "json-inbox"), os.path.join(scratch, "json-work")
+    os.makedirs(inbox)
+    # Made-up delivery files arriving one after the other.
+    with open(os.path.join(inbox, "2018-08-08-DEPARTURES-p001.json"), "w") as f:
+        f.write("\n".join(EDGE_LINES[:5]) + "\n")
+    feed_streams.run_destination_counts(feed_streams.read_json_feed_stream(spark, inbox), work)
+    with open(os.path.join(inbox, "2018-08-08-DEPARTURES-p002.json"), "w") as f:
+        f.write("\n".join(EDGE_LINES[5:]) + "\n")
+    feed_streams.run_destination_counts(feed_streams.read_json_feed_stream(spark, inbox), work)
+    got = sorted(tuple(r) for r in feed_streams.read_destination_counts(spark, work).collect())
+    assert got == [("BER", 1), ("FRA", 2), ("SXF", 1), ("TXL", 3)]
