@@ -138,18 +138,22 @@ def model_names_per_type(records: DataFrame) -> DataFrame:
 def fill_missing_model_names(records: DataFrame) -> DataFrame:
     """Per aircraft type, its most common model name and how many records lack a model name.
 
-    Both halves come from one (type, model) aggregate over the records, so the
-    feed is scanned once and Spark reuses that aggregate's shuffle for both.
+    One (type, model) aggregate, then one per-type aggregate holding both halves:
+    the usual model is ``min(struct(-count, model))`` over present models and the
+    filled count sums the missing ones, so the feed is scanned once, with no join.
     """
     rows = records.select(
         fl("aircraftType.icaoCode").alias("icaoCode"), fl("aircraftType.modelName").alias("modelName")
     )
     per_pair = rows.where(present("icaoCode")).groupBy("icaoCode", "modelName").count()
-    usual = argmax_per_group(per_pair.where(present("modelName")), "icaoCode", "modelName").select(
-        "icaoCode", F.col("modelName").alias("usualModel")
+    known = present("modelName")
+    per_type = per_pair.groupBy("icaoCode").agg(
+        F.min(F.when(known, F.struct((-F.col("count")).alias("neg"), F.col("modelName").alias("m")))).alias("best"),
+        F.sum(F.when(~known, F.col("count"))).alias("filled"),
+    )
+    return per_type.where(F.col("best").isNotNull() & F.col("filled").isNotNull()).select(
+        "icaoCode", F.col("best.m").alias("usualModel"), "filled"
     )
-    filled = per_pair.where(~present("modelName")).groupBy("icaoCode").agg(F.sum("count").alias("filled"))
-    return usual.join(filled, "icaoCode", "inner").select("icaoCode", "usualModel", "filled")
 
 
 def with_model_names_filled(records: DataFrame) -> DataFrame:

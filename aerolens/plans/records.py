@@ -89,7 +89,7 @@ def latest_status_per_flight(records: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(records: DataFrame, partitions: int | None = None) -> DataFrame:
+def status_transitions(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Counts of status changes between successive receipts of the same flight.
 
     Exact repeat rows are removed first.  Each flight's rows are ordered by
@@ -99,39 +99,40 @@ def status_transitions(records: DataFrame, partitions: int | None = None) -> Dat
     same counts as removing repeats of whole rows, with far narrower keys.
 
     One flight may hold a large share of all rows (for instance every record
-    whose identity fields are all missing).  So rows are range-partitioned on the
-    whole order key, which splits even a single flight into contiguous runs;
-    ``lag`` runs within each (flight, run), and the step from one run's last row
-    to the next run's first row is added from a table of one row per (flight,
-    run).  No task ever holds more than one range partition of rows.
+    whose identity fields are all missing).  Receipt time leads the order, so
+    each flight is cut into runs of ``bucket_seconds`` of receipt time: ``lag``
+    runs within each (flight, run), the same window marks each run's first row
+    and last status, and the step between consecutive runs of a flight is added
+    from those edges.  A window partition then holds one flight's receipts of one
+    minute, and the edge window one row per minute of the feed's time span.
     """
-    spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if bucket_seconds < 1:
+        raise ValueError("bucket_seconds must be at least 1")
     rows = (
         records.where(F.col("flight").isNotNull())
         .select(*_identity_columns(), "received_at", fl("flightStatus").alias("status"), "file_name")
         .distinct()
+        .withColumn("run", F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000)))
     )
     order = [F.col("received_at").asc(), F.col("status").asc_nulls_first(), F.col("file_name").asc()]
-    ranged = rows.repartitionByRange(
-        n, *[F.col(c).asc_nulls_first() for c in FLIGHT_IDENTITY], *order
-    ).withColumn("run", F.spark_partition_id())
     group = [*FLIGHT_IDENTITY, "run"]
     w = Window.partitionBy(*group).orderBy(*order)
-    inner = ranged.select(
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = rows.select(
+        *group,
+        F.col("status"),
         F.lag("status").over(w).alias("fromStatus"),
-        F.col("status").alias("toStatus"),
-        F.lag("received_at").over(w).alias("prev_at"),
-    ).where(F.col("prev_at").isNotNull())
-    key = F.struct("received_at", F.col("status").isNotNull().alias("has"), "status", "file_name")
-    ends = ranged.groupBy(*group).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        F.row_number().over(w).alias("pos"),
+        F.last("status").over(whole).alias("last_status"),
+    )
+    inner = runs.where(F.col("pos") > 1).select("fromStatus", F.col("status").alias("toStatus"))
     across = Window.partitionBy(*FLIGHT_IDENTITY).orderBy("run")
-    seams = ends.select(
-        F.lag("last").over(across).getField("status").alias("fromStatus"),
-        F.col("first").getField("status").alias("toStatus"),
+    seams = runs.where(F.col("pos") == 1).select(
+        F.lag("last_status").over(across).alias("fromStatus"),
+        F.col("status").alias("toStatus"),
         F.lag("run").over(across).alias("prev_run"),
     ).where(F.col("prev_run").isNotNull())
-    steps = inner.select("fromStatus", "toStatus").unionByName(seams.select("fromStatus", "toStatus"))
+    steps = inner.unionByName(seams.select("fromStatus", "toStatus"))
     changes = steps.where(~F.col("fromStatus").eqNullSafe(F.col("toStatus")))
     return changes.groupBy("fromStatus", "toStatus").count()
 

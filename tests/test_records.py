@@ -43,10 +43,12 @@ def brute_force_transitions(df):
     return counts
 
 
-def test_transitions_survive_a_hot_flight_split_across_partitions(spark):
+def test_transitions_survive_a_hot_flight_split_into_runs(spark):
     df = made_up_receipts(spark)
-    got = Counter({(r.fromStatus, r.toStatus): r["count"] for r in records.status_transitions(df, partitions=13).collect()})
-    assert got == brute_force_transitions(df)
+    want = brute_force_transitions(df)
+    for seconds in (60, 600, 86_400):
+        got = records.status_transitions(df, bucket_seconds=seconds).collect()
+        assert Counter({(r.fromStatus, r.toStatus): r["count"] for r in got}) == want
 
 
 def test_latest_status_prefers_a_status_over_none_on_a_tie(spark):
