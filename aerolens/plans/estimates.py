@@ -6,8 +6,8 @@
 * Heavy destinations are found from per-airport counts made with map-side
   combining: the shuffle carries one row per airport and task, not per record,
   and the shares are exact.
-* Delivery-lag quantiles use ``percentile_approx`` with accuracy 10,000 (rank
-  error below 0.01% of the rows).
+* Delivery-lag quantiles use ``percentile_approx`` with accuracy 1,000: a rank
+  error below 0.1% of the rows, with a sketch of fixed size per group.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def heavy_destinations(records: DataFrame, share: float = 0.02) -> DataFrame:
     return shares.where(F.col("share") >= share)
 
 
-def delivery_lag_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delivery_lag_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per direction, quantiles 50/90/99 of hours between the scheduled time and receipt."""
     stamp = flat_scheduled()
     rows = records.select(direction().alias("direction"), stamp.alias("s"), "received_at").where(

@@ -11,13 +11,13 @@ pre-aggregated rows however large the feed is:
   date to its receipt): status changes are re-sent after the fact, so records
   received a day or two late are far more often cancellations.
 * The traffic forecast fits a linear trend per direction with ``regr_slope`` and
-  ``regr_intercept`` and scales it by a day-of-week factor learnt from the
-  ratio of actual to trend counts.
+  ``regr_intercept`` over the full days of the span and scales it by a
+  day-of-week factor learnt from the ratio of actual to trend counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date, utc_date
@@ -113,13 +113,18 @@ def daily_traffic_forecast(records: DataFrame, horizon: int = 7) -> DataFrame:
     rows = records.select(direction().alias("direction"), iso_date(fl("originDate")).alias("day")).where(
         F.col("direction").isNotNull() & F.col("day").isNotNull()
     )
-    daily = rows.groupBy("direction", "day").count().withColumn("x", F.unix_date("day").cast("double"))
+    counts = rows.groupBy("direction", "day").count().withColumn("x", F.unix_date("day").cast("double"))
+    # Days at the edges of the span are partial (an arrival's origin date can be
+    # the day before its scheduled day); days below half the median are left out
+    # of the fit so they do not tilt the trend.
+    median = F.percentile_approx("count", 0.5, 1000).over(Window.partitionBy("direction"))
+    daily = counts.withColumn("median", median).where(F.col("count") >= F.lit(0.5) * F.col("median"))
+    last_day = counts.groupBy("direction").agg(F.max("day").alias("last"))
     fit = daily.groupBy("direction").agg(
         F.regr_slope(F.col("count").cast("double"), F.col("x")).alias("slope"),
         F.regr_intercept(F.col("count").cast("double"), F.col("x")).alias("intercept"),
         F.avg("count").alias("mean"),
-        F.max("day").alias("last"),
-    )
+    ).join(last_day, "direction")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("mean"))
     dow = daily.join(fit, "direction").select(
         "direction",

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.functions.columns import fl, present, remote_airport
+from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date, present, remote_airport
 from aerolens.plans import estimates, models, records, tasks
 
 
@@ -40,10 +40,23 @@ def test_heavy_destinations_are_complete_and_clean(feed):
             assert r.a not in got
 
 
-def test_lag_quantiles_are_ordered(feed):
+def test_lag_quantiles_rank_within_one_percent(feed):
     rows = estimates.delivery_lag_quantiles(feed).collect()
     assert {r.direction for r in rows} == {"DEPARTURES", "ARRIVALS"}
-    assert all(r.p50 <= r.p90 <= r.p99 for r in rows)
+    stamp = flat_scheduled()
+    exact = feed.select(direction().alias("d"), stamp.alias("s"), "received_at").where(
+        F.col("d").isNotNull() & F.col("s").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+    ).select("d", ((F.unix_micros("received_at") - F.unix_micros(F.to_timestamp("s", "yyyy-MM-dd'T'HH:mm:ssX"))) / 3.6e9).alias("lag"))
+    lags = {}
+    for r in exact.collect():
+        lags.setdefault(r.d, []).append(r.lag)
+    for r in rows:
+        values = np.sort(np.array(lags[r.direction]))
+        n = len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
 def test_sample_sizes_per_airline(feed):
@@ -81,6 +94,18 @@ def test_risk_model_is_calibrated_and_ranks(feed):
         assert record_weighted_auc(pdf) >= 0.60
 
 
+def test_forecast_on_held_out_days(feed):
+    train = feed.where(fl("originDate") < "2025-03-22")
+    forecast = models.daily_traffic_forecast(train, horizon=7)
+    actual = feed.select(direction().alias("direction"), iso_date(fl("originDate")).alias("originDate")).where(
+        F.col("direction").isNotNull() & F.col("originDate").isNotNull()
+    ).groupBy("direction", "originDate").count()
+    rows = forecast.join(actual, ["direction", "originDate"]).collect()
+    assert len(rows) == 14
+    mape = sum(abs(r.forecast - r["count"]) / r["count"] for r in rows) / len(rows)
+    assert mape < 0.10
+
+
 def test_forecast_covers_the_days_after_the_feed(feed):
     rows = models.daily_traffic_forecast(feed, horizon=7).collect()
     assert len(rows) == 14 and all(r.forecast >= 0 for r in rows)
