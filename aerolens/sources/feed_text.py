@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import flat_record, leaf_columns
-from aerolens.schema import CORRUPT, FLAT_COLUMNS, LEAF_COLUMNS, RAW_WITH_CORRUPT
+from aerolens.schema import CORRUPT, FLAT_COLUMNS, RAW_WITH_CORRUPT
 
 BLANK = "blank"
 GOOD = "good"
@@ -200,7 +200,6 @@ __all__ = [
     "NO_FLIGHT",
     "WRONG_SHAPE",
     "BAD_KINDS",
-    "LEAF_COLUMNS",
     "parse_lines",
     "flatten_lines",
     "flatten_lines_strict",

@@ -132,3 +132,22 @@ def test_json_delivery_files_stream_into_destination_counts(spark, scratch):
     feed_streams.run_destination_counts(feed_streams.read_json_feed_stream(spark, inbox), work)
     got = sorted(tuple(r) for r in feed_streams.read_destination_counts(spark, work).collect())
     assert got == [("BER", 1), ("FRA", 2), ("SXF", 1), ("TXL", 3)]
+
+
+def test_hourly_windows_equal_batch_counts_for_closed_hours(spark, records, scratch):
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    os.makedirs(inbox)
+    records.coalesce(1).write.parquet(os.path.join(scratch, "all"))
+    move_in(os.path.join(scratch, "all"), inbox)
+    feed_streams.run_hourly_departures(feed_streams.read_stream(spark, inbox, RECORDS), work, lateness="0 seconds")
+    got = {r.hour_start: r.departures for r in feed_streams.read_hourly_departures(spark, work).collect()}
+
+    stamps = (
+        records.where(F.col("file_name").contains("DEPARTURES"))
+        .select(F.try_to_timestamp("flight.departure.scheduled", F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("t"))
+        .where(F.col("t").isNotNull())
+    )
+    newest = stamps.agg(F.max("t")).first()[0]
+    hours = stamps.groupBy(F.date_trunc("hour", "t").alias("h")).count().collect()
+    want = {r.h: r["count"] for r in hours if r.h.timestamp() + 3600 <= newest.timestamp()}
+    assert got == want
