@@ -32,6 +32,8 @@ def heavy_destinations(records: DataFrame, share: float = 0.02) -> DataFrame:
     """Remote airports carrying at least ``share`` of all records that have one."""
     rows = records.select(remote_airport().alias("remoteAirport")).where(present("remoteAirport"))
     counts = rows.groupBy("remoteAirport").count()
+    # The total is a window over the per-airport counts: one row per airport, a set
+    # bounded by the airport vocabulary, not by the number of records.
     total = F.sum("count").over(Window.partitionBy())
     shares = counts.select("remoteAirport", (F.col("count") / total).alias("share"))
     return shares.where(F.col("share") >= share)

@@ -161,9 +161,18 @@ def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_flatten_with_quarantine(lines: DataFrame, out_dir: str) -> None:
-    """Parse feed text once and write the flat table and the quarantine side by side."""
+    """Parse feed text once and write the flat table and the quarantine side by side.
+
+    Only the ``outcome=good`` and ``outcome=quarantine`` partitions are replaced;
+    anything else in ``out_dir`` is left alone.
+    """
     classified = feed_text.classify_for_quarantine(lines)
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    (
+        classified.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("outcome")
+        .parquet(out_dir)
+    )
 
 
 def read_flat_table(spark: SparkSession, out_dir: str) -> DataFrame:
