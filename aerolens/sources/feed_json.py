@@ -56,6 +56,24 @@ def read_text_lines(spark: SparkSession, path: str | list[str], *, name_glob: st
     return reader.text(path)
 
 
+def read_feed_text(spark: SparkSession, path: str | list[str], *, name_glob: str | None = None) -> DataFrame:
+    """Delivery files as feed text: ``file_name``, ``line_no`` (from 1) and ``value``.
+
+    Each file is read whole and split into its lines, so line numbers are exact
+    and blank lines keep their place; a final line break does not add a line.
+    One delivery file is one task, which suits files of feed size (well below
+    Spark's 2 GB limit for a single text value).
+    """
+    reader = spark.read
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    # text() has its own wholetext argument, which overrides a reader option.
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
+    numbered = files.select("file_name", F.posexplode(lines).alias("pos", "value"))
+    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+
+
 def read_flat_flights(
     spark: SparkSession,
     path: str | list[str],

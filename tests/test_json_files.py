@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -42,3 +43,14 @@ def test_flat_files_reader_strict_and_lenient(spark, feed_dir):
 def test_a_glob_matching_nothing_is_an_error(spark, feed_dir):
     with pytest.raises((PySparkException, Py4JJavaError)):
         feed_json.read_feed(spark, os.path.join(feed_dir, "1999-*")).collect()
+
+
+def test_feed_text_round_trip(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/feed_lines.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().limit(3).collect())
+    rows = lines.where(F.col("file_name").isin(names)).orderBy("file_name", "line_no").collect()
+    for name in names:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(r.value for r in rows if r.file_name == name) + "\n")
+    back = feed_json.read_feed_text(spark, scratch, name_glob="*.json")
+    assert sorted(tuple(r) for r in back.collect()) == sorted((r.file_name, r.line_no, r.value) for r in rows)
