@@ -28,7 +28,7 @@ from aerolens.streaming import feed_streams
 from aerolens.workspace import job_dir
 
 
-# -- the reference tasks and the demo run ---------------------------------------------------------
+# -- the core tasks and the demo run ---------------------------------------------------------
 
 
 def fleet_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def strike_periods(records: DataFrame, share: float = 0.3, min_cancelled: int =
     ).drop("run")
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 CANCELLATION_DATES_PER_AIRLINE_SQL = """
 SELECT name, string_agg(d, ',' ORDER BY d) AS dates FROM (

@@ -190,7 +190,7 @@ _QUARANTINE_SCHEMA = (
 )
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 LANDED_ROWS_SQL = """
 SELECT file_name, received_at, flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,

@@ -197,7 +197,7 @@ def unknown_members_report(lines: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 FILES_BY_PATTERN_SQL = """
 SELECT file_name, count(*) AS records FROM flight_records WHERE file_name LIKE '%DEPARTURES%' GROUP BY 1

@@ -149,7 +149,7 @@ def sample_records_by_airline(records: DataFrame, fraction: float = 0.01, seed:
     return as_leaves(with_airline.sample(withReplacement=False, fraction=fraction, seed=seed))
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 _LEAVES_SQL = """flight.departureAirport AS departureAirport, flight.arrivalAirport AS arrivalAirport,
   flight.originDate AS originDate, flight.flightStatus AS flightStatus,

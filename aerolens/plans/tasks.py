@@ -218,7 +218,7 @@ def fleet_report(records: DataFrame, carrier: str = HOME_CARRIER) -> FleetReport
     )
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 _GATE_LABEL_SQL = "coalesce(array_to_string(list_filter(list_transform(flight.departure.gates, lambda g: g.gate), lambda x: x IS NOT NULL), ''), '')"
 

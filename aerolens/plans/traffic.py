@@ -215,7 +215,7 @@ def origin_vs_scheduled_date(flat: DataFrame) -> DataFrame:
     return kept.groupBy("originDate", "scheduledDate").count()
 
 
-# -- reference SQL (DuckDB), over views named after the tables -----------------------------------
+# -- expected-result SQL (DuckDB), over views named after the tables -----------------------------------
 
 _DIRECTION_SQL = "CASE WHEN contains(file_name, 'DEPARTURES') THEN 'DEPARTURES' WHEN contains(file_name, 'ARRIVALS') THEN 'ARRIVALS' END"
 _GATES_SQL = "list_transform(flight.departure.gates, lambda g: g.gate)"

@@ -212,7 +212,7 @@ __all__ = [
 ]
 
 
-# -- reference SQL (DuckDB) over the ``feed_lines`` view ------------------------------------------
+# -- expected-result SQL (DuckDB) over the ``feed_lines`` view ------------------------------------------
 
 _KIND_SQL = """
 WITH t AS (

@@ -269,7 +269,7 @@ def read_hourly_departures(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work_dir, "sink"))
 
 
-# -- reference SQL (DuckDB) for the final state of the streams -----------------------------------
+# -- expected-result SQL (DuckDB) for the final state of the streams -----------------------------------
 
 ALERT_STATE_SQL = """
 SELECT name, originDate, records, cancelled FROM (

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL."""
+"""Helpers for comparing Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each analysis against the reference SQL that states its result, on real feed tables."""
+"""Each analysis against the expected-result SQL that states its result, on real feed tables."""
 
 import pytest
 
