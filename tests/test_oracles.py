@@ -84,7 +84,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_expected_sql(spark, folder, job, sql):
     got = H.rows_of_spark(job(spark, folder))
     want = H.rows_of_duck(H.duck(folder), sql)
     if job in ORDERED:
