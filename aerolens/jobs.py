@@ -403,7 +403,7 @@ def streaming_destination_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that meet the rule on the counts seen so far, with those counts."""
-    work = job_dir(spark, "streaming_cancellation_alerts", data_dir)
+    work = job_dir(spark, "streaming_cancellation_alerts", data_dir, 5, 0.3)
     feed_streams.run_cancellation_alerts(_records_stream(spark, data_dir), work)
     return feed_streams.read_alert_state(spark, work)
 
@@ -425,6 +425,6 @@ def streaming_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_windows_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream departures into hourly counts closed after a lateness allowance; returns closed hours."""
-    work = job_dir(spark, "streaming_hourly_windows_with_watermark", data_dir)
+    work = job_dir(spark, "streaming_hourly_windows_with_watermark", data_dir, feed_streams.DEFAULT_LATENESS)
     feed_streams.run_hourly_departures(_records_stream(spark, data_dir), work)
     return feed_streams.read_hourly_departures(spark, work)

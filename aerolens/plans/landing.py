@@ -25,10 +25,6 @@ from aerolens.schema import CANCELLED, FLAT_COLUMNS
 from aerolens.sources import feed_text
 
 UNKNOWN_DATE = "unknown"
-# Write tasks per partition value: each partition folder gets at most this many
-# files, and a hot value (a strike day, one huge delivery file) is still written
-# by this many tasks in parallel.
-WRITERS_PER_PARTITION = 16
 _LOG = "_landed_files"
 _DATA = "data"
 
@@ -67,13 +63,18 @@ def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema("file_name string").parquet(log).distinct()
 
 
-def _cluster_for_write(rows: DataFrame, keys: list[str], writers: int) -> DataFrame:
-    """Group rows by partition value and a hash bucket, so files per folder stay bounded."""
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(writers))
-    return rows.repartition(*[F.col(k) for k in keys], bucket)
+def _cluster_for_write(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Send each partition value's rows to few write tasks, sized at run time.
+
+    The rebalance hint shuffles by the partition columns and lets adaptive
+    execution split a partition value that is too large for one task (a strike
+    day, one huge delivery file) and merge small ones, so every folder gets a few
+    files of a sensible size instead of one file per task and value.
+    """
+    return rows.hint("rebalance", *keys)
 
 
-def land_records(spark: SparkSession, records: DataFrame, table_dir: str, writers: int = WRITERS_PER_PARTITION) -> int:
+def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
     """Land the records of files not landed before; returns how many files were landed.
 
     The new files are found with an anti-join on the file name, which Spark
@@ -94,7 +95,7 @@ def land_records(spark: SparkSession, records: DataFrame, table_dir: str, writer
     if landed == 0:
         return 0
     (
-        _cluster_for_write(rows, ["file"], writers)
+        _cluster_for_write(rows, ["file"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_date", "direction", "file")
@@ -137,7 +138,7 @@ def cancelled_flat_rows(records: DataFrame) -> DataFrame:
     return kept.select("file_name", *flat_record())
 
 
-def export_cancelled(records: DataFrame, out_dir: str, writers: int = WRITERS_PER_PARTITION) -> None:
+def export_cancelled(records: DataFrame, out_dir: str) -> None:
     """Write cancelled records partitioned by origin date, replacing only the dates written.
 
     Records without an origin date share one partition named ``unknown``; the
@@ -147,7 +148,7 @@ def export_cancelled(records: DataFrame, out_dir: str, writers: int = WRITERS_PE
         "origin_day", F.when(present("originDate"), F.col("originDate")).otherwise(F.lit(UNKNOWN_DATE))
     )
     (
-        _cluster_for_write(rows, ["origin_day"], writers)
+        _cluster_for_write(rows, ["origin_day"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("origin_day")

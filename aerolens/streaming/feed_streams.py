@@ -240,8 +240,18 @@ def read_dedup(spark: SparkSession, work_dir: str) -> DataFrame:
 # -- hourly windows with a watermark ------------------------------------------------------------
 
 
-def hourly_departures(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Departure records per scheduled hour, each hour closed ``lateness`` after the newest stamp seen."""
+DEFAULT_LATENESS = "6 days"
+
+
+def hourly_departures(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Departure records per scheduled hour, each hour closed ``lateness`` after the newest stamp seen.
+
+    Delivery files carry schedules of the following day and arrive up to five
+    days late, so the newest stamp runs well ahead of most records: replaying a
+    feed file by file, an allowance of 2 hours would drop about 73% of the
+    departures, 1 day about 4% and 6 days almost none.  The state is one row per
+    open hour, so a long allowance costs little.
+    """
     stamp = fl("departure.scheduled")
     at = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     rows = stream.where(is_departure_file("file_name")).select(at.alias("scheduled_at")).where(
@@ -255,7 +265,7 @@ def hourly_departures(stream: DataFrame, lateness: str = "2 hours") -> DataFrame
     )
 
 
-def run_hourly_departures(stream: DataFrame, work_dir: str, lateness: str = "2 hours", trigger: dict | None = None):
+def run_hourly_departures(stream: DataFrame, work_dir: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None):
     writer = (
         hourly_departures(stream, lateness)
         .writeStream.format("parquet")

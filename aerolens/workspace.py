@@ -31,7 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source, under the checkpoint root."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "aerolens", job, digest)
+NAMESPACE_KEY = "aerolens.namespace"
+
+
+def job_dir(spark: SparkSession, job: str, source: str, *params: object) -> str:
+    """A stable folder for one job over one source, under the checkpoint root.
+
+    The folder is ``<root>/aerolens/<namespace>/<job>/<fingerprint>``.  The
+    fingerprint covers the source and the job's parameters, so a job defined
+    differently (another lateness allowance, say) never resumes a checkpoint it
+    cannot use.  The namespace comes from the session setting
+    ``aerolens.namespace`` (default ``default``) and keeps environments such as
+    production and test runs apart under one shared checkpoint folder.
+    """
+    namespace = spark.conf.get(NAMESPACE_KEY, "default")
+    key = "\x1f".join([source, *map(repr, params)])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "aerolens", namespace, job, digest)
