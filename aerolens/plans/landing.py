@@ -21,32 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.functions.columns import direction, file_date, fl, flat_record, leaf_columns, present
-from aerolens.schema import CANCELLED, FLAT_COLUMNS
+from aerolens.schema import CANCELLED, FLAT_COLUMNS, FLIGHT
 from aerolens.sources import feed_text
 
 UNKNOWN_DATE = "unknown"
 _LOG = "_landed_files"
 _DATA = "data"
 
-LANDED_COLUMNS = [
-    "file_name",
-    "received_at",
-    "departureAirport",
-    "arrivalAirport",
-    "originDate",
-    "flightStatus",
-    "iataCode",
-    "airlineDisplayCode",
-    "name",
-    "icaoCode",
-    "modelName",
-    "arrivalScheduled",
-    "departureScheduled",
-    "gates",
-    "file_date",
-    "direction",
-]
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -111,7 +92,7 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
         [
             T.StructField("file_name", T.StringType()),
             T.StructField("received_at", T.TimestampType()),
-            T.StructField("flight", T.StructType.fromJson(_flight_json())),
+            T.StructField("flight", FLIGHT),
             T.StructField("file_date", T.DateType()),
             T.StructField("direction", T.StringType()),
             T.StructField("file", T.StringType()),
@@ -126,12 +107,6 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     return table.select("file_name", "received_at", *leaf_columns(), "file_date", "direction")
 
 
-def _flight_json() -> dict:
-    from aerolens.schema import FLIGHT
-
-    return FLIGHT.jsonValue()
-
-
 def cancelled_flat_rows(records: DataFrame) -> DataFrame:
     """Cancelled records as flat rows with their delivery file."""
     kept = records.where(fl("flightStatus") == F.lit(CANCELLED))

@@ -76,3 +76,18 @@ def test_results_do_not_depend_on_partitioning(feed, flat, analysis):
     a = H.rows_of_spark(analysis(source))
     b = H.rows_of_spark(analysis(source.repartition(7)))
     assert H.same_bag(a, b)
+
+
+def test_filled_model_names_match_the_fill_report(feed):
+    from aerolens.plans import quality
+
+    report = {r.icaoCode: (r.usualModel, r.filled) for r in quality.fill_missing_model_names(feed).collect()}
+    before = feed.select(fl("aircraftType.icaoCode").alias("t"), fl("aircraftType.modelName").alias("m"))
+    gaps = {r.t: r["count"] for r in before.where(present("t") & ~present("m")).groupBy("t").count().collect()}
+    filled = quality.with_model_names_filled(feed)
+    after = {r.icaoCode: r["count"] for r in filled.where(present("icaoCode")).groupBy("icaoCode", "modelName").count()
+             .where(F.col("modelName").isNotNull()).collect() if r.icaoCode in report and r.modelName == report[r.icaoCode][0]}
+    for icao, (usual, n) in report.items():
+        assert n == gaps[icao]
+        assert after[icao] >= n
+    assert filled.count() == feed.count()
