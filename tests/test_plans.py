@@ -45,3 +45,16 @@ def test_counts_are_combined_before_the_shuffle(spark, folder):
 
 def test_top_k_is_a_single_operator(spark, folder):
     assert "TakeOrderedAndProject" in executed(jobs.top_k_aircraft(spark, folder))
+
+
+def test_small_inputs_are_spread_and_large_ones_are_not(spark, folder):
+    from aerolens.sources.tables import flight_records
+
+    assert "RoundRobinPartitioning" in executed(flight_records(spark, folder))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        # With 1 KB splits the same table spans far more than one wave of tasks.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        assert "RoundRobinPartitioning" not in executed(flight_records(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
