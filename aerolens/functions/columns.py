@@ -156,6 +156,18 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def scheduled_instant(stamp: str | Column) -> Column:
+    """A scheduled stamp as a timestamp, honouring its zone: ``Z``, ``+01:00`` and fractions.
+
+    Stamps without a zone are left null rather than guessed.
+    """
+    s = col(stamp)
+    return F.coalesce(
+        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+    )
+
+
 def render_line(columns: list[str] | None = None) -> Column:
     """Flat columns joined with ``|``; a null field is written ``null``, an empty one as nothing."""
     columns = columns or FLAT_COLUMNS

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.functions.columns import fl, is_departure_file, leaf_columns, present
+from aerolens.functions.columns import fl, is_departure_file, leaf_columns, present, scheduled_instant
 from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS, RAW
 from aerolens.sources import feed_text
 
@@ -252,8 +252,7 @@ def hourly_departures(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
     departures, 1 day about 4% and 6 days almost none.  The state is one row per
     open hour, so a long allowance costs little.
     """
-    stamp = fl("departure.scheduled")
-    at = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    at = scheduled_instant(fl("departure.scheduled"))
     rows = stream.where(is_departure_file("file_name")).select(at.alias("scheduled_at")).where(
         F.col("scheduled_at").isNotNull()
     )

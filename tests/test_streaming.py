@@ -1,6 +1,8 @@
 """Streams resume from their checkpoint and end with the batch answer."""
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,12 +144,18 @@ def test_hourly_windows_equal_batch_counts_for_closed_hours(spark, records, scra
     feed_streams.run_hourly_departures(feed_streams.read_stream(spark, inbox, RECORDS), work, lateness="0 seconds")
     got = {r.hour_start: r.departures for r in feed_streams.read_hourly_departures(spark, work).collect()}
 
-    stamps = (
-        records.where(F.col("file_name").contains("DEPARTURES"))
-        .select(F.try_to_timestamp("flight.departure.scheduled", F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("t"))
-        .where(F.col("t").isNotNull())
-    )
-    newest = stamps.agg(F.max("t")).first()[0]
-    hours = stamps.groupBy(F.date_trunc("hour", "t").alias("h")).count().collect()
-    want = {r.h: r["count"] for r in hours if r.h.timestamp() + 3600 <= newest.timestamp()}
+    # Independent parse with Python's ISO reader: zone-less stamps are skipped.
+    texts = [r.s for r in records.where(F.col("file_name").contains("DEPARTURES")).select(
+        F.col("flight.departure.scheduled").alias("s")).collect()]
+    instants = []
+    for text in texts:
+        try:
+            t = dt.datetime.fromisoformat(text)
+        except (TypeError, ValueError):
+            continue
+        if t.tzinfo is not None and len(text) >= 20 and text[10] == "T":
+            instants.append(t.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    newest = max(instants)
+    counts = Counter(t.replace(minute=0, second=0, microsecond=0) for t in instants)
+    want = {h: n for h, n in counts.items() if h + dt.timedelta(hours=1) <= newest}
     assert got == want
