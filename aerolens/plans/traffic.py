@@ -112,8 +112,11 @@ def airline_destination_rollup(records: DataFrame) -> DataFrame:
         fl("operatingAirline.iataCode").alias("iataCode"), fl("arrivalAirport").alias("arrivalAirport")
     )
     kept = rows.where(F.col("iataCode").isNotNull() & present("arrivalAirport"))
-    rolled = kept.rollup("iataCode", "arrivalAirport").agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("count")
+    # Count the finest groups first: the rollup then expands a few aggregated rows
+    # per airline and destination instead of every record.
+    detail = kept.groupBy("iataCode", "arrivalAirport").count()
+    rolled = detail.rollup("iataCode", "arrivalAirport").agg(
+        F.grouping_id().alias("gid"), F.sum("count").alias("count")
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
     return rolled.select("iataCode", "arrivalAirport", level.alias("level"), "count")
@@ -129,8 +132,11 @@ def traffic_cube(records: DataFrame) -> DataFrame:
         fl("operatingAirline.iataCode").alias("iataCode"),
         fl("flightStatus").alias("status"),
     )
-    cube = rows.cube("direction", "iataCode", "status").agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("count")
+    # Count the finest groups first (nulls in the data are groups like any other);
+    # the cube then expands those few rows eight ways instead of every record.
+    detail = rows.groupBy("direction", "iataCode", "status").count()
+    cube = detail.cube("direction", "iataCode", "status").agg(
+        F.grouping_id().alias("gid"), F.sum("count").alias("count")
     )
     return cube.select("direction", "iataCode", "status", F.col("gid").cast("int").alias("grouping"), "count")
 
