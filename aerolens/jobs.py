@@ -9,8 +9,6 @@ or replaces its own output and never another job's.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.plans import cancellations, estimates, landing, models, quality, records, tasks, traffic
@@ -391,7 +389,7 @@ def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_stream(spark: SparkSession, data_dir: str):
-    return feed_streams.read_stream(spark, data_dir, RECORDS, name_glob=os.path.basename(table_path(data_dir, FLIGHT_RECORDS)))
+    return feed_streams.read_table_stream(spark, table_path(data_dir, FLIGHT_RECORDS), RECORDS)
 
 
 def streaming_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +409,7 @@ def streaming_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFra
 def streaming_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream feed text into the flat table and the quarantine; returns the flat rows so far."""
     work = job_dir(spark, "streaming_feed_flatten", data_dir)
-    lines = feed_streams.read_stream(spark, data_dir, LINES, name_glob=os.path.basename(table_path(data_dir, FEED_LINES)))
+    lines = feed_streams.read_table_stream(spark, table_path(data_dir, FEED_LINES), LINES)
     feed_streams.run_feed_flatten(lines, work)
     return feed_streams.read_flattened(spark, work)
 

@@ -48,6 +48,20 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(
+    spark: SparkSession, table: str, schema: T.StructType, *, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table as a stream, whether it is one file or a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return read_stream(spark, table, schema, files_per_trigger=files_per_trigger)
+    return read_stream(
+        spark, os.path.dirname(table), schema, name_glob=os.path.basename(table), files_per_trigger=files_per_trigger
+    )
+
+
 def read_json_feed_stream(
     spark: SparkSession, folder: str, *, name_glob: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:

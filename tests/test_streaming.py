@@ -159,3 +159,19 @@ def test_hourly_windows_equal_batch_counts_for_closed_hours(spark, records, scra
     counts = Counter(t.replace(minute=0, second=0, microsecond=0) for t in instants)
     want = {h: n for h, n in counts.items() if h + dt.timedelta(hours=1) <= newest}
     assert got == want
+
+
+def test_table_streams_read_single_files_and_folders(spark, records, scratch):
+    single = os.path.join(scratch, "one", "flight_records.parquet")
+    records.coalesce(1).write.parquet(os.path.join(scratch, "tmp-one"))
+    os.makedirs(os.path.dirname(single))
+    part = [n for n in os.listdir(os.path.join(scratch, "tmp-one")) if n.endswith(".parquet")][0]
+    os.link(os.path.join(scratch, "tmp-one", part), single)
+    folder = os.path.join(scratch, "many", "flight_records.parquet")
+    records.repartition(3).write.parquet(folder)
+    want = H.rows_of_spark(tasks.departure_destinations(records))
+    for i, table in enumerate((single, folder)):
+        work = os.path.join(scratch, f"work-{i}")
+        feed_streams.run_destination_counts(feed_streams.read_table_stream(spark, table, RECORDS), work)
+        got = H.rows_of_spark(feed_streams.read_destination_counts(spark, work))
+        assert H.same_bag(got, want), H.diff(got, want)
