@@ -248,6 +248,11 @@ def gate_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.gate_hourly_load(flight_records(spark, data_dir))
 
 
+def gate_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per single gate and day: departures, shared slots and the gaps between successive slots."""
+    return traffic.gate_turnaround(flight_records(spark, data_dir))
+
+
 # -- cancellations ------------------------------------------------------------------------------
 
 

@@ -24,11 +24,14 @@ from aerolens.functions.columns import (
     iso_date,
     present,
     remote_airport,
+    scheduled_instant,
     time_of_day,
+    utc_date,
 )
 from aerolens.operators.filters import distinct_values, within_time_of_day
 from aerolens.operators.ranking import argmax_per_group, top_k_per_group
 from aerolens.plans.tasks import BERLIN, departures
+from aerolens.schema import CANCELLED
 
 
 def destinations_by_direction(records: DataFrame) -> DataFrame:
@@ -45,11 +48,13 @@ def gate_usage_by_destination(records: DataFrame) -> DataFrame:
 
 def single_gate_uses(records: DataFrame) -> DataFrame:
     """One row per non-empty gate element of every departure record: ``(arrivalAirport, scheduled, gate)``."""
-    rows = departures(records).select(
+    # Leaves are picked before the explode so the scan reads only these members.
+    leaves = departures(records).select(
         fl("arrivalAirport").alias("arrivalAirport"),
         fl("departure.scheduled").alias("departureScheduled"),
-        F.explode(gate_list()).alias("gate"),
+        gate_list().alias("gates"),
     )
+    rows = leaves.select("arrivalAirport", "departureScheduled", F.explode("gates").alias("gate"))
     return rows.where(present("gate"))
 
 
@@ -69,6 +74,42 @@ def gate_hourly_load(records: DataFrame) -> DataFrame:
     )
 
 
+def gate_turnaround(records: DataFrame) -> DataFrame:
+    """Per single gate and UTC day, how closely its scheduled departures follow each other.
+
+    A flight at a gate is its airline code, destination and scheduled instant;
+    re-sent and repeated records of it count once, and cancelled records are left
+    out.  ``slots`` is the number of distinct scheduled instants at the gate that
+    day, ``shared_slots`` those taken by two or more flights (double bookings),
+    and the gaps are the minutes between successive slots (null with one slot).
+    Stamps without a zone are skipped rather than guessed.
+
+    Flights are first reduced to one row per (gate, day, instant) with a
+    partial aggregate before the shuffle, so the window over a gate's day holds
+    at most one row per distinct instant of that day whatever the data volume.
+    """
+    # Leaves are picked before the explode so the scan reads only these members.
+    leaves = departures(records).where(~fl("flightStatus").eqNullSafe(F.lit(CANCELLED))).select(
+        gate_list().alias("gates"),
+        scheduled_instant(fl("departure.scheduled")).alias("slot"),
+        F.struct(fl("operatingAirline.iataCode"), fl("arrivalAirport")).alias("flight_key"),
+    )
+    uses = leaves.select(F.explode("gates").alias("gate"), "slot", "flight_key")
+    kept = uses.where(present("gate") & F.col("slot").isNotNull()).withColumn("day", utc_date("slot"))
+    slots = kept.groupBy("gate", "day", "slot").agg(F.count_distinct("flight_key").alias("flights"))
+    w = Window.partitionBy("gate", "day").orderBy("slot")
+    gaps = slots.withColumn(
+        "gap", (F.unix_micros(F.lead("slot").over(w)) - F.unix_micros("slot")) / F.lit(60_000_000.0)
+    )
+    return gaps.groupBy("gate", "day").agg(
+        F.sum("flights").alias("departures"),
+        F.count(F.lit(1)).alias("slots"),
+        F.count(F.when(F.col("flights") > 1, F.lit(1))).alias("shared_slots"),
+        F.min("gap").alias("min_gap_minutes"),
+        F.max("gap").alias("max_gap_minutes"),
+    )
+
+
 def aircraft_counts_per_date(records: DataFrame) -> DataFrame:
     """Departure records per origin date and aircraft model name."""
     rows = departures(records).select(
@@ -256,6 +297,27 @@ SELECT gate, hour, count(*) AS uses FROM (
 ) WHERE gate IS NOT NULL AND gate <> '' GROUP BY 1, 2
 """
 
+GATE_TURNAROUND_SQL = f"""
+WITH u AS (
+  SELECT unnest({_GATES_SQL}) AS gate,
+         coalesce(try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'),
+                  try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')) AS slot,
+         flight.operatingAirline.iataCode AS iataCode, flight.arrivalAirport AS arrivalAirport
+  FROM flight_records
+  WHERE contains(file_name, 'DEPARTURES') AND flight.flightStatus IS DISTINCT FROM 'C'
+), f AS (
+  SELECT DISTINCT gate, DATE '1970-01-01' + CAST(epoch_us(slot) // 86400000000 AS INTEGER) AS day, slot, iataCode, arrivalAirport
+  FROM u WHERE gate IS NOT NULL AND gate <> '' AND slot IS NOT NULL
+), s AS (
+  SELECT gate, day, slot, count(*) AS flights FROM f GROUP BY 1, 2, 3
+), g AS (
+  SELECT *, (epoch_us(lead(slot) OVER (PARTITION BY gate, day ORDER BY slot)) - epoch_us(slot)) / 60000000.0 AS gap FROM s
+)
+SELECT gate, day, sum(flights) AS departures, count(*) AS slots, count(*) FILTER (WHERE flights > 1) AS shared_slots,
+       min(gap) AS min_gap_minutes, max(gap) AS max_gap_minutes
+FROM g GROUP BY 1, 2
+"""
+
 AIRCRAFT_COUNTS_PER_DATE_SQL = """
 SELECT flight.originDate AS originDate, flight.aircraftType.modelName AS modelName, count(*) AS count
 FROM flight_records

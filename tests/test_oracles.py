@@ -70,6 +70,7 @@ CASES = [
     (jobs.file_date_consistency, quality.FILE_DATE_CONSISTENCY_SQL),
     (jobs.status_transitions, records.STATUS_TRANSITIONS_SQL),
     (jobs.gate_hourly_load, traffic.GATE_HOURLY_LOAD_SQL),
+    (jobs.gate_turnaround, traffic.GATE_TURNAROUND_SQL),
     (jobs.airline_name_variants, quality.AIRLINE_NAME_VARIANTS_SQL),
     (jobs.export_cancelled_records, landing.EXPORT_CANCELLED_SQL),
 ]

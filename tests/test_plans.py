@@ -58,3 +58,17 @@ def test_small_inputs_are_spread_and_large_ones_are_not(spark, folder):
         assert "RoundRobinPartitioning" not in executed(flight_records(spark, folder))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize(
+    "job,schema",
+    [
+        (jobs.gate_hourly_load,
+         "struct<file_name:string,flight:struct<departure:struct<scheduled:string,gates:array<struct<gate:string>>>>>"),
+        (jobs.gate_turnaround,
+         "struct<file_name:string,flight:struct<arrivalAirport:string,flightStatus:string,"
+         "operatingAirline:struct<iataCode:string>,departure:struct<scheduled:string,gates:array<struct<gate:string>>>>>"),
+    ],
+)
+def test_gate_explodes_read_only_the_members_they_use(spark, folder, job, schema):
+    assert f"ReadSchema: {schema}" in executed(job(spark, folder))
