@@ -30,6 +30,7 @@ LEAST_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 READ_GAP = 64 << 10
+TASK_BYTES = 32 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 WRITTEN_DATE = "1970-01-01T00:00:00Z"
 
@@ -195,7 +196,13 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                     rows.append(row if payloads else row | {"payload": None})
                 yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_SCHEMA)
 
-    ordered = index.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # Tasks are sized by what they read, not by the few bytes of their index rows.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = (
+        index.select("path", "offset", "length")
+        .repartitionByRange(tasks, "path", "offset")
+        .sortWithinPartitions("path", "offset")
+    )
     return ordered.mapInArrow(run, RECORD_COLUMNS)
 
 
