@@ -194,7 +194,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     # The file list has one row per some ten million ids, so one task can number it.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     bases = files.select("part", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    documents = files.repartition("part", "number").mapInArrow(run, _DOCUMENT_COLUMNS)
+    # One task per file: the list itself is tiny, what it names is not.
+    documents = files.repartition(max(1, files.count()), "part", "number").mapInArrow(run, _DOCUMENT_COLUMNS)
     return documents.join(F.broadcast(bases), ["part", "number"]).select(
         "doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"
     )
