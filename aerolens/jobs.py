@@ -30,12 +30,18 @@ from aerolens.workspace import job_dir
 
 
 def fleet_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demo run: print the schema and the listings, then return the home carrier's records per aircraft code."""
+    """Demo run: write the whole listings, print their first rows, return the home carrier's records per aircraft code."""
     report = tasks.fleet_report(flight_records(spark, data_dir))
+    tasks.write_fleet_report(report, job_dir(spark, "fleet_demo_report", data_dir))
     tasks.print_fleet_report(report)
     return report.per_type
 
 
+def carrier_aircraft_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home carrier's aircraft codes in full, one per record that has one."""
+    return tasks.carrier_aircraft_codes(flight_records(spark, data_dir))
+
+
 def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per airline code among those with both an airline and an aircraft code (empty codes kept)."""
     return tasks.flights_per_airline(flight_records(spark, data_dir))

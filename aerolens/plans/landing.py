@@ -8,7 +8,8 @@ run again:
   their partitions (dynamic partition overwrite), and logs them only after the
   data is committed.  A crash between the two steps re-lands the same files into
   the same partitions, so no row is ever doubled.
-* The export overwrites only the origin-date partitions it writes.
+* The export and the quarantine split write each run as a new version, which readers
+  take once it is finished.
 * The quarantine split writes good and bad lines from one parse, in one job.
 """
 
@@ -16,30 +17,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.functions.columns import direction, file_date, fl, flat_record, leaf_columns, present
-from aerolens.schema import CANCELLED, FLAT_COLUMNS, FLIGHT
+from aerolens.functions.columns import file_date, fl, flat_record, leaf_columns, present
+from aerolens.schema import ARRIVALS, CANCELLED, DEPARTURES, FLAT_COLUMNS, FLIGHT
 from aerolens.sources import feed_text
+from aerolens.sources.versions import exists, read_version, write_version
 
 UNKNOWN_DATE = "unknown"
 _LOG = "_landed_files"
 _DATA = "data"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Names of the delivery files already landed in a table."""
     log = os.path.join(table_dir, _LOG)
-    if not _exists(spark, log):
+    if not exists(spark, log):
         return spark.createDataFrame([], "file_name string")
     return spark.read.schema("file_name string").parquet(log).distinct()
 
@@ -55,6 +50,12 @@ def _cluster_for_write(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
+def named_direction(file_name: str) -> Column:
+    """The word after the date in a delivery file's name, if it is a direction."""
+    word = F.regexp_extract(file_name, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-([A-Z]+)", 1)
+    return F.when(word.isin(DEPARTURES, ARRIVALS), word)
+
+
 def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
     """Land the records of files not landed before; returns how many files were landed.
 
@@ -68,7 +69,7 @@ def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int
         "received_at",
         "flight",
         file_date("file_name").alias("file_date"),
-        direction("file_name").alias("direction"),
+        named_direction("file_name").alias("direction"),
         F.col("file_name").alias("file"),
     )
     files = new.select("file_name").distinct()
@@ -99,7 +100,7 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
         ]
     )
     data = os.path.join(table_dir, _DATA)
-    if not _exists(spark, data):
+    if not exists(spark, data):
         return spark.createDataFrame([], schema).select(
             "file_name", "received_at", *leaf_columns(), "file_date", "direction"
         )
@@ -114,7 +115,7 @@ def cancelled_flat_rows(records: DataFrame) -> DataFrame:
 
 
 def export_cancelled(records: DataFrame, out_dir: str) -> None:
-    """Write cancelled records partitioned by origin date, replacing only the dates written.
+    """Write cancelled records partitioned by origin date, replacing the earlier export as a whole.
 
     Records without an origin date share one partition named ``unknown``; the
     original value (null or ``""``) stays in the row.
@@ -122,41 +123,29 @@ def export_cancelled(records: DataFrame, out_dir: str) -> None:
     rows = cancelled_flat_rows(records).withColumn(
         "origin_day", F.when(present("originDate"), F.col("originDate")).otherwise(F.lit(UNKNOWN_DATE))
     )
-    (
-        _cluster_for_write(rows, ["origin_day"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("origin_day")
-        .parquet(out_dir)
-    )
+    write_version(_cluster_for_write(rows, ["origin_day"]), out_dir, "origin_day")
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ", ".join(f"{c} string" for c in ["file_name", *FLAT_COLUMNS]) + ", origin_day string"
-    return spark.read.schema(schema).parquet(out_dir).select("file_name", *FLAT_COLUMNS)
+    return read_version(spark, out_dir, schema).select("file_name", *FLAT_COLUMNS)
 
 
 def write_flatten_with_quarantine(lines: DataFrame, out_dir: str) -> None:
     """Parse feed text once and write the flat table and the quarantine side by side.
 
-    Only the ``outcome=good`` and ``outcome=quarantine`` partitions are replaced;
-    anything else in ``out_dir`` is left alone.
+    Both replace the earlier run's, also where this run has no good or no bad line.
     """
     classified = feed_text.classify_for_quarantine(lines)
-    (
-        classified.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome")
-        .parquet(out_dir)
-    )
+    write_version(_cluster_for_write(classified, ["outcome"]), out_dir, "outcome")
 
 
 def read_flat_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return feed_text.good_rows(spark.read.schema(_QUARANTINE_SCHEMA).parquet(out_dir))
+    return feed_text.good_rows(read_version(spark, out_dir, _QUARANTINE_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return feed_text.quarantined_rows(spark.read.schema(_QUARANTINE_SCHEMA).parquet(out_dir))
+    return feed_text.quarantined_rows(read_version(spark, out_dir, _QUARANTINE_SCHEMA))
 
 
 _QUARANTINE_SCHEMA = (

@@ -17,7 +17,7 @@ pre-aggregated rows however large the feed is:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, flat_scheduled, iso_date, utc_date
@@ -25,6 +25,7 @@ from aerolens.schema import CANCELLED
 from aerolens.workspace import checkpoint_root
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: Deliveries later than this many days share one lag class, as they are too few to learn from singly.
 MAX_LAG_DAYS = 7
 
 
@@ -114,19 +115,14 @@ def daily_traffic_forecast(records: DataFrame, horizon: int = 7) -> DataFrame:
         F.col("direction").isNotNull() & F.col("day").isNotNull()
     )
     counts = rows.groupBy("direction", "day").count().withColumn("x", F.unix_date("day").cast("double"))
-    # Days at the edges of the span are partial (an arrival's origin date can be
-    # the day before its scheduled day); days below half the median are left out
-    # of the fit so they do not tilt the trend.
-    median = F.percentile_approx("count", 0.5, 1000).over(Window.partitionBy("direction"))
-    daily = counts.withColumn("median", median).where(F.col("count") >= F.lit(0.5) * F.col("median"))
     last_day = counts.groupBy("direction").agg(F.max("day").alias("last"))
-    fit = daily.groupBy("direction").agg(
+    fit = counts.groupBy("direction").agg(
         F.regr_slope(F.col("count").cast("double"), F.col("x")).alias("slope"),
         F.regr_intercept(F.col("count").cast("double"), F.col("x")).alias("intercept"),
         F.avg("count").alias("mean"),
     ).join(last_day, "direction")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("mean"))
-    dow = daily.join(fit, "direction").select(
+    dow = counts.join(fit, "direction").select(
         "direction",
         F.dayofweek("day").alias("dow"),
         F.when(trend > 0, F.col("count") / trend).alias("ratio"),

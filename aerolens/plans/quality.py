@@ -16,8 +16,8 @@ from aerolens.schema import ARRIVALS, DECLARED_MEMBERS, DEPARTURES
 from aerolens.sources import feed_text
 from aerolens.sources.files import NoMatchingFiles, name_matches
 
-_AIRPORT = r"^[A-Z]{3}$"
-_AIRLINE = r"^[A-Z0-9]{2}$"
+_AIRPORT = r"^[A-Z]{3}\z"
+_AIRLINE = r"^[A-Z0-9]{2}\z"
 _WELL_FORMED_FILE = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-({DEPARTURES}|{ARRIVALS})-.*\.json$"
 
 
@@ -27,10 +27,10 @@ def files_by_pattern(records: DataFrame, pattern: str) -> DataFrame:
     A pattern that matches no file raises ``NoMatchingFiles``; checking this runs
     one small job over the file-name column only.
     """
-    chosen = records.where(name_matches(pattern)).groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
-    if chosen.isEmpty():
+    matching = records.where(name_matches(pattern))
+    if matching.select("file_name").isEmpty():  # stops at the first match
         raise NoMatchingFiles(f"no feed file matches {pattern!r}")
-    return chosen
+    return matching.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
 
 
 def feed_quality_report(records: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def code_hygiene_report(records: DataFrame) -> DataFrame:
     rows = records.select(F.inline(entries))
     bad = rows.where(present("value") & ~F.regexp_like(F.col("value"), F.col("rx")))
     counts = bad.groupBy("field", "value", "rx").count()
-    fixed = F.upper(F.trim(F.col("value")))
+    fixed = F.upper(F.regexp_replace("value", r"^\s+|\s+\z", ""))
     return counts.select(
         "field", "value", "count", F.when(F.regexp_like(fixed, F.col("rx")), fixed).alias("canonical")
     )
@@ -246,7 +246,7 @@ WITH v AS (
   UNION ALL SELECT 'airlineDisplayCode', flight.operatingAirline.airlineDisplayCode, '[A-Z0-9]{2}' FROM flight_records
 )
 SELECT field, value, count(*) AS count,
-       CASE WHEN regexp_full_match(upper(trim(value)), any_value(rx)) THEN upper(trim(value)) END AS canonical
+       CASE WHEN regexp_full_match(upper(regexp_replace(value, '^\\s+|\\s+$', '', 'g')), any_value(rx)) THEN upper(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) END AS canonical
 FROM v WHERE value IS NOT NULL AND value <> '' AND NOT regexp_full_match(value, rx)
 GROUP BY field, value
 """

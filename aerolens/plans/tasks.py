@@ -8,6 +8,7 @@ with no trimming or case folding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from aerolens.operators.filters import distinct_values, within_time_of_day
 from aerolens.operators.ranking import count_present, largest_first, top_n
 from aerolens.schema import CANCELLED, FLAT_COLUMNS
 from aerolens.sources import feed_text
+from aerolens.sources.versions import write_version
 
 BERLIN = ("TXL", "SXF")
 HOME_CARRIER = "LH"
@@ -194,8 +196,8 @@ def flights_per_airline(records: DataFrame) -> DataFrame:
 def print_fleet_report(report: FleetReport, rows: int = 20) -> None:
     """Print the demo: the input schema, then the first rows of each listing.
 
-    Each ``show`` runs a small job; the listings are cut to ``rows`` rows for
-    display only, while ``per_type`` (the job's result) stays whole.
+    Each ``show`` runs a small job.  The printed rows are a glance; the whole
+    listings are tables, see ``write_fleet_report``.
     """
     print(report.schema)
     report.pairs.show(rows, truncate=False)
@@ -203,6 +205,17 @@ def print_fleet_report(report: FleetReport, rows: int = 20) -> None:
     report.carrier_codes.show(rows, truncate=False)
 
 
+def write_fleet_report(report: FleetReport, out_dir: str) -> None:
+    """Write the whole listings, one table each, as the newest version below ``out_dir``."""
+    for name in ("pairs", "per_airline", "carrier_codes"):
+        write_version(getattr(report, name), os.path.join(out_dir, name))
+
+
+def carrier_aircraft_codes(records: DataFrame, carrier: str = HOME_CARRIER) -> DataFrame:
+    """The carrier's aircraft codes, one per record that has one; repeats and empty codes stay."""
+    return fleet_report(records, carrier).carrier_codes
+
+
 def fleet_report(records: DataFrame, carrier: str = HOME_CARRIER) -> FleetReport:
     pairs = records.select(
         fl("operatingAirline.iataCode").alias("iataCode"),

@@ -78,8 +78,8 @@ def gate_turnaround(records: DataFrame) -> DataFrame:
     """Per single gate and UTC day, how closely its scheduled departures follow each other.
 
     A flight at a gate is its airline code, destination and scheduled instant;
-    re-sent and repeated records of it count once, and cancelled records are left
-    out.  ``slots`` is the number of distinct scheduled instants at the gate that
+    re-sent and repeated records of it count once.  Its latest record decides
+    whether it is cancelled; a cancelled flight gives its slots back.  ``slots`` is the number of distinct scheduled instants at the gate that
     day, ``shared_slots`` those taken by two or more flights (double bookings),
     and the gaps are the minutes between successive slots (null with one slot).
     Stamps without a zone are skipped rather than guessed.
@@ -89,13 +89,19 @@ def gate_turnaround(records: DataFrame) -> DataFrame:
     at most one row per distinct instant of that day whatever the data volume.
     """
     # Leaves are picked before the explode so the scan reads only these members.
-    leaves = departures(records).where(~fl("flightStatus").eqNullSafe(F.lit(CANCELLED))).select(
+    leaves = departures(records).select(
         gate_list().alias("gates"),
+        F.struct("received_at", fl("flightStatus").isNotNull(), fl("flightStatus")).alias("report"),
         scheduled_instant(fl("departure.scheduled")).alias("slot"),
         F.struct(fl("operatingAirline.iataCode"), fl("arrivalAirport")).alias("flight_key"),
     )
-    uses = leaves.select(F.explode("gates").alias("gate"), "slot", "flight_key")
-    kept = uses.where(present("gate") & F.col("slot").isNotNull()).withColumn("day", utc_date("slot"))
+    # A cancellation may come without gates, so a flight keeps those of all its records.
+    flights = leaves.where(F.col("slot").isNotNull()).groupBy("flight_key", "slot").agg(
+        F.max("report").getField("flightStatus").alias("status"), F.array_distinct(F.flatten(F.collect_set("gates"))).alias("gates")
+    )
+    flying = flights.where(~F.col("status").eqNullSafe(F.lit(CANCELLED)))
+    uses = flying.select(F.explode("gates").alias("gate"), "slot", "flight_key")
+    kept = uses.where(present("gate")).withColumn("day", utc_date("slot"))
     slots = kept.groupBy("gate", "day", "slot").agg(F.count_distinct("flight_key").alias("flights"))
     w = Window.partitionBy("gate", "day").orderBy("slot")
     gaps = slots.withColumn(
@@ -303,11 +309,18 @@ WITH u AS (
          coalesce(try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'),
                   try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')) AS slot,
          flight.operatingAirline.iataCode AS iataCode, flight.arrivalAirport AS arrivalAirport
-  FROM flight_records
-  WHERE contains(file_name, 'DEPARTURES') AND flight.flightStatus IS DISTINCT FROM 'C'
+  FROM flight_records WHERE contains(file_name, 'DEPARTURES')
+), l AS (
+  SELECT coalesce(try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'),
+                  try_strptime(regexp_replace(flight.departure.scheduled, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')) AS slot,
+         flight.operatingAirline.iataCode AS iataCode, flight.arrivalAirport AS arrivalAirport,
+         last(flight.flightStatus ORDER BY received_at, flight.flightStatus NULLS FIRST) AS status
+  FROM flight_records WHERE contains(file_name, 'DEPARTURES') GROUP BY 1, 2, 3
 ), f AS (
   SELECT DISTINCT gate, DATE '1970-01-01' + CAST(epoch_us(slot) // 86400000000 AS INTEGER) AS day, slot, iataCode, arrivalAirport
-  FROM u WHERE gate IS NOT NULL AND gate <> '' AND slot IS NOT NULL
+  FROM u WHERE gate IS NOT NULL AND gate <> '' AND slot IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM l WHERE l.status = 'C' AND l.slot = u.slot AND l.iataCode IS NOT DISTINCT FROM u.iataCode
+      AND l.arrivalAirport IS NOT DISTINCT FROM u.arrivalAirport)
 ), s AS (
   SELECT gate, day, slot, count(*) AS flights FROM f GROUP BY 1, 2, 3
 ), g AS (

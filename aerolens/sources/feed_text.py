@@ -12,8 +12,12 @@ schema and then classified:
 ``wrong_shape``  ``flight`` is not an object, or ``arrival`` / ``departure`` is
                  present, non-null and not an object
 
-Only lines the permissive parser flags as corrupt (rare) get a second, shallow
-parse to tell the three bad kinds apart; every other line is parsed exactly once.
+Spark's parser stops at the end of the first value and would take text after it for
+good.  So a line is parsed inside ``{"line":[...],"end":true}``: ``end`` is only
+reached, and the list only holds one element, if the line is one whole JSON value.
+
+Only lines without a readable ``flight`` (rare) get a second parse, which tells the
+bad kinds apart by the types of their members; every other line is parsed once.
 
 The parse is placed behind a one-row ``inline`` generator.  Without it Catalyst
 pushes each later filter below the projection and copies the ``from_json`` call
@@ -26,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.functions.columns import flat_record, leaf_columns
 from aerolens.schema import CORRUPT, FLAT_COLUMNS, RAW_WITH_CORRUPT
@@ -38,9 +43,14 @@ WRONG_SHAPE = "wrong_shape"
 BAD_KINDS = (UNPARSABLE, NO_FLIGHT, WRONG_SHAPE)
 
 _PARSED = "_parsed"
-_SHALLOW = "flight STRING, _c STRING"
-_MEMBERS = "arrival MAP<STRING, STRING>, departure MAP<STRING, STRING>, _c STRING"
-_CORRUPT_OPT = {"columnNameOfCorruptRecord": CORRUPT}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED = T.StructType(
+    [
+        T.StructField("line", T.ArrayType(T.StructType([f for f in RAW_WITH_CORRUPT if f.name != CORRUPT]))),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
 
 
 def is_blank(value: str | Column = "value") -> Column:
@@ -48,15 +58,42 @@ def is_blank(value: str | Column = "value") -> Column:
     return v.isNull() | v.rlike(r"^\s*$")
 
 
+def _parse_once(value: Column) -> Column:
+    """One row: ``flight``, whether the line is ``whole`` JSON, and whether it was read ``clean``."""
+    wrapped = F.concat(F.lit('{"line":['), value, F.lit('],"end":true}'))
+    parsed = F.from_json(wrapped, _WRAPPED, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT})
+    return F.inline(F.array(F.struct(parsed.alias(_PARSED))))
+
+
+def _whole() -> Column:
+    """One JSON value and nothing else."""
+    p = F.col(_PARSED)
+    return F.coalesce(p.getField("end"), F.lit(False)) & (F.coalesce(F.size(p.getField("line")), F.lit(1)) == 1)
+
+
+def _flight() -> Column:
+    return F.get(F.col(_PARSED).getField("line"), F.lit(0)).getField("flight")
+
+
+def _type_at(document: Column, path: str) -> Column:
+    """``OBJECT``, another type's name, or ``VOID`` for a null or missing member."""
+    kind = F.schema_of_variant(F.variant_get(document, path, "variant"))
+    return F.coalesce(F.regexp_extract(kind, "^[A-Z]+", 0), F.lit("VOID"))
+
+
 def _bad_kind(value: Column) -> Column:
-    """Which kind of bad line a line is; evaluated only for lines the main parse flags."""
-    shallow = F.from_json(value, _SHALLOW, {"columnNameOfCorruptRecord": "_c"})
-    members = F.from_json(shallow.getField("flight"), _MEMBERS, {"columnNameOfCorruptRecord": "_c"})
+    """Which kind of line it is that gave no clean flight.
+
+    The list around the line makes text after its first value an error or a second element.
+    """
+    document = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    second = F.variant_get(document, "$[1]", "variant")
+    sides = [_type_at(document, f"$[0].flight.{side}").isin("VOID", "OBJECT") for side in ("arrival", "departure")]
     return (
-        F.when(shallow.getField("_c").isNotNull(), F.lit(UNPARSABLE))
-        .when(shallow.getField("flight").isNull(), F.lit(NO_FLIGHT))
-        .when(members.getField("_c").isNotNull(), F.lit(WRONG_SHAPE))
-        .otherwise(F.lit(GOOD))
+        F.when((_type_at(document, "$[0]") != "OBJECT") | second.isNotNull(), F.lit(UNPARSABLE))
+        .when(_type_at(document, "$[0].flight") == "VOID", F.lit(NO_FLIGHT))
+        .when((_type_at(document, "$[0].flight") == "OBJECT") & sides[0] & sides[1], F.lit(GOOD))
+        .otherwise(F.lit(WRONG_SHAPE))
     )
 
 
@@ -64,27 +101,22 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every input column plus ``kind``, ``flight`` (the parsed record, set on good lines)
     and ``corrupt`` (the line's text when the declared schema could not read it)."""
     v = F.col(value)
-    parsed = F.from_json(v, RAW_WITH_CORRUPT, _CORRUPT_OPT)
-    once = lines.select(*lines.columns, F.inline(F.array(F.struct(parsed.alias(_PARSED)))))
-    p = F.col(_PARSED)
-    clean = p.getField(CORRUPT).isNull()
-    has_flight = p.getField("flight").isNotNull()
+    clean = F.col(_PARSED).getField(CORRUPT).isNull()
     kind = (
         F.when(is_blank(v), F.lit(BLANK))
-        .when(clean & has_flight, F.lit(GOOD))
-        .when(clean, F.lit(NO_FLIGHT))
+        .when(~_whole(), F.lit(UNPARSABLE))
+        .when(clean & _flight().isNotNull(), F.lit(GOOD))
         .otherwise(_bad_kind(v))
     )
-    return once.select(
-        *lines.columns,
-        kind.alias("kind"),
-        p.getField("flight").alias("flight"),
-        p.getField(CORRUPT).alias("corrupt"),
-    ).select(
-        *lines.columns,
-        "kind",
-        F.when(F.col("kind") == GOOD, F.col("flight")).alias("flight"),
-        "corrupt",
+    return (
+        lines.select(*lines.columns, _parse_once(v))
+        .select(
+            *lines.columns,
+            kind.alias("kind"),
+            _flight().alias("flight"),
+            F.when(~(clean & _whole()), v).alias("corrupt"),
+        )
+        .select(*lines.columns, "kind", F.when(F.col("kind") == GOOD, F.col("flight")).alias("flight"), "corrupt")
     )
 
 
@@ -150,15 +182,17 @@ def raw_records(lines: DataFrame) -> DataFrame:
     and ``{"flight":null}`` get null leaves and a null ``corrupt``.
     """
     v = F.col("value")
-    parsed = F.from_json(v, RAW_WITH_CORRUPT, _CORRUPT_OPT)
-    once = lines.where(~is_blank(v)).select(
-        "file_name", "line_no", F.inline(F.array(F.struct(parsed.alias(_PARSED))))
-    )
-    p = F.col(_PARSED)
-    readable = p.getField(CORRUPT).isNull()
-    flight = F.when(readable, p.getField("flight"))
-    return once.select("file_name", "line_no", flight.alias("flight"), p.getField(CORRUPT).alias("corrupt")).select(
-        "file_name", "line_no", *leaf_columns(), "corrupt"
+    readable = _whole() & F.col(_PARSED).getField(CORRUPT).isNull()
+    return (
+        lines.where(~is_blank(v))
+        .select("file_name", "line_no", "value", _parse_once(v))
+        .select(
+            "file_name",
+            "line_no",
+            F.when(readable, _flight()).alias("flight"),
+            F.when(~readable, v).alias("corrupt"),
+        )
+        .select("file_name", "line_no", *leaf_columns(), "corrupt")
     )
 
 
@@ -187,10 +221,9 @@ def validation_counts(lines: DataFrame) -> DataFrame:
 
 def flight_member_names(lines: DataFrame) -> DataFrame:
     """One row per line whose ``flight`` is an object and per distinct member name under it."""
-    shallow = F.from_json(F.col("value"), _SHALLOW, {"columnNameOfCorruptRecord": "_c"})
-    flight_text = shallow.getField("flight")
-    keys = F.array_distinct(F.json_object_keys(flight_text))
-    return lines.select("file_name", "line_no", F.explode(keys).alias("member"))
+    # A map is only read from an object, not from a text that holds one.
+    members = F.from_json("value", "flight MAP<STRING, STRING>", _STRICT).getField("flight")
+    return lines.select("file_name", "line_no", F.explode(F.array_distinct(F.map_keys(members))).alias("member"))
 
 
 __all__ = [

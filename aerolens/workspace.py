@@ -2,15 +2,13 @@
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir`` (or the
 one set with ``SparkContext.setCheckpointDir``).  It must be reachable from every
-executor, so a machine-local folder is only used when Spark runs in local mode
-and no folder was configured.
+executor and outlive the session, so there is no fallback when none is configured.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # setCheckpointDir adds a per-application subfolder; keep the stable parent.
         root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="aerolens-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach and that outlives the session")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

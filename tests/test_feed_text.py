@@ -97,5 +97,5 @@ def test_validation_counts_add_up(lines):
 def test_feed_text_is_parsed_once(lines):
     plan = feed_text.flatten_lines(lines).where(F.col("airlineDisplayCode") == "LH")
     text = plan._jdf.queryExecution().executedPlan().toString()
-    # One main parse; the shallow parses sit in the branch taken only for flagged lines.
-    assert text.count("from_json(StructField(flight,StructType(StructField(departureAirport") == 1
+    # One main parse; the types of members are only looked at for lines without a clean flight.
+    assert text.count("from_json(StructField(line,") == 1

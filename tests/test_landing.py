@@ -46,4 +46,4 @@ def test_export_reruns_do_not_double(spark, records, scratch):
     got = H.rows_of_spark(landing.read_export(spark, out))
     want = H.rows_of_spark(landing.cancelled_flat_rows(records))
     assert H.same_bag(got, want), H.diff(got, want)
-    assert os.path.isdir(os.path.join(out, "origin_day=unknown"))
+    assert os.path.isdir(os.path.join(out, "version=2", "origin_day=unknown"))

@@ -47,17 +47,8 @@ def test_top_k_is_a_single_operator(spark, folder):
     assert "TakeOrderedAndProject" in executed(jobs.top_k_aircraft(spark, folder))
 
 
-def test_small_inputs_are_spread_and_large_ones_are_not(spark, folder):
-    from aerolens.sources.tables import flight_records
-
-    assert "RoundRobinPartitioning" in executed(flight_records(spark, folder))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        # With 1 KB splits the same table spans far more than one wave of tasks.
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-        assert "RoundRobinPartitioning" not in executed(flight_records(spark, folder))
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+def test_reading_a_table_adds_no_exchange(spark, folder):
+    assert "Exchange" not in executed(jobs.gate_labels(spark, folder))
 
 
 @pytest.mark.parametrize(
@@ -66,7 +57,7 @@ def test_small_inputs_are_spread_and_large_ones_are_not(spark, folder):
         (jobs.gate_hourly_load,
          "struct<file_name:string,flight:struct<departure:struct<scheduled:string,gates:array<struct<gate:string>>>>>"),
         (jobs.gate_turnaround,
-         "struct<file_name:string,flight:struct<arrivalAirport:string,flightStatus:string,"
+         "struct<file_name:string,received_at:timestamp,flight:struct<arrivalAirport:string,flightStatus:string,"
          "operatingAirline:struct<iataCode:string>,departure:struct<scheduled:string,gates:array<struct<gate:string>>>>>"),
     ],
 )
