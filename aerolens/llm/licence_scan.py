@@ -3,9 +3,9 @@
 The words of known notices form a small vocabulary.  Counting in how many documents
 each of them occurs gives its weight (IDF) over the whole corpus.  For each text its
 rarest licence words are looked up; each of their places, less the word's place in a
-notice, says where that notice would start.  Starts on which a notice's rarest words
-agree are candidates, and a candidate counts if the notice's key phrase stands
-exactly where it should.  Everything is an expression over one row: no join, no
+notice, says where that notice would start.  Starts on which the rarest words of a notice's key phrase
+agree are candidates, and a candidate counts if the whole key phrase stands exactly
+where it should.  Everything is an expression over one row: no join, no
 shuffle of texts.
 
 Fixed phrases are reported on their own, with all their places.
@@ -97,7 +97,8 @@ def _notice_score(notice: Notice, weights: dict[str, float]) -> Column:
     """The share of a notice's word weight found at its best verified start, else null."""
     words, text, key = F.col("words"), notice.text.split(), notice.key.split()
     key_at = next(i for i in range(len(text)) if text[i : i + len(key)] == key)
-    rare = sorted(set(text), key=lambda w: (-weights[w], w))[:AGREEING_WORDS]
+    # The key phrase must stand there anyway, so its rarest words miss no notice, not even a shortened one.
+    rare = sorted(set(key), key=lambda w: (-weights[w], w))[:AGREEING_WORDS]
 
     def starts(word: str) -> Column:
         """Starts of the notice that this word's places imply, for each place it has in the notice."""
