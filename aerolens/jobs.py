@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.plans import cancellations, estimates, landing, models, quality, records, tasks, traffic
+from aerolens.plans import cancellations, estimates, history, landing, models, quality, records, tasks, traffic
 from aerolens.schema import LINES, RECORDS
 from aerolens.sources import feed_text
 from aerolens.sources.tables import (
@@ -21,6 +21,7 @@ from aerolens.sources.tables import (
     flat_flights,
     flight_records,
     table_path,
+    timed_records,
 )
 from aerolens.streaming import feed_streams
 from aerolens.workspace import job_dir
@@ -437,3 +438,26 @@ def streaming_hourly_windows_with_watermark(spark: SparkSession, data_dir: str)
     work = job_dir(spark, "streaming_hourly_windows_with_watermark", data_dir, feed_streams.DEFAULT_LATENESS)
     feed_streams.run_hourly_departures(_records_stream(spark, data_dir), work)
     return feed_streams.read_hourly_departures(spark, work)
+
+
+# -- history and punctuality ----------------------------------------------------------------------
+
+
+def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight, which status was known from when until when."""
+    return history.flight_status_history(flight_records(spark, data_dir))
+
+
+def cancellations_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights known and cancelled per origin date as of the end of each delivery day."""
+    return history.cancellations_as_known(flight_records(spark, data_dir))
+
+
+def route_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable behind the feed, with the dates missed."""
+    return history.route_timetable(flight_records(spark, data_dir))
+
+
+def airline_on_time_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay of departures and arrivals per airline and origin date."""
+    return history.airline_on_time_delays(timed_records(spark, data_dir))

@@ -60,6 +60,13 @@ def _identity_columns() -> list:
     ]
 
 
+def identified_reports(records: DataFrame) -> DataFrame:
+    """Every record with a flight as its identity columns, receipt time and status."""
+    return records.where(F.col("flight").isNotNull()).select(
+        *_identity_columns(), "received_at", fl("flightStatus").alias("flightStatus")
+    )
+
+
 def latest_status_per_flight(records: DataFrame) -> DataFrame:
     """Per flight, the status of its most recent receipt and how many statuses it had.
 
@@ -67,10 +74,7 @@ def latest_status_per_flight(records: DataFrame) -> DataFrame:
     spelled out in the sort key ``(received_at, has status, status)``; the choice
     is one ``max`` aggregate with a partial step.
     """
-    rows = records.where(F.col("flight").isNotNull()).select(
-        *_identity_columns(), "received_at", fl("flightStatus").alias("flightStatus")
-    )
-    per_flight = rows.groupBy(*FLIGHT_IDENTITY).agg(
+    per_flight = identified_reports(records).groupBy(*FLIGHT_IDENTITY).agg(
         F.max(
             F.struct(
                 "received_at",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLIGHT_RECORDS = "flight_records"
 FEED_LINES = "feed_lines"
 FLAT_FLIGHTS = "flat_flights"
+TIMED_RECORDS = "timed_records"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,5 +35,9 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_LINES)
 
 
+def timed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TIMED_RECORDS)
+
+
 def flat_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FLAT_FLIGHTS)

@@ -4,7 +4,7 @@ import pytest
 
 import helpers as H
 from aerolens import jobs
-from aerolens.plans import cancellations, landing, quality, records, tasks, traffic
+from aerolens.plans import cancellations, history, landing, quality, records, tasks, traffic
 from aerolens.sources import feed_text
 from aerolens.streaming import feed_streams
 
@@ -71,6 +71,10 @@ CASES = [
     (jobs.status_transitions, records.STATUS_TRANSITIONS_SQL),
     (jobs.gate_hourly_load, traffic.GATE_HOURLY_LOAD_SQL),
     (jobs.gate_turnaround, traffic.GATE_TURNAROUND_SQL),
+    (jobs.flight_status_history, history.FLIGHT_STATUS_HISTORY_SQL),
+    (jobs.cancellations_as_known, history.CANCELLATIONS_AS_KNOWN_SQL),
+    (jobs.route_timetable, history.ROUTE_TIMETABLE_SQL),
+    (jobs.airline_on_time_delays, history.AIRLINE_ON_TIME_DELAYS_SQL),
     (jobs.airline_name_variants, quality.AIRLINE_NAME_VARIANTS_SQL),
     (jobs.export_cancelled_records, landing.EXPORT_CANCELLED_SQL),
 ]
