@@ -428,7 +428,7 @@ def streaming_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records and keep each distinct record once, with its earliest receipt."""
-    work = job_dir(spark, "streaming_dedup_records", data_dir)
+    work = job_dir(spark, "streaming_dedup_records", data_dir, "stateless")
     feed_streams.run_dedup(_records_stream(spark, data_dir), work)
     return feed_streams.read_dedup(spark, work)
 

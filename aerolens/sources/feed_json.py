@@ -13,7 +13,7 @@ inference is available for exploration but costs a full extra pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import flat_record
@@ -59,19 +59,25 @@ def read_text_lines(spark: SparkSession, path: str | list[str], *, name_glob: st
 def read_feed_text(spark: SparkSession, path: str | list[str], *, name_glob: str | None = None) -> DataFrame:
     """Delivery files as feed text: ``file_name``, ``line_no`` (from 1) and ``value``.
 
-    Each file is read whole and split into its lines, so line numbers are exact
-    and blank lines keep their place; a final line break does not add a line.
-    One delivery file is one task, which suits files of feed size (well below
-    Spark's 2 GB limit for a single text value).
+    Files of any size are read in splits.  Lines are numbered within their split and
+    the lines of the file's earlier splits added, so no task holds a whole file.
+    Nothing is dropped: blank lines keep their place.  Two files of one name in
+    different folders are numbered separately.
     """
-    reader = spark.read
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    # text() has its own wholetext argument, which overrides a reader option.
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
-    numbered = files.select("file_name", F.posexplode(lines).alias("pos", "value"))
-    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    lines = read_text_lines(spark, path, name_glob=name_glob).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "split").count().select(
+        "path", "split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    )
+    within = F.row_number().over(Window.partitionBy("path", "split").orderBy("place"))
+    numbered = lines.withColumn("within", within).join(splits, ["path", "split"])
+    return numbered.select("file_name", (F.col("before") + F.col("within")).alias("line_no"), "value")
 
 
 def read_flat_flights(

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.functions.columns import fl, is_departure_file, leaf_columns, present, scheduled_instant
-from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS, RAW
+from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS, RAW, RECORDS
 from aerolens.sources import feed_text
+from aerolens.sources.versions import exists
 
 
 def read_stream(
@@ -48,8 +49,12 @@ def read_stream(
     return reader.parquet(folder)
 
 
+#: A first run over a large folder is worked off in batches of this many files.
+FILES_PER_TRIGGER = 1000
+
+
 def read_table_stream(
-    spark: SparkSession, table: str, schema: T.StructType, *, files_per_trigger: int | None = None
+    spark: SparkSession, table: str, schema: T.StructType, *, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """A Parquet table as a stream, whether it is one file or a folder of part files."""
     jvm = spark.sparkContext._jvm
@@ -83,12 +88,6 @@ def read_json_feed_stream(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
@@ -106,7 +105,7 @@ def _run(writer, checkpoint: str, trigger: dict | None):
 def _latest(spark: SparkSession, sink: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """The newest version of each key across update-mode batches."""
     full = f"{schema}, batch_id bigint"
-    if not _exists(spark, sink):
+    if not exists(spark, sink):
         return spark.createDataFrame([], schema)
     batches = spark.read.schema(full).parquet(sink)
     newest = F.max(F.struct("batch_id", *values)).alias("v")
@@ -169,7 +168,7 @@ def run_cancellation_alerts(
         fresh = spark.read.parquet(os.path.join(counts_dir, f"batch_id={batch_id}")).where(
             meets_alert_rule(min_cancelled, share)
         )
-        if _exists(spark, alerts_dir):
+        if exists(spark, alerts_dir):
             earlier = (
                 spark.read.schema("name string, originDate string, records bigint, cancelled bigint, batch_id bigint")
                 .parquet(alerts_dir)
@@ -235,17 +234,20 @@ def first_copies(stream: DataFrame) -> DataFrame:
 
 
 def run_dedup(stream: DataFrame, work_dir: str, trigger: dict | None = None):
-    """Keep, per distinct record, its earliest receipt (and smallest file name at that time)."""
-    writer = first_copies(stream).writeStream.outputMode("update").foreachBatch(
-        _batch_writer(os.path.join(work_dir, "sink"))
-    )
+    """Keep, per distinct record, its earliest receipt (and smallest file name at that time).
+
+    Each batch is reduced to its first copies and written; the reader reduces the
+    batches again.  So the stream holds no state, however many records it has seen.
+    """
+    write = _batch_writer(os.path.join(work_dir, "sink"))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(first_copies(batch), batch_id))
     return _run(writer, os.path.join(work_dir, "checkpoint"), trigger)
 
 
 def read_dedup(spark: SparkSession, work_dir: str) -> DataFrame:
     sink = os.path.join(work_dir, "sink")
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], "file_name string, received_at timestamp")
+    if not exists(spark, sink):
+        return spark.createDataFrame([], RECORDS).select("file_name", "received_at", *leaf_columns())
     batches = spark.read.parquet(sink)
     firsts = batches.groupBy(*LEAF_COLUMNS).agg(F.min("first").alias("first"))
     return firsts.select("first.file_name", "first.received_at", *LEAF_COLUMNS)

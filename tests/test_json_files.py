@@ -54,3 +54,17 @@ def test_feed_text_round_trip(spark, data_root, scratch):
             f.write("\n".join(r.value for r in rows if r.file_name == name) + "\n")
     back = feed_json.read_feed_text(spark, scratch, name_glob="*.json")
     assert sorted(tuple(r) for r in back.collect()) == sorted((r.file_name, r.line_no, r.value) for r in rows)
+
+
+def test_lines_are_numbered_across_splits(spark, scratch):
+    lines = [f"line {i} é" if i % 7 else "" for i in range(3000)]
+    for name, end in (("a.json", "\n"), ("b.json", "\r\n")):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(end.join(lines) + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        rows = feed_json.read_feed_text(spark, scratch).orderBy("file_name", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [(n, i, v) for n in ("a.json", "b.json") for i, v in enumerate(lines, 1)]

@@ -175,3 +175,9 @@ def test_table_streams_read_single_files_and_folders(spark, records, scratch):
         feed_streams.run_destination_counts(feed_streams.read_table_stream(spark, table, RECORDS), work)
         got = H.rows_of_spark(feed_streams.read_destination_counts(spark, work))
         assert H.same_bag(got, want), H.diff(got, want)
+
+
+def test_dedup_without_input_has_all_columns(spark, scratch):
+    from aerolens.schema import LEAF_COLUMNS
+
+    assert feed_streams.read_dedup(spark, scratch).columns == ["file_name", "received_at", *LEAF_COLUMNS]
