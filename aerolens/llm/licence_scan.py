@@ -1,12 +1,12 @@
 """Find licence notices in texts with a positional index of rare licence words.
 
 The words of known notices form a small vocabulary.  Counting in how many documents
-each of them occurs gives its weight (IDF) over the whole corpus.  For each text its
-rarest licence words are looked up; each of their places, less the word's place in a
-notice, says where that notice would start.  Starts on which the rarest words of a notice's key phrase
-agree are candidates, and a candidate counts if the whole key phrase stands exactly
-where it should.  Everything is an expression over one row: no join, no
-shuffle of texts.
+each of them occurs gives its weight (IDF) over the whole corpus.  A notice comes into
+question for a text that has the rarest words of the notice's key phrase.  Each of
+their places, less the word's place in the notice, says where the notice would start.
+Starts on which these words agree are candidates, and a candidate counts if the whole
+key phrase stands exactly where it should.  Everything is an expression over one row:
+no join, no shuffle of texts.
 
 Fixed phrases are reported on their own, with all their places.
 """
@@ -58,7 +58,6 @@ NOTICES = (
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 
-RARE_WORDS_PER_TEXT = 24
 AGREEING_WORDS = 2
 
 
@@ -117,7 +116,7 @@ def _notice_score(notice: Notice, weights: dict[str, float]) -> Column:
         ]
         return reduce(Column.__add__, parts)
 
-    looked_up = reduce(Column.__and__, (F.array_contains("rare", w) for w in rare))
+    looked_up = reduce(Column.__and__, (F.array_contains("licence_words", w) for w in rare))
     return F.when(looked_up, F.array_max(F.transform(verified, coverage)))
 
 
@@ -131,14 +130,12 @@ def scan_licences(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, phrase
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     weights = licence_word_weights(docs, notices)
-    by_rarity = sorted(weights, key=lambda w: (-weights[w], w))
-    rare = F.slice(F.array_intersect(_strings(by_rarity), F.col("words")), 1, RARE_WORDS_PER_TEXT)
     found = _words(docs).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.struct(*(_places(p.split()).alias(f"p{i}") for i, p in enumerate(phrases))).alias("places"),
         "words",
-        rare.alias("rare"),
+        F.array_intersect(_strings(sorted(weights)), F.col("words")).alias("licence_words"),
     )
     found = found.select(
         "doc_id",

@@ -161,7 +161,8 @@ def keep_good_documents(docs: DataFrame, rules: LineRules = LineRules()) -> Data
         for batch in batches:
             keep, texts = [], []
             for i, text in enumerate(batch.column(at).to_pylist()):
-                words, _, _, _, repeated = base_counts(text or "")
+                text = text or ""
+                words, _, _, _, repeated = base_counts(text)
                 if words < rules.min_words or 100 * repeated > rules.max_repeat_percent * words:
                     continue
                 cleaned, left = rules.clean(text)

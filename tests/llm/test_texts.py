@@ -76,6 +76,13 @@ def test_licences(spark):
     assert rows[2]["base_labels"] == "" and 0 < rows[6]["score"] < 1
 
 
+def test_a_text_with_every_notice_gets_every_label(spark):
+    notices = licence_scan.NOTICES
+    text = f" {prose(1)} ".join(n.text for n in notices)
+    row = licence_scan.scan_licences(frame(spark, [prose(2), text, prose(3)])).where("doc_id = 1").first()
+    assert row["labels"].split(",") == sorted({n.label for n in notices})
+
+
 def similar_by_force(texts, threshold=0.8, width=5):
     grams = []
     for t in texts:
