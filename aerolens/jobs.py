@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.plans import cancellations, estimates, history, landing, models, quality, records, tasks, traffic
+from aerolens.plans import cancellations, estimates, flight_table, history, landing, models, quality, records, tasks, traffic
 from aerolens.schema import LINES, RECORDS
 from aerolens.sources import feed_text
 from aerolens.sources.tables import (
@@ -150,11 +150,18 @@ def flatten_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land files not landed yet, then return the landing table's contents."""
-    table = job_dir(spark, "feed_landing_ingest", data_dir)
+    table = job_dir(spark, "feed_landing_ingest", data_dir, "runs")
     landing.land_records(spark, flight_records(spark, data_dir), table)
     return landing.read_landed(spark, table)
 
 
+def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new delivery files into the clean flight table, then return it: one row per flight."""
+    table = job_dir(spark, "clean_flight_table", data_dir)
+    flight_table.update_flight_table(spark, flight_records(spark, data_dir), table)
+    return flight_table.read_flight_table(spark, table)
+
+
 def export_cancelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cancelled records by origin date (replacing those dates), then return the folder's rows."""
     out = job_dir(spark, "export_cancelled_records", data_dir)

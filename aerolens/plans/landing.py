@@ -3,11 +3,9 @@
 Writes are idempotent so a job can be stopped, lost with its executors or simply
 run again:
 
-* The landing table is partitioned by file date, direction and delivery file.
-  A run lands only files missing from the landed-files log, overwriting exactly
-  their partitions (dynamic partition overwrite), and logs them only after the
-  data is committed.  A crash between the two steps re-lands the same files into
-  the same partitions, so no row is ever doubled.
+* The landing table is partitioned by file date and direction.  A run lands only
+  files not landed before, and its rows can be seen once it is finished, so no row
+  is ever missing or doubled (see ``aerolens.sources.intake``).
 * The export and the quarantine split write each run as a new version, which readers
   take once it is finished.
 * The quarantine split writes good and bad lines from one parse, in one job.
@@ -15,28 +13,16 @@ run again:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolens.functions.columns import file_date, fl, flat_record, leaf_columns, present
 from aerolens.schema import ARRIVALS, CANCELLED, DEPARTURES, FLAT_COLUMNS, FLIGHT
 from aerolens.sources import feed_text
-from aerolens.sources.versions import exists, read_version, write_version
+from aerolens.sources.intake import read_taken_in, take_in
+from aerolens.sources.versions import read_version, write_version
 
 UNKNOWN_DATE = "unknown"
-_LOG = "_landed_files"
-_DATA = "data"
-
-
-def landed_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Names of the delivery files already landed in a table."""
-    log = os.path.join(table_dir, _LOG)
-    if not exists(spark, log):
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema("file_name string").parquet(log).distinct()
 
 
 def _cluster_for_write(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,55 +43,26 @@ def named_direction(file_name: str) -> Column:
 
 
 def land_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
-    """Land the records of files not landed before; returns how many files were landed.
+    """Land the records of files not landed before; returns how many files were landed."""
+
+    def rows(new: DataFrame) -> DataFrame:
+        return new.select(
+            "file_name",
+            "received_at",
+            "flight",
+            file_date("file_name").alias("file_date"),
+            named_direction("file_name").alias("direction"),
+        )
 
-    The new files are found with an anti-join on the file name, which Spark
-    broadcasts only while the landed-files log stays small and shuffles beyond.
-    """
-    done = landed_files(spark, table_dir)
-    new = records.join(done, "file_name", "left_anti")
-    rows = new.select(
-        "file_name",
-        "received_at",
-        "flight",
-        file_date("file_name").alias("file_date"),
-        named_direction("file_name").alias("direction"),
-        F.col("file_name").alias("file"),
-    )
-    files = new.select("file_name").distinct()
-    landed = files.count()
-    if landed == 0:
-        return 0
-    (
-        _cluster_for_write(rows, ["file"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date", "direction", "file")
-        .parquet(os.path.join(table_dir, _DATA))
-    )
-    files.write.mode("append").parquet(os.path.join(table_dir, _LOG))
-    return landed
+    return take_in(spark, records, table_dir, rows, ["file_date", "direction"])
 
 
 def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landing table's rows with the record spread into leaf columns."""
-    schema = T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("received_at", T.TimestampType()),
-            T.StructField("flight", FLIGHT),
-            T.StructField("file_date", T.DateType()),
-            T.StructField("direction", T.StringType()),
-            T.StructField("file", T.StringType()),
-        ]
+    schema = f"file_name string, received_at timestamp, flight {FLIGHT.simpleString()}, file_date date, direction string"
+    return read_taken_in(spark, table_dir, schema).select(
+        "file_name", "received_at", *leaf_columns(), "file_date", "direction"
     )
-    data = os.path.join(table_dir, _DATA)
-    if not exists(spark, data):
-        return spark.createDataFrame([], schema).select(
-            "file_name", "received_at", *leaf_columns(), "file_date", "direction"
-        )
-    table = spark.read.schema(schema).parquet(data)
-    return table.select("file_name", "received_at", *leaf_columns(), "file_date", "direction")
 
 
 def cancelled_flat_rows(records: DataFrame) -> DataFrame:

@@ -31,10 +31,11 @@ def test_landing_adds_only_new_files(spark, records, scratch):
 def test_relanding_a_file_replaces_it(spark, records, scratch):
     table = os.path.join(scratch, "landing")
     landing.land_records(spark, records, table)
-    # Lose the landed-files log, as a crash between the data commit and the log write would.
-    log = os.path.join(table, "_landed_files")
+    # Lose the log of runs, as a crash between the data commit and the log write would.
+    log = os.path.join(table, "_runs")
     for name in os.listdir(log):
         os.remove(os.path.join(log, name))
+    assert landing.read_landed(spark, table).count() == 0
     landing.land_records(spark, records, table)
     assert landing.read_landed(spark, table).count() == records.count()
 
