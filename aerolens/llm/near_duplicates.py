@@ -141,7 +141,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    shared = np.zeros((n, n), np.float32)
+    shared = np.zeros((n, n), np.float64)  # the threshold is compared with these counts, so they must not be rounded
     width = 4096
     for at in range(0, int(common.sum()), width):
         a, b = np.searchsorted(column, (at, at + width))

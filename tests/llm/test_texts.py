@@ -100,6 +100,10 @@ def test_similarity_join_by_brute_force(spark, block):
     base = prose(9, 150).split()
     near = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 150, 5)]
     texts = [*near, prose(10), prose(10), None, "", "", "two words", "Two  words", *(prose(i) for i in range(20, 40))]
+    ties = (1, 2, 3, 7, 12, 50, 333)  # 4n of 5n n-grams are shared, exactly the threshold
+    for n in ties:
+        words = prose(100 + n, 5 * n + 4).split()
+        texts += [" ".join(words[: 4 * n + 4]), " ".join(words)]
     rows = near_duplicates.join_similar(spark, frame(spark, texts), near_duplicates.JoinSettings(block=block)).collect()
     links = similar_by_force(texts)
     assert len(rows) == len(texts)
@@ -107,7 +111,7 @@ def test_similarity_join_by_brute_force(spark, block):
     for i, partners in enumerate(links):
         assert found[i]["n_links"] == len(partners)
         assert all(found[j]["class_id"] == found[i]["class_id"] for j in partners)
-    assert len({r["class_id"] for r in rows}) == 1 + 1 + 3 + 1 + 20
+    assert len({r["class_id"] for r in rows}) == 1 + 1 + 3 + 1 + 20 + len(ties)
 
 
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
