@@ -39,7 +39,7 @@ def quantised(vector: Column, scale: int = SCALE) -> Column:
 def top_candidates(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of every query: positions of queries, candidate ids, scores.
+    """The k best candidates of every query: positions of queries, positions of candidates, scores.
 
     Equal scores go to the smaller id.  A candidate with the query's own id takes no part.
     """
@@ -72,7 +72,7 @@ def top_candidates(
                 stays = partial + bound >= worst_best
                 alive, partial = alive[stays], partial[stays]
         best = np.lexsort((ids[alive], -partial))[:k]
-        found.append((np.full(len(best), q), ids[alive[best]], partial[best].astype(np.int64)))
+        found.append((np.full(len(best), q), alive[best], partial[best].astype(np.int64)))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -91,38 +91,43 @@ def search(vectors: DataFrame, k: int = 10, query_step: int = QUERY_STEP) -> Dat
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.  Vectors
     that are null, empty or hold null or non-finite components take no part, neither
-    do null ids.  Repeated rows are candidates once each.  With fewer than k
-    candidates all are returned; without any, no row.
+    do null ids.  Repeated rows are candidates once each, but one query.  If a query's id
+    has different vectors, a candidate's score is the best it reaches with any of them.
+    With fewer than k candidates all are returned; without any, no row.
     """
     codes = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), quantised(F.col("embedding")).alias("codes"))
     codes = codes.where("vec_id is not null and codes is not null")
     is_query = F.col("vec_id") % query_step == 0
-    n, n_queries = codes.agg(F.count("*"), F.count_if(is_query)).first()
+    n, n_queries = codes.agg(F.count("*"), F.count_distinct(F.when(is_query, F.xxhash64("vec_id", "codes")))).first()
     query_blocks = max(1, -(-n_queries // QUERY_BLOCK))
     candidate_blocks = max(LEAST_CANDIDATE_BLOCKS, -(-n // CANDIDATE_BLOCK))
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
         """Deal rows into blocks and hand each block to all blocks of the other side."""
-        # The row's place takes part in the hash, so that repeated ids spread too.
-        block = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
+        # All columns take part in the hash, so that repeated ids spread too.
+        block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
         return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
     pair = ["query_block", "candidate_block"]
-    queries = dealt(codes.where(is_query), *pair[:1], query_blocks, *pair[1:], candidate_blocks)
-    candidates = dealt(codes, *pair[1:], candidate_blocks, *pair[:1], query_blocks)
+    queries = dealt(codes.where(is_query).distinct(), *pair[:1], query_blocks, *pair[1:], candidate_blocks)
+    candidates = dealt(codes.withColumn("row", F.monotonically_increasing_id()), *pair[1:], candidate_blocks, *pair[:1], query_blocks)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
+            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "row", "vec_id", "score")})
         a, b = _matrix(left), _matrix(right)
         width = max(a.shape[1], b.shape[1])
         a, b = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
-        query_ids = left.column("vec_id").to_numpy()
-        q, ids, scores = top_candidates(a, query_ids, b, right.column("vec_id").to_numpy(), k)
-        return pa.table({"query_id": query_ids[q], "vec_id": ids, "score": scores})
+        query_ids, ids = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
+        q, at, scores = top_candidates(a, query_ids, b, ids, k)
+        return pa.table({"query_id": query_ids[q], "row": right.column("row").to_numpy()[at], "vec_id": ids[at], "score": scores})
 
     partial = (
-        queries.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInArrow(run, "query_id long, vec_id long, score long")
+        queries.groupBy(*pair)
+        .cogroup(candidates.groupBy(*pair))
+        .applyInArrow(run, "query_id long, row long, vec_id long, score long")
+        .groupBy("query_id", "row", "vec_id")
+        .agg(F.max("score").alias("score"))
     )
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -68,3 +68,18 @@ def test_search_by_brute_force(spark):
     assert {tuple(r) for r in vector_search.search(frame).collect()} == want
     assert vector_search.search(frame.limit(0)).count() == 0
     assert vector_search.search(frame.where("vec_id in (0, 1, 2)")).count() == 2
+
+
+def test_repeated_queries_lose_no_result(spark):
+    chosen = random.Random(6)
+    rows = [(i, [chosen.uniform(-1, 1) for _ in range(8)]) for i in range(1, 60)]
+    one, other = ([chosen.uniform(-1, 1) for _ in range(8)] for _ in range(2))
+    rows += [(0, one), (0, one), (100, one), (100, other), (7, rows[6][1])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    codes = [(r["vec_id"], r["codes"]) for r in frame.select("vec_id", vector_search.quantised(frame.embedding).alias("codes")).collect()]
+    want = []
+    for q in (0, 100):
+        own = [c for i, c in codes if i == q]
+        scores = sorted((-max(sum(a * b for a, b in zip(mine, c)) for mine in own), i) for i, c in codes if i != q)
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:10], 1)]
+    assert sorted(tuple(r) for r in vector_search.search(frame).collect()) == want
