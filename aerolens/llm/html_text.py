@@ -5,7 +5,8 @@ node stands for all elements with the same path of tags and classes.  Two entrop
 say how much a node matters: that of its text over the pages (content) and that of
 its sequence of children (presentation).  A cookie notice has the same text and the
 same children everywhere, an article has neither.  Branches in which no node reaches
-a least importance are removed from every page of the host.
+a least importance are removed from every page of the host.  Copies of a page count once,
+and nothing is removed from a marked article or main part.
 
 Elements whose tag, role or class names them as menus, footers, adverts, comments and
 the like are removed on every page, so that hosts with few pages are cleaned as well.
@@ -157,7 +158,7 @@ def main_text(page: str, removed: frozenset[str] = frozenset()) -> str:
             flush()
             content = node.content
         if event == "text" and not node.noise:
-            if removed:
+            if removed and not node.content:
                 if node.path not in gone:
                     gone[node.path] = any(node.path == r or node.path.startswith(r + "/") for r in removed)
                 if gone[node.path]:
@@ -177,25 +178,25 @@ def unimportant_branches(
     """Per ``host``, the style paths of branches without any important node (``removed``).
 
     The importance of a node is the larger entropy of its texts and of its children
-    over the pages that have it, as a share of the entropy of all being different.
+    over the different pages that have it, as a share of the entropy of all being different.
     """
+    kind = pa.list_(pa.struct({"path": pa.string(), "text": pa.int64(), "style": pa.int64()}.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (host, path, *hashes)
-                for host, page in zip(batch.column("host").to_pylist(), batch.column("html"))
-                for path, hashes in page_nodes(page.as_py() or "").items()
-            ]
-            host, path, text, style = zip(*rows) if rows else ((), (), (), ())
-            kinds = {"host": pa.string(), "path": pa.string(), "text": pa.int64(), "style": pa.int64()}
-            columns = [pa.array(c, t) for c, t in zip((host, path, text, style), kinds.values())]
-            yield pa.RecordBatch.from_arrays(columns, list(kinds))
+            pages = [p.as_py() or "" for p in batch.column("html")]
+            digests = [xxhash.xxh64_intdigest(p) - (1 << 63) for p in pages]
+            nodes = [[{"path": p, "text": t, "style": s} for p, (t, s) in page_nodes(page).items()] for page in pages]
+            columns = [batch.column("host"), pa.array(digests, pa.int64()), pa.array(nodes, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "digest", "nodes"])
 
     nodes = (
         pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
         .where("host <> ''")
-        .mapInArrow(run, "host string, path string, text long, style long")
+        .mapInArrow(run, "host string, digest long, nodes array<struct<path string, text long, style long>>")
+        .groupBy("host", "digest")
+        .agg(F.first("nodes").alias("nodes"))
+        .select("host", F.inline("nodes"))
     )
     each = nodes.select("host", "path", F.posexplode(F.array("text", "style")).alias("kind", "value"))
     counts = each.groupBy("host", "path", "kind", "value").count()

@@ -31,6 +31,19 @@ def test_site_furniture_without_telling_names_is_removed(spark):
     assert found[0]["text"] and found[98]["n_chars"] == 0 and found[99]["text"] == "alone"
 
 
+def test_copies_and_fixed_headings_leave_articles_whole(spark):
+    def page(i):
+        text = " ".join(random.Random(i).choices("red green blue black white grey".split(), k=12))
+        return f'<div class="x1"><p>Same on every page</p></div><article><h2>Summary</h2><p>{text}</p></article><div class="x2"><p>{text}</p></div>'
+
+    copied = [(i, f"https://a.example/{i}", page(0 if i < 900 else i).replace("article", "div")) for i in range(1000)]
+    marked = [(i, f"https://b.example/{i}", page(i)) for i in range(1000, 1040)]
+    pages = spark.createDataFrame(copied + marked, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"].split("\n\n") for r in html_text.extract_main_text(spark, pages).collect()}
+    assert all(len(found[i]) == 2 and found[i][0] == found[i][1] for i in range(1000))
+    assert all(len(found[i]) == 2 and found[i][0] == "Summary" for i in range(1000, 1040))
+
+
 def test_archives_round_trip(spark):
     big = "<p>é repeated\r\n\r\n</p>" * 100
     html = {1: big, 2: "small", 3: big, 4: "small", 5: None, 6: big}
