@@ -10,7 +10,8 @@ and nothing is removed from a marked article or main part.
 
 Elements whose tag, role or class names them as menus, footers, adverts, comments and
 the like are removed on every page, so that hosts with few pages are cleaned as well.
-Where a page marks its article or main part, only that part counts.
+Where a page marks its article or main part, only that part counts.  An element around
+the main part is not removed for its name or for being a form.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ BLOCKS = frozenset(
 #: An opening tag closes these elements if they are the innermost open ones.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
-NOISE_TAGS = frozenset("nav footer aside form button select head noscript template svg canvas object video audio dialog menu".split())
+NOISE_TAGS = frozenset("nav footer aside button select head noscript template svg canvas object video audio dialog menu".split())
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
@@ -60,39 +61,58 @@ NOISE_NAMES = frozenset(
     "pagination pager footer masthead comment comments commentlist disqus respond replies reply related recommended "
     "share sharing social widget login signup search toolbar skip".split()
 )
+REPLY_NAMES = frozenset("comment comments commentlist disqus respond replies reply".split())
+#: Class names that tell what a layout has or which state it is in, not what the element is.
+LAYOUT_NAME = re.compile(r"(?<![^\s_-])(?:has|have|with|without|no)[_-]\S*|\S*[_-](?:open|closed|enabled|disabled)(?!\S)")
 CONTENT_TAGS = frozenset(("article", "main"))
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     """An open element: its place in the style tree and what it means for its text."""
 
     tag: str
     path: str
-    noise: bool
-    content: bool
+    parent: Node | None = None
+    #: Is or lies in a marked article or main part; is itself the main part.
+    content: bool = False
+    main: bool = False
+    #: Is or lies in noise whatever it encloses; has a noise name or is a form; is or lies among replies.
+    certain: bool = False
+    suspect: bool = False
+    replies: bool = False
+    #: How many suspect elements it is or lies in.
+    layers: int = 0
+
+    @property
+    def noise(self) -> bool:
+        return self.certain or self.layers > 0
 
 
 def _open(tag: str, attributes: str, parent: Node) -> Node:
-    names, noise, content = "", tag in NOISE_TAGS, tag in CONTENT_TAGS
+    names, main, replies = "", tag == "main", False
+    certain, suspect = tag in NOISE_TAGS, tag == "form"
     if attributes and not attributes.isspace():
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
         names = " ".join(found.get("class", "").split())
         role = found.get("role", "").lower()
-        words = re.split(r"[\s_-]+", f"{names} {found.get('id', '')}".lower())
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", ""))
-        noise = noise or role in NOISE_ROLES or bool(hidden) or (tag != "body" and not NOISE_NAMES.isdisjoint(words))
-        content = content or role == "main"
+        certain = certain or role in NOISE_ROLES or bool(hidden)
+        main = main or role == "main"
+        if tag not in ("html", "body"):
+            words = re.split(r"[\s_-]+", LAYOUT_NAME.sub("", f"{names} {found.get('id', '')}".lower()))
+            suspect = suspect or not NOISE_NAMES.isdisjoint(words)
+            replies = not REPLY_NAMES.isdisjoint(words)
     if tag == "header" and not parent.content:  # an article's own header holds its title
-        noise = True
+        certain = True
     path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
-    return Node(tag, path, parent.noise or noise, parent.content or content)
+    content = parent.content or main or tag in CONTENT_TAGS
+    return Node(tag, path, parent, content, main, parent.certain or certain, suspect, parent.replies or replies)
 
 
-def walk(page: str) -> Iterator[tuple[str, Node, str]]:
-    """The page as events: ("text", node, text), ("open", parent, tag) and ("block", node, "")."""
-    root = Node("", "", False, False)
-    stack, at = [root], 0
+def _walk(page: str, nodes: list[Node]) -> Iterator[tuple[str, Node, str]]:
+    """The events of ``walk``; adds all elements to ``nodes``, which holds the root."""
+    stack, at = nodes[:1], 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
             yield "text", stack[-1], page[at : found.start()]
@@ -115,10 +135,54 @@ def walk(page: str) -> Iterator[tuple[str, Node, str]]:
             stack.pop()
         yield "open", stack[-1], tag
         stack.append(_open(tag, found[4], stack[-1]))
+        nodes.append(stack[-1])
     if at < len(page):
         yield "text", stack[-1], page[at:]
 
 
+def _enclosed_main_part(events: list[tuple[str, Node, str]], nodes: list[Node]) -> Node | None:
+    """The page's main part if it lies in suspect elements, which then are no noise.
+
+    That is a marked main part, else the article or form with more text than all that
+    lies outside noise.  Replies are articles too, so they count only on a page without other text.
+    """
+    parts = [n for n in nodes if n.layers and not n.certain and (n.content or n.tag == "form")]
+    main = next((n for n in parts if n.main), None)
+    if main or not parts:
+        return main
+    sizes = dict.fromkeys(map(id, parts), 0)
+    outside = 0
+    for event, node, value in events:
+        if event != "text" or node.certain or value.isspace():
+            continue
+        if not node.layers:
+            if node.content:
+                return None
+            outside += len(value)
+        inner = node
+        while inner and inner.layers == node.layers > 0:
+            if id(inner) in sizes:
+                sizes[id(inner)] += len(value)
+            inner = inner.parent
+    best = max(parts, key=lambda n: (sizes[id(n)] > 0 and not n.replies, sizes[id(n)]))
+    return best if sizes[id(best)] > outside and not (best.replies and outside) else None
+
+
+def walk(page: str) -> list[tuple[str, Node, str]]:
+    """The page as events: ("text", node, text), ("open", parent, tag) and ("block", node, "")."""
+    nodes = [Node("", "")]
+    events = list(_walk(page, nodes))
+    while True:
+        for node in nodes[1:]:
+            node.layers = node.parent.layers + node.suspect
+        inner = _enclosed_main_part(events, nodes)
+        if not inner:
+            return events
+        while inner:
+            inner.suspect = False
+            inner = inner.parent
+
+
 def page_nodes(page: str) -> dict[str, tuple[int, int]]:
     """For every style node of a page outside plain noise: hashes of its text and of its children."""
     texts: dict[str, list[str]] = {}

@@ -18,6 +18,24 @@ def test_main_text_of_odd_markup():
     assert html_text.main_text("<div><p>a</div><p>b <unclosed") == "a\n\nb"
 
 
+def test_wrappers_of_the_main_part_are_no_noise():
+    article = '<article><p>The text</p><div class="share">f t</div></article>'
+    replies = '<div id="comments"><article>A much longer reply than the text</article></div>'
+    for page in (
+        f'<div class="layout has-sidebar">{article}{replies}</div>',
+        f'<div class="page comments-open">{article}</div><p>(c)</p>',
+        f'<div class="sidebar-layout">{article}{replies}</div><p>(c)</p>',
+        '<main class="with-sidebar"><p>The text</p></main>',
+        '<p>Some words before it</p><main class="sidebar"><p>The text</p></main>',
+        f'<body><form id="aspnetForm"><div class="menu">Home</div>{article}</form>',
+        '<body><form id="aspnetForm"><div class="menu">Home</div><div>The text</div></form>',
+        '<main><form><p>The text</p></form></main>',
+        f"<div>The text</div>{replies}",
+        '<div>The text</div><form>Mail</form><div class="sidebar"><article>Teaser</article></div>',
+    ):
+        assert html_text.main_text(page) == "The text", page
+
+
 def test_site_furniture_without_telling_names_is_removed(spark):
     words = "red green blue black white grey".split()
     rows = []
