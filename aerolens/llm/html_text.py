@@ -64,6 +64,8 @@ NOISE_NAMES = frozenset(
 REPLY_NAMES = frozenset("comment comments commentlist disqus respond replies reply".split())
 #: Class names that tell what a layout has or which state it is in, not what the element is.
 LAYOUT_NAME = re.compile(r"(?<![^\s_-])(?:has|have|with|without|no)[_-]\S*|\S*[_-](?:open|closed|enabled|disabled)(?!\S)")
+#: Numbers in class names that stand for single pages.  Short ones else tell columns and the like apart.
+PAGE_NUMBER = re.compile(r"\d{3,}|(?:(?<=post-)|(?<=page-)|(?<=node-)|(?<=postid-)|(?<=page-id-))\d+")
 CONTENT_TAGS = frozenset(("article", "main"))
 
 
@@ -72,7 +74,8 @@ class Node:
     """An open element: its place in the style tree and what it means for its text."""
 
     tag: str
-    path: str
+    #: A hash for each element from the outermost to this one, made of the tags and classes down to it.
+    path: tuple[int, ...]
     parent: Node | None = None
     #: Is or lies in a marked article or main part; is itself the main part.
     content: bool = False
@@ -105,7 +108,8 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
             replies = not REPLY_NAMES.isdisjoint(words)
     if tag == "header" and not parent.content:  # an article's own header holds its title
         certain = True
-    path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
+    above = parent.path[-1] + (1 << 63) if parent.path else 0
+    path = (*parent.path, xxhash.xxh64_intdigest(f"{tag}.{PAGE_NUMBER.sub('', names)}", above) - (1 << 63))
     content = parent.content or main or tag in CONTENT_TAGS
     return Node(tag, path, parent, content, main, parent.certain or certain, suspect, parent.replies or replies)
 
@@ -170,7 +174,7 @@ def _enclosed_main_part(events: list[tuple[str, Node, str]], nodes: list[Node])
 
 def walk(page: str) -> list[tuple[str, Node, str]]:
     """The page as events: ("text", node, text), ("open", parent, tag) and ("block", node, "")."""
-    nodes = [Node("", "")]
+    nodes = [Node("", ())]
     events = list(_walk(page, nodes))
     while True:
         for node in nodes[1:]:
@@ -183,10 +187,10 @@ def walk(page: str) -> list[tuple[str, Node, str]]:
             inner = inner.parent
 
 
-def page_nodes(page: str) -> dict[str, tuple[int, int]]:
+def page_nodes(page: str) -> dict[tuple[int, ...], tuple[int, int]]:
     """For every style node of a page outside plain noise: hashes of its text and of its children."""
-    texts: dict[str, list[str]] = {}
-    children: dict[str, list[str]] = {}
+    texts: dict[tuple[int, ...], list[str]] = {}
+    children: dict[tuple[int, ...], list[str]] = {}
     for event, node, value in walk(page):
         if node.noise or event == "block":
             continue
@@ -201,13 +205,12 @@ def page_nodes(page: str) -> dict[str, tuple[int, int]]:
     return {path: (digest(texts.get(path)), digest(children.get(path))) for path in {*texts, *children} if path}
 
 
-def main_text(page: str, removed: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, removed: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page outside noise and removed branches, joined by empty lines."""
     blocks: list[str] = []
     marked: list[str] = []
     parts: list[str] = []
     content = False
-    gone: dict[str, bool] = {}
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -221,12 +224,7 @@ def main_text(page: str, removed: frozenset[str] = frozenset()) -> str:
         if event == "block" or node.content != content:
             flush()
             content = node.content
-        if event == "text" and not node.noise:
-            if removed and not node.content:
-                if node.path not in gone:
-                    gone[node.path] = any(node.path == r or node.path.startswith(r + "/") for r in removed)
-                if gone[node.path]:
-                    continue
+        if event == "text" and not node.noise and (node.content or removed.isdisjoint(node.path)):
             parts.append(value)
     flush()
     return "\n\n".join(marked or blocks)
@@ -239,12 +237,12 @@ def host_of(url: Column) -> Column:
 def unimportant_branches(
     pages: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE
 ) -> DataFrame:
-    """Per ``host``, the style paths of branches without any important node (``removed``).
+    """Per ``host``, the hashes of branches without any important node (``removed``).
 
     The importance of a node is the larger entropy of its texts and of its children
     over the different pages that have it, as a share of the entropy of all being different.
     """
-    kind = pa.list_(pa.struct({"path": pa.string(), "text": pa.int64(), "style": pa.int64()}.items()))
+    kind = pa.list_(pa.struct({"path": pa.list_(pa.int64()), "text": pa.int64(), "style": pa.int64()}.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,7 +255,7 @@ def unimportant_branches(
     nodes = (
         pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
         .where("host <> ''")
-        .mapInArrow(run, "host string, digest long, nodes array<struct<path string, text long, style long>>")
+        .mapInArrow(run, "host string, digest long, nodes array<struct<path array<long>, text long, style long>>")
         .groupBy("host", "digest")
         .agg(F.first("nodes").alias("nodes"))
         .select("host", F.inline("nodes"))
@@ -272,13 +270,10 @@ def unimportant_branches(
         (F.max("pages") < least_pages).alias("rare"), F.max("importance").alias("importance")
     )
     important = F.col("rare") | (F.col("importance") >= least_importance)
-    # A host has as many rows here as its layouts have different nodes.
-    hosts = judged.groupBy("host").agg(
-        F.collect_list(F.when(important, F.col("path"))).alias("kept"),
-        F.collect_list(F.when(~important, F.col("path"))).alias("low"),
-    )
-    removed = F.filter("low", lambda low: ~F.exists("kept", lambda kept: F.startswith(kept, F.concat(low, F.lit("/")))))
-    return hosts.select("host", removed.alias("removed")).where(F.size("removed") > 0)
+    branches = judged.select("host", F.explode("path").alias("branch"), important.alias("important"))
+    removed = branches.groupBy("host", "branch").agg(F.bool_or("important").alias("important")).where("not important")
+    # All nodes of these branches are on many pages, so a host has no more of them than its layouts.
+    return removed.groupBy("host").agg(F.collect_list("branch").alias("removed"))
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:

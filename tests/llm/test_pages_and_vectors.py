@@ -42,11 +42,13 @@ def test_site_furniture_without_telling_names_is_removed(spark):
     for i in range(40):
         text = " ".join(random.Random(i).choices(words, k=12))
         rows.append((i, f"https://site.example/{i}", f'<div class="x1"><p>Same on every page</p></div><div class="x2"><p>{text}</p></div>'))
+        number = f'<div class="post-{i} post"><div><p>Same on every page</p></div><section><p>{text}</p></section></div>'
+        rows.append((100 + i, f"https://numbers.example/{i}", number))
     rows += [(98, None, None), (99, "no url", "<p>alone</p>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r["page_id"]: r for r in html_text.extract_main_text(spark, pages).collect()}
-    assert len(found) == 42 and all("Same" not in r["text"] for r in found.values())
-    assert found[0]["text"] and found[98]["n_chars"] == 0 and found[99]["text"] == "alone"
+    assert len(found) == 82 and all("Same" not in r["text"] for r in found.values())
+    assert found[0]["text"] and found[100]["text"] == found[0]["text"] and found[98]["n_chars"] == 0 and found[99]["text"] == "alone"
 
 
 def test_copies_and_fixed_headings_leave_articles_whole(spark):
