@@ -42,6 +42,10 @@ class Notice:
     key: str
 
 
+#: The header that the GNU licences ask for in every source file; it names the version after the publisher.
+_GNU_KEY = "gnu {}general public license as published by the free software foundation either version {}"
+_GNU_HEADER = f"free software you can redistribute it and or modify it under the terms of the {_GNU_KEY} of the license or at your option any later version"
+
 #: Opening or central sentences of common licences, as their stewards publish them.
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "granted free of charge to any person obtaining a copy"),
@@ -50,6 +54,9 @@ NOTICES = (
     Notice("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     Notice("gpl-2", "under the terms of the gnu general public license version 2", "gnu general public license version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Notice("gpl-2", _GNU_HEADER.format("", 2), _GNU_KEY.format("", 2)),
+    Notice("gpl-3", _GNU_HEADER.format("", 3), _GNU_KEY.format("", 3)),
+    Notice("agpl-3", _GNU_HEADER.format("affero ", 3), _GNU_KEY.format("affero ", 3)),
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),

@@ -76,6 +76,17 @@ def test_licences(spark):
     assert rows[2]["base_labels"] == "" and 0 < rows[6]["score"] < 1
 
 
+def test_file_headers_of_the_gnu_licences(spark):
+    header = """/* This program is free software{} you can redistribute it and/or modify
+     * it under the terms of the GNU {}General Public License as published by
+     * the Free Software Foundation{} either version {} of the License, or
+     * (at your option) any later version.
+     */"""
+    texts = [header.format(";", "", ";", 2), header.format(":", "", ",", 3), header.format(":", "Affero ", ",", 3)]
+    rows = licence_scan.scan_licences(frame(spark, [*texts, prose(1)])).collect()
+    assert [r["labels"] for r in sorted(rows, key=lambda r: r["doc_id"])] == ["gpl-2", "gpl-3", "agpl-3", ""]
+
+
 def test_a_text_with_every_notice_gets_every_label(spark):
     notices = licence_scan.NOTICES
     text = f" {prose(1)} ".join(n.text for n in notices)
