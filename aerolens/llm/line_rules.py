@@ -6,7 +6,7 @@ Every line with words passes or fails by itself.  It fails as
 * *symbols*, if markup and currency signs make up a good part of its characters;
 * *shouting*, if it is a longer line wholly in capitals;
 * *repetition*, if few different words fill a longer line, or many words stand twice in a row;
-* *run-on*, if a very long line has no punctuation at all;
+* *run-on*, if a very long line has no punctuation of any script;
 * *boilerplate*, if it is a short line with a phrase of site furniture.
 
 Failed lines are removed.  A document that loses more than a given share of its
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import operator
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -72,7 +73,7 @@ class LineRules:
                 return False
             if sum(map(operator.eq, words, words[1:])) > self.max_doubled * n:
                 return False
-            if n >= self.run_on_words and not re.search(r"[.,;:!?…。，]", line):
+            if n >= self.run_on_words and not any(unicodedata.category(c).startswith("P") for c in set(line)):
                 return False
         return n > self.boilerplate_words or not BOILERPLATE.search(line.lower())
 

@@ -44,6 +44,22 @@ def test_line_rules(spark):
     assert kept.columns == ["doc_id", "text", "row", "words"] and kept.count() == 3
 
 
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "یہ شہر دریا کے کنارے آباد ہے اور یہاں کے لوگ صبح سویرے بازار جاتے ہیں۔",
+        "پرانا پل، نیا باغ، بڑا بازار",
+        "यह नगर नदी के किनारे बसा है और यहाँ के लोग सुबह बाज़ार जाते हैं।",
+    ],
+)
+def test_long_lines_with_punctuation_of_other_scripts_stay(sentence):
+    words = [f"{w}{i}" if w.isalpha() else w for i in range(8) for w in sentence.split()]
+    line = " ".join(words * (1 + 60 // len(words)))
+    assert line_rules.LineRules().clean(line)[0] == line
+    bare = "".join(c for c in line if c not in "۔،।")
+    assert line_rules.LineRules().clean(bare)[0] == ""
+
+
 def test_classifier_on_held_out_documents(spark):
     texts = [prose(i) if i % 4 else "### ".join(prose(i).split()) for i in range(400)]
     docs = frame(spark, texts)
