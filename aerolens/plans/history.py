@@ -6,27 +6,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import flat_scheduled, fl, iso_date, present, utc_date
-from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports
+from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports, receipt_run
 from aerolens.schema import CANCELLED
 
 _STAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
-def flight_status_history(records: DataFrame) -> DataFrame:
+def _beside(rows: DataFrame, value: str, name: str, later: bool) -> DataFrame:
+    """Add ``value`` of the flight's next earlier or later row as a struct, null if there is none.
+
+    One flight may hold a large share of all rows, so each window holds one ``run`` of
+    its receipt times.  Only the rows at the runs' edges look across to the next run.
+    """
+    toward = F.desc if later else F.asc
+    within = Window.partitionBy(*FLIGHT_IDENTITY, "run").orderBy(toward("received_at"))
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = rows.select(
+        "*", F.lag(F.struct(value)).over(within).alias(name), F.last(F.struct(value)).over(whole).alias("edge")
+    )
+    across = Window.partitionBy(*FLIGHT_IDENTITY).orderBy(toward("run"))
+    edges = marked.where(F.col(name).isNull()).withColumn(name, F.lag("edge").over(across))
+    return marked.where(F.col(name).isNotNull()).unionByName(edges).drop("edge")
+
+
+def flight_status_history(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per flight, the periods in which one status was known: ``validFrom`` to ``validTo``.
 
     Receipts at one moment count as one, so repeated records change nothing.  The
-    last period of a flight has no end.
+    last period of a flight has no end.  Flights are cut into runs of
+    ``bucket_seconds`` of receipt time, which changes no result.
     """
     moments = identified_reports(records).groupBy(*FLIGHT_IDENTITY, "received_at").agg(F.max("flightStatus").alias("flightStatus"))
-    flight = Window.partitionBy(*FLIGHT_IDENTITY).orderBy("received_at")
-    changed = ~F.lag("flightStatus").over(flight).eqNullSafe(F.col("flightStatus")) | (F.row_number().over(flight) == 1)
-    starts = moments.withColumn("changed", changed).where("changed")
-    return starts.select(
+    moments = moments.withColumn("run", receipt_run(bucket_seconds))
+    unchanged = F.col("before").isNotNull() & F.col("before.flightStatus").eqNullSafe(F.col("flightStatus"))
+    starts = _beside(moments, "flightStatus", "before", later=False).where(~unchanged).drop("before")
+    return _beside(starts, "received_at", "after", later=True).select(
         *FLIGHT_IDENTITY,
         "flightStatus",
         F.col("received_at").alias("validFrom"),
-        F.lead("received_at").over(flight).alias("validTo"),
+        F.col("after.received_at").alias("validTo"),
     )
 
 

@@ -8,7 +8,7 @@ millions of times is collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import fl, flat_record, leaf_columns
@@ -93,6 +93,13 @@ def latest_status_per_flight(records: DataFrame) -> DataFrame:
     )
 
 
+def receipt_run(bucket_seconds: int) -> Column:
+    """The number of the receipt time's run of ``bucket_seconds``."""
+    if bucket_seconds < 1:
+        raise ValueError("bucket_seconds must be at least 1")
+    return F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000))
+
+
 def status_transitions(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Counts of status changes between successive receipts of the same flight.
 
@@ -110,13 +117,11 @@ def status_transitions(records: DataFrame, bucket_seconds: int = 60) -> DataFram
     from those edges.  A window partition then holds one flight's receipts of one
     minute, and the edge window one row per minute of the feed's time span.
     """
-    if bucket_seconds < 1:
-        raise ValueError("bucket_seconds must be at least 1")
     rows = (
         records.where(F.col("flight").isNotNull())
         .select(*_identity_columns(), "received_at", fl("flightStatus").alias("status"), "file_name")
         .distinct()
-        .withColumn("run", F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000)))
+        .withColumn("run", receipt_run(bucket_seconds))
     )
     order = [F.col("received_at").asc(), F.col("status").asc_nulls_first(), F.col("file_name").asc()]
     group = [*FLIGHT_IDENTITY, "run"]

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from aerolens.plans import records
+from aerolens.plans import history, records
 from aerolens.schema import RAW
 
 
@@ -60,3 +60,18 @@ def test_latest_status_prefers_a_status_over_none_on_a_tie(spark):
         "file_name", "received_at", F.from_json("value", RAW).getField("flight").alias("flight"))
     out = records.latest_status_per_flight(df).collect()
     assert [(r.flightStatus, r.versions) for r in out] == [("S", 3)]
+
+
+def test_status_periods_survive_a_hot_flight_split_into_runs(spark):
+    df = made_up_receipts(spark)
+    flights = {}
+    for *flight, at, status in (tuple(r) for r in records.identified_reports(df).collect()):
+        moments = flights.setdefault(tuple(flight), {})
+        moments[at] = max(moments.get(at) or "", status or "") or None
+    want = Counter()
+    for flight, moments in flights.items():
+        times = sorted(moments)
+        starts = [b for a, b in zip([None, *times], times) if a is None or moments[a] != moments[b]]
+        want.update((*flight, moments[a], a, b) for a, b in zip(starts, [*starts[1:], None]))
+    for seconds in (60, 600, 86_400):
+        assert Counter(tuple(r) for r in history.flight_status_history(df, bucket_seconds=seconds).collect()) == want
