@@ -2,7 +2,8 @@
 
 A byte-pair tokenizer never merges across the pieces its split pattern finds, so
 a piece has the same ids wherever it stands.  Running text repeats most of its
-pieces; ``PieceCoder`` encodes each new piece once and looks up the others.
+pieces; ``PieceCoder`` encodes each new piece once and looks up the others, and
+``KnownPieces`` does so in the same pass where pieces are encoded one by one.
 """
 
 from __future__ import annotations
@@ -52,19 +53,34 @@ def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+class KnownPieces(dict):
+    """Packed ids of pieces; one that is missing is encoded when it is looked up."""
+
+    def __init__(self, encode_piece: Callable[[str], bytes], limit: int = 500_000):
+        super().__init__()
+        self.encode_piece, self.limit = encode_piece, limit
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = self[piece] = self.encode_piece(piece)
+        return ids
+
+
 class PieceCoder:
     """Ids of whole texts from a function that encodes lists of pieces.
 
     ``encode_pieces`` takes a list of pieces and returns their ids, each packed as
-    little-endian unsigned 32-bit integers.  ``encode_text``, when given, encodes
-    texts beyond Latin-1 as a whole; otherwise the Unicode pattern splits them.
-    At most ``limit`` pieces are remembered at a time.
+    little-endian unsigned 32-bit integers; at most ``limit`` pieces are remembered at
+    a time.  It can also be given as ``KnownPieces``, which remember on their own.
+    ``encode_text``, when given, encodes texts beyond Latin-1 as a whole; otherwise the
+    Unicode pattern splits them.
     """
 
     def __init__(
         self,
         pattern: str,
-        encode_pieces: Callable[[list[str]], list[bytes]],
+        encode_pieces: Callable[[list[str]], list[bytes]] | KnownPieces,
         encode_text: Callable[[str], bytes] | None = None,
         lower: bool = False,
         limit: int = 200_000,
@@ -73,7 +89,7 @@ class PieceCoder:
         self.unicode = regex.compile(pattern).findall
         self.encode_pieces, self.encode_text = encode_pieces, encode_text
         self.lower, self.limit = lower, limit
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = encode_pieces if isinstance(encode_pieces, KnownPieces) else {}
 
     def _split(self, text: str) -> list[str] | None:
         try:
@@ -82,16 +98,19 @@ class PieceCoder:
             return None if self.encode_text else self.unicode(text)
         return self.latin(text.lower() if self.lower else text)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of every text; new pieces of all texts are encoded together."""
-        split = [self._split(t) for t in texts]
-        found = set().union(*filter(None, split))
+    def _learn(self, found: set[str]) -> None:
         new = found - self.known.keys()
         if len(self.known) + len(new) > self.limit:
             self.known, new = {}, found
         if new:
             order = list(new)
             self.known.update(zip(order, self.encode_pieces(order)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of every text; new pieces of all texts are encoded together."""
+        split = [self._split(t) for t in texts]
+        if self.known is not self.encode_pieces:
+            self._learn(set().union(*filter(None, split)))
         ids = self.known.__getitem__
         return [
             self.encode_text(t) if pieces is None else b"".join(map(ids, pieces))

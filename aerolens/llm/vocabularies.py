@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
-from aerolens.llm.pieces import SPLIT_PATTERN, WORD_PATTERN, PieceCoder
+from aerolens.llm.pieces import SPLIT_PATTERN, WORD_PATTERN, KnownPieces, PieceCoder
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -44,16 +45,18 @@ def library_coder(path: str, words: bool) -> PieceCoder:
         return np.array(ids, "<u4").tobytes()
 
     merge, visible = tokenizer.model.tokenize, byte_characters()
+    space = visible[0x20]
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        return [
-            packed([token.id for token in merge(piece.encode().decode("latin-1").translate(visible))])
-            for piece in pieces
-        ]
+    def encode_piece(piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # only the space has another character
+            shown = piece.replace(" ", space)
+        else:
+            shown = piece.encode().decode("latin-1").translate(visible)
+        return array("I", [token.id for token in merge(shown)]).tobytes()
 
     return PieceCoder(
         WORD_PATTERN if words else SPLIT_PATTERN,
-        encode_pieces,
+        KnownPieces(encode_piece),
         lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids),
         lower=words,
     )
