@@ -6,21 +6,22 @@ dictionary entry with its frequency.  Phrases are counted inside the distinct ch
 weighted by frequency.  Neighbouring chunks share as many words as a phrase can reach
 over; one that starts in the shared words counts for the later chunk alone.
 
-A phrase is never more frequent than its words and word pairs.  Before phrases are
-written out, two counts over 64-bit hashes therefore leave out the words, then the
-pairs, that are too rare.  Their outcome is a bitmap of fixed size; hashes that meet in
-it only let a rare phrase through to the exact count that follows.
+A phrase is never more frequent than the shorter ones inside it.  Before phrases are
+written out, counts over 64-bit hashes therefore leave out the words, then the pairs,
+then the triples that are too rare.  Each count's outcome is a bitmap of fixed size;
+hashes that meet in it only let a rare phrase through to the exact count that follows.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,11 @@ SCALE = 2_000_000
 COVERED_PERCENT = 80
 
 #: One word in so many starts a chunk; without one, a chunk starts after this many words at the latest.
-TRIGGER_STEP, LONGEST_CHUNK = 16, 256
+TRIGGER_STEP, LONGEST_CHUNK = 32, 256
 WORDS_AT_ONCE = 1_000_000
 FILTER_BITS = 26
+#: The strongest phrases of a language are first picked within so many groups.
+RANK_GROUPS = 64
 
 BREAK = b"\n"
 _SHARED = LONGEST - 1
@@ -106,10 +109,20 @@ class ChunkWords:
         self.hashes = hashes[self.ids]
         self.is_word = self.ids != numbers.get(BREAK, -1)
 
-    def pair_hashes(self) -> np.ndarray:
-        mixed = self.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[1:]
-        mixed ^= mixed >> np.uint64(32)
-        return mixed * np.uint64(0xD6E8FEB86659FD93)
+    def candidates(self, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, 3 ... words: the starts of phrases that can be frequent, and their hashes.
+
+        ``filters`` holds a bitmap of frequent phrases for each number of words known so far.
+        """
+        may, hashes = self.is_word, self.hashes
+        for length, bits in enumerate([*filters, None], 1):
+            if bits is not None:
+                may = may & _holds(bits, hashes)
+            yield may, hashes
+            may = may[:-1] & may[1:]
+            mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[length:]
+            mixed ^= mixed >> np.uint64(32)
+            hashes = mixed * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ChunkWords]]:
@@ -139,17 +152,17 @@ def _summed(values: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, first, totals
 
 
-def hashed_counts(chunks: DataFrame, hashes_of: Callable[[ChunkWords], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Counts per language and hash; ``hashes_of`` gives the hashes that count and their weights."""
+def hashed_counts(chunks: DataFrame, filters: Broadcast) -> DataFrame:
+    """Counts per hash of the phrases one word longer than the last filter's.  Languages hash differently."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _by_language(batches):
-            hashes, _, totals = _summed(*hashes_of(words))
-            langs = pa.array([lang] * len(hashes), pa.string())
-            yield pa.RecordBatch.from_arrays([langs, pa.array(hashes.view(np.int64)), pa.array(totals)], ["lang", "hash", "count"])
+        for _, found in _by_language(batches):
+            *_, (may, hashes) = found.candidates(filters.value)
+            counted = may & (found.weight[: len(may)] > 0)
+            distinct, _, totals = _summed(hashes[counted], found.weight[: len(may)][counted])
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(totals)], ["hash", "count"])
 
-    found = chunks.mapInArrow(run, "lang string, hash long, count long")
-    return found.groupBy("lang", "hash").agg(F.sum("count").alias("count"))
+    return chunks.mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
 def frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
@@ -173,53 +186,42 @@ def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[bucket >> 6] >> (bucket & 63) & 1 == 1
 
 
-def frequent_phrases(spark: SparkSession, chunks: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """Exact counts of all phrases of up to ``LONGEST`` words that occur at least ``least`` times."""
-    word_bits = spark.sparkContext.broadcast(frequent_bits(words, least))
-
-    def usable_pairs(found: ChunkWords) -> np.ndarray:
-        usable = found.is_word & _holds(word_bits.value, found.hashes)
-        return usable[:-1] & usable[1:]
-
-    def pair_hashes(found: ChunkWords) -> tuple[np.ndarray, np.ndarray]:
-        counted = usable_pairs(found) & (found.weight[:-1] > 0)
-        return found.pair_hashes()[counted], found.weight[:-1][counted]
+def frequent_phrases(spark: SparkSession, chunks: DataFrame, least: int) -> DataFrame:
+    """Exact counts of all phrases of up to ``LONGEST`` words that occur at least ``least`` times.
 
-    pair_bits = spark.sparkContext.broadcast(frequent_bits(hashed_counts(chunks, pair_hashes), least))
+    The phrase of no words stands for the number of all words of its language.
+    """
+    filters = spark.sparkContext.broadcast([])
+    for _ in range(LONGEST - 1):
+        filters = spark.sparkContext.broadcast([*filters.value, frequent_bits(hashed_counts(chunks, filters), least)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _by_language(batches):
-            words, weight = found.words, found.weight
-            reach = found.is_word & _holds(word_bits.value, found.hashes)
-            linked = np.append(usable_pairs(found) & _holds(pair_bits.value, found.pair_hashes()), False)
-            ids = found.ids
-            for size in range(1, LONGEST + 1):
-                if size > 1:
-                    # A phrase reaches a word further if its last two words are a frequent pair.
-                    further = np.zeros_like(reach)
-                    further[: len(linked) - size + 2] = linked[size - 2 :]
-                    reach = reach & further
-                at = np.flatnonzero(reach)
+            words, weight, ids = found.words, found.weight, found.ids
+            counts = {0: ([b""], [weight[found.is_word].sum()])}
+            for size, (may, _) in enumerate(found.candidates(filters.value), 1):
+                at = np.flatnonzero(may)
                 if size > 1:
                     # The phrase without its last word has a number already; both numbers identify it.
-                    keys = ids[at] * len(words) + found.ids[at + size - 1]
-                    _, place = np.unique(keys, return_inverse=True)
+                    _, place = np.unique(ids[at] * len(words) + found.ids[at + size - 1], return_inverse=True)
                     ids = np.zeros_like(ids)
                     ids[at] = place
                 at = at[weight[at] > 0]
                 _, first, totals = _summed(ids[at], weight[at])
-                phrases = [b" ".join(words[i : i + size]) for i in at[first].tolist()]
+                counts[size] = [b" ".join(words[i : i + size]) for i in at[first].tolist()], totals
+            for size, (phrases, totals) in counts.items():
                 yield pa.RecordBatch.from_pydict(
                     {
                         "lang": pa.array([lang] * len(phrases), pa.string()),
                         "size": pa.array([size] * len(phrases), pa.int32()),
                         "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                        "count": totals,
+                        "count": pa.array(totals, pa.int64()),
                     }
                 )
 
     counted = chunks.mapInArrow(run, "lang string, size int, phrase string, count long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    totals = counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+    return totals.where((F.col("count") >= least) | (F.col("size") == 0))
 
 
 def mine_phrases(
@@ -240,13 +242,8 @@ def mine_phrases(
     run = RunFolder(spark, "phrases")
     chunks = run.table(parse(docs), "chunks")
 
-    def word_hashes(found: ChunkWords) -> tuple[np.ndarray, np.ndarray]:
-        counted = found.is_word & (found.weight > 0)
-        return found.hashes[counted], found.weight[counted]
-
-    words = run.table(hashed_counts(chunks, word_hashes), "words")
-    phrases = run.table(frequent_phrases(spark, chunks, words, least), "phrases")
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    phrases = run.table(frequent_phrases(spark, chunks, least), "phrases")
+    totals = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
 
     def part(first: Column, length: Column) -> Column:
         return F.array_join(F.slice("words", first, length), " ")
@@ -275,9 +272,12 @@ def mine_phrases(
     )
     covered = F.expr(f"cast(longer as decimal(20,0)) * 100 >= cast(a as decimal(20,0)) * {covered_percent}")
     left = scored.join(inner, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
-    ranked = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The first of each group come together, so no task sorts all phrases of a language.
+    grouped = left.withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS)))
+    best = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "group").orderBy(*order))).where(F.col("rank") <= top)
     return (
-        left.withColumn("rank", F.row_number().over(ranked))
+        best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= top)
         .join(totals, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
