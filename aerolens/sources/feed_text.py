@@ -13,8 +13,10 @@ schema and then classified:
                  present, non-null and not an object
 
 Spark's parser stops at the end of the first value and would take text after it for
-good.  So a line is parsed inside ``{"line":[...],"end":true}``: ``end`` is only
-reached, and the list only holds one element, if the line is one whole JSON value.
+good.  So a line is parsed inside ``{"line":[...],"again":...,"end":N}``, where N is the
+line's hash: it is only reached, and the list only holds one element, if the line is one
+whole JSON value.  Text that closes the list and goes on breaks the second copy, which is
+read over; text that closes the wrapper as well does not know its own hash.
 
 Only lines without a readable ``flight`` (rare) get a second parse, which tells the
 bad kinds apart by the types of their members; every other line is parsed once.
@@ -47,7 +49,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRAPPED = T.StructType(
     [
         T.StructField("line", T.ArrayType(T.StructType([f for f in RAW_WITH_CORRUPT if f.name != CORRUPT]))),
-        T.StructField("end", T.BooleanType()),
+        T.StructField("end", T.LongType()),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
@@ -58,17 +60,21 @@ def is_blank(value: str | Column = "value") -> Column:
     return v.isNull() | v.rlike(r"^\s*$")
 
 
+def _wrapped(value: Column) -> Column:
+    hashed = F.xxhash64(value).cast("string")
+    return F.concat(F.lit('{"line":['), value, F.lit('],"again":'), value, F.lit(',"end":'), hashed, F.lit("}"))
+
+
 def _parse_once(value: Column) -> Column:
-    """One row: ``flight``, whether the line is ``whole`` JSON, and whether it was read ``clean``."""
-    wrapped = F.concat(F.lit('{"line":['), value, F.lit('],"end":true}'))
-    parsed = F.from_json(wrapped, _WRAPPED, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT})
+    """One row: the line read inside its wrapper, and the wrapper's text if the declared schema does not fit."""
+    parsed = F.from_json(_wrapped(value), _WRAPPED, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT})
     return F.inline(F.array(F.struct(parsed.alias(_PARSED))))
 
 
-def _whole() -> Column:
+def _whole(value: str | Column = "value") -> Column:
     """One JSON value and nothing else."""
     p = F.col(_PARSED)
-    return F.coalesce(p.getField("end"), F.lit(False)) & (F.coalesce(F.size(p.getField("line")), F.lit(1)) == 1)
+    return p.getField("end").eqNullSafe(F.xxhash64(value)) & (F.coalesce(F.size(p.getField("line")), F.lit(1)) == 1)
 
 
 def _flight() -> Column:
@@ -104,7 +110,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     clean = F.col(_PARSED).getField(CORRUPT).isNull()
     kind = (
         F.when(is_blank(v), F.lit(BLANK))
-        .when(~_whole(), F.lit(UNPARSABLE))
+        .when(~_whole(v), F.lit(UNPARSABLE))
         .when(clean & _flight().isNotNull(), F.lit(GOOD))
         .otherwise(_bad_kind(v))
     )
@@ -114,7 +120,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
             *lines.columns,
             kind.alias("kind"),
             _flight().alias("flight"),
-            F.when(~(clean & _whole()), v).alias("corrupt"),
+            F.when(~(clean & _whole(v)), v).alias("corrupt"),
         )
         .select(*lines.columns, "kind", F.when(F.col("kind") == GOOD, F.col("flight")).alias("flight"), "corrupt")
     )
@@ -220,10 +226,12 @@ def validation_counts(lines: DataFrame) -> DataFrame:
 
 
 def flight_member_names(lines: DataFrame) -> DataFrame:
-    """One row per line whose ``flight`` is an object and per distinct member name under it."""
+    """One row per line that is an object with a ``flight`` object, and per distinct member name under it."""
     # A map is only read from an object, not from a text that holds one.
-    members = F.from_json("value", "flight MAP<STRING, STRING>", _STRICT).getField("flight")
-    return lines.select("file_name", "line_no", F.explode(F.array_distinct(F.map_keys(members))).alias("member"))
+    names = "line ARRAY<STRUCT<flight: MAP<STRING, STRING>>>, end LONG"
+    whole = lines.select("file_name", "line_no", "value", F.inline(F.array(F.struct(F.from_json(_wrapped(F.col("value")), names, _STRICT).alias(_PARSED)))))
+    members = F.when(_whole(), F.map_keys(_flight()))
+    return whole.select("file_name", "line_no", F.explode(F.array_distinct(members)).alias("member"))
 
 
 __all__ = [

@@ -27,6 +27,12 @@ CASES = [
     ('{"flight":{"operatingAirline":null}}', "good"),
     ('{"flight":{"flightStatus":7}}', "good"),
     ('  {"flight":{"flightStatus":"B","remarks":"x"}}  ', "good"),
+    ('{"flight":{"m":1}}],"x":[1', "unparsable"),
+    ('{"flight":{"m":1}}],"again":0,"end":true}', "unparsable"),
+    ('{"flight":{"m":1}} xyz', "unparsable"),
+    ('{"flight":{"m":1}}}', "unparsable"),
+    ('{"flight":{"m":1}}{"flight":{}}', "unparsable"),
+    ('{"flight":{"m":1}},{"flight":{}}', "unparsable"),
 ]
 
 
@@ -41,6 +47,19 @@ def test_every_line_gets_its_kind(lines):
     assert got == {i + 1: kind for i, (_, kind) in enumerate(CASES)}
 
 
+def test_raw_records_keep_the_text_of_broken_lines(lines):
+    corrupt = {r.line_no: r.corrupt for r in feed_text.raw_records(lines).collect()}
+    assert all(corrupt[i + 1] == text for i, (text, kind) in enumerate(CASES) if kind == "unparsable" and text != "null")
+
+
+def test_members_of_whole_lines_only(lines):
+    found = {(r.line_no, r.member) for r in feed_text.flight_member_names(lines).collect()}
+    assert found == {
+        (7, "arrival"), (8, "departure"), (12, "arrival"), (12, "departure"), (13, "arrival"),
+        (14, "operatingAirline"), (15, "flightStatus"), (16, "flightStatus"), (16, "remarks"),
+    }
+
+
 def test_flat_values_of_odd_but_good_lines(lines):
     flat = {r.line_no: r for r in feed_text.flatten_lines(lines).collect()}
     assert flat[12].scheduled == "2018-08-08T13:00:00Z"
