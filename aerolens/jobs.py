@@ -11,7 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.plans import cancellations, estimates, flight_table, history, landing, models, quality, records, tasks, traffic
+from aerolens.plans import (
+    cancellations,
+    estimates,
+    flight_table,
+    history,
+    journeys,
+    landing,
+    matching,
+    models,
+    quality,
+    records,
+    tasks,
+    traffic,
+)
 from aerolens.schema import LINES, RECORDS
 from aerolens.sources import feed_text
 from aerolens.sources.tables import (
@@ -468,3 +481,31 @@ def route_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_on_time_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay of departures and arrivals per airline and origin date."""
     return history.airline_on_time_delays(timed_records(spark, data_dir))
+
+
+# -- matched records and journeys -----------------------------------------------------------------
+
+
+def retimed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose scheduled time was changed, linked to the ones that replaced them."""
+    return matching.retimed_flights(flight_records(spark, data_dir))
+
+
+def status_when_timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed record with the status known for its flight when it was received."""
+    return matching.status_when_timed(timed_records(spark, data_dir), flight_records(spark, data_dir))
+
+
+def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals paired with the departures that take their aircraft on."""
+    return matching.aircraft_turnarounds(flight_records(spark, data_dir))
+
+
+def flights_under_way_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most flights under way at once and when that was."""
+    return journeys.flights_under_way_peaks(flight_records(spark, data_dir))
+
+
+def transfer_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, transfer airport and destination, the arrivals that meet an onward flight."""
+    return journeys.transfer_connections(flight_records(spark, data_dir))

@@ -60,10 +60,10 @@ def _identity_columns() -> list:
     ]
 
 
-def identified_reports(records: DataFrame) -> DataFrame:
-    """Every record with a flight as its identity columns, receipt time and status."""
+def identified_reports(records: DataFrame, *others: str) -> DataFrame:
+    """Every record with a flight as its identity columns, receipt time and status, and ``others`` of its columns."""
     return records.where(F.col("flight").isNotNull()).select(
-        *_identity_columns(), "received_at", fl("flightStatus").alias("flightStatus")
+        *_identity_columns(), "received_at", fl("flightStatus").alias("flightStatus"), *others
     )
 
 

@@ -109,7 +109,7 @@ def test_raw_parse_keeps_unreadable_text(lines):
 
 def test_validation_counts_add_up(lines):
     row = feed_text.validation_counts(lines).collect()[0]
-    assert (row.lines, row.blank, row.unparsable, row.no_flight, row.wrong_shape, row.good) == (16, 2, 3, 3, 3, 5)
+    assert (row.lines, row.blank, row.unparsable, row.no_flight, row.wrong_shape, row.good) == (22, 2, 9, 3, 3, 5)
     assert row.ok is False
 
 

@@ -4,7 +4,7 @@ import pytest
 
 import helpers as H
 from aerolens import jobs
-from aerolens.plans import cancellations, history, landing, quality, records, tasks, traffic
+from aerolens.plans import cancellations, history, journeys, landing, matching, quality, records, tasks, traffic
 from aerolens.sources import feed_text
 from aerolens.streaming import feed_streams
 
@@ -75,6 +75,9 @@ CASES = [
     (jobs.cancellations_as_known, history.CANCELLATIONS_AS_KNOWN_SQL),
     (jobs.route_timetable, history.ROUTE_TIMETABLE_SQL),
     (jobs.airline_on_time_delays, history.AIRLINE_ON_TIME_DELAYS_SQL),
+    (jobs.status_when_timed, matching.STATUS_WHEN_TIMED_SQL),
+    (jobs.flights_under_way_peaks, journeys.FLIGHTS_UNDER_WAY_PEAKS_SQL),
+    (jobs.transfer_connections, journeys.TRANSFER_CONNECTIONS_SQL),
     (jobs.airline_name_variants, quality.AIRLINE_NAME_VARIANTS_SQL),
     (jobs.export_cancelled_records, landing.EXPORT_CANCELLED_SQL),
 ]
