@@ -9,10 +9,13 @@ or replaces its own output and never another job's.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.plans import (
     cancellations,
+    delays,
     estimates,
     flight_table,
     history,
@@ -22,6 +25,7 @@ from aerolens.plans import (
     models,
     quality,
     records,
+    summaries,
     tasks,
     traffic,
 )
@@ -36,7 +40,7 @@ from aerolens.sources.tables import (
     table_path,
     timed_records,
 )
-from aerolens.streaming import feed_streams
+from aerolens.streaming import feed_streams, live_state
 from aerolens.workspace import job_dir
 
 
@@ -509,3 +513,29 @@ def flights_under_way_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin, transfer airport and destination, the arrivals that meet an onward flight."""
     return journeys.transfer_connections(flight_records(spark, data_dir))
+
+
+def delay_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the date from which its flights left clearly later or earlier."""
+    return delays.delay_shifts(timed_records(spark, data_dir))
+
+
+def date_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries of the feed and answer one week from them, per airline."""
+    work = job_dir(spark, "date_range_summary", data_dir)
+    summaries.write_daily_summaries(flight_records(spark, data_dir), work)
+    return summaries.date_range_summary(spark, work, dt.date(2025, 3, 8), dt.date(2025, 3, 14))
+
+
+def live_destination_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records and keep the flights going ahead per destination current."""
+    work = job_dir(spark, "live_destination_flights", data_dir)
+    live_state.run_live_flights(_records_stream(spark, data_dir), work)
+    return live_state.read_live_flights(spark, work)
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records and report the periods in which an airline sent nothing."""
+    work = job_dir(spark, "feed_gaps", data_dir, live_state.SILENCE_HOURS)
+    live_state.run_feed_gaps(_records_stream(spark, data_dir), work)
+    return live_state.read_feed_gaps(spark, work)

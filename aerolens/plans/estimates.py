@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, flat_scheduled, present, remote_airport
@@ -39,6 +39,13 @@ def heavy_destinations(records: DataFrame, share: float = 0.02) -> DataFrame:
     return shares.where(F.col("share") >= share)
 
 
+def delivery_lag() -> Column:
+    """Hours from a record's scheduled time, a full UTC stamp, to its receipt; else null."""
+    stamp = flat_scheduled()
+    scheduled_at = F.when(stamp.rlike(_UTC_STAMP), F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    return (F.unix_micros("received_at") - F.unix_micros(scheduled_at)) / F.lit(3_600_000_000.0)
+
+
 def delivery_lag_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per direction, quantiles 50/90/99 of hours between the scheduled time and receipt."""
     stamp = flat_scheduled()

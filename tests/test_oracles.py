@@ -6,7 +6,7 @@ import helpers as H
 from aerolens import jobs
 from aerolens.plans import cancellations, history, journeys, landing, matching, quality, records, tasks, traffic
 from aerolens.sources import feed_text
-from aerolens.streaming import feed_streams
+from aerolens.streaming import feed_streams, live_state
 
 CASES = [
     (jobs.fleet_demo_report, tasks.FLEET_DEMO_REPORT_SQL),
@@ -78,6 +78,8 @@ CASES = [
     (jobs.status_when_timed, matching.STATUS_WHEN_TIMED_SQL),
     (jobs.flights_under_way_peaks, journeys.FLIGHTS_UNDER_WAY_PEAKS_SQL),
     (jobs.transfer_connections, journeys.TRANSFER_CONNECTIONS_SQL),
+    (jobs.live_destination_flights, live_state.LIVE_FLIGHTS_SQL),
+    (jobs.feed_gaps, live_state.FEED_GAPS_SQL),
     (jobs.airline_name_variants, quality.AIRLINE_NAME_VARIANTS_SQL),
     (jobs.export_cancelled_records, landing.EXPORT_CANCELLED_SQL),
 ]
