@@ -7,6 +7,7 @@ of its own, ``<checkpoint folder>/aerolens/llm/<run>``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
@@ -39,4 +40,4 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), uri
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))  # Spark names S3 by a scheme of its own
