@@ -30,7 +30,7 @@ from aerolens.plans import (
     traffic,
 )
 from aerolens.schema import LINES, RECORDS
-from aerolens.sources import feed_text
+from aerolens.sources import feed_text, text_profile
 from aerolens.sources.tables import (
     FEED_LINES,
     FLIGHT_RECORDS,
@@ -539,3 +539,8 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     work = job_dir(spark, "feed_gaps", data_dir, live_state.SILENCE_HOURS)
     live_state.run_feed_gaps(_records_stream(spark, data_dir), work)
     return live_state.read_feed_gaps(spark, work)
+
+
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of the feed text at any depth, with its types and how often each occurs."""
+    return text_profile.schema_profile(feed_lines(spark, data_dir))

@@ -5,7 +5,7 @@ import pytest
 import helpers as H
 from aerolens import jobs
 from aerolens.plans import cancellations, history, journeys, landing, matching, quality, records, tasks, traffic
-from aerolens.sources import feed_text
+from aerolens.sources import feed_text, text_profile
 from aerolens.streaming import feed_streams, live_state
 
 CASES = [
@@ -80,6 +80,7 @@ CASES = [
     (jobs.transfer_connections, journeys.TRANSFER_CONNECTIONS_SQL),
     (jobs.live_destination_flights, live_state.LIVE_FLIGHTS_SQL),
     (jobs.feed_gaps, live_state.FEED_GAPS_SQL),
+    (jobs.feed_schema_profile, text_profile.SCHEMA_PROFILE_SQL),
     (jobs.airline_name_variants, quality.AIRLINE_NAME_VARIANTS_SQL),
     (jobs.export_cancelled_records, landing.EXPORT_CANCELLED_SQL),
 ]
