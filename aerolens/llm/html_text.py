@@ -10,8 +10,9 @@ and nothing is removed from a marked article or main part.
 
 Elements whose tag, role or class names them as menus, footers, adverts, comments and
 the like are removed on every page, so that hosts with few pages are cleaned as well.
-Where a page marks its article or main part, only that part counts.  An element around
-the main part is not removed for its name or for being a form.
+Where a page marks its article or main part, only that part counts, with the title and
+lead before it if it has no title of its own.  An element around the main part is not
+removed for its name or for being a form.
 """
 
 from __future__ import annotations
@@ -61,6 +62,11 @@ NOISE_NAMES = frozenset(
     "pagination pager footer masthead comment comments commentlist disqus respond replies reply related recommended "
     "share sharing social widget login signup search toolbar skip".split()
 )
+#: Words that may follow such a name without changing what it says: ``comment-list``, but not ``side-effects``.
+PLAIN_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons col column container content form frame group head icon icons inner "
+    "item items label left links list main message news outer panel posts right row section slot stories text title top unit wrap wrapper".split()
+)
 REPLY_NAMES = frozenset("comment comments commentlist disqus respond replies reply".split())
 #: Class names that tell what a layout has or which state it is in, not what the element is.
 LAYOUT_NAME = re.compile(r"(?<![^\s_-])(?:has|have|with|without|no)[_-]\S*|\S*[_-](?:open|closed|enabled|disabled)(?!\S)")
@@ -92,6 +98,17 @@ class Node:
         return self.certain or self.layers > 0
 
 
+def named(names: str, meant: frozenset[str]) -> bool:
+    """Whether a class name ends in one of the words meant, plain words and numbers after it aside."""
+    for name in names.split():
+        for word in reversed(re.split(r"[_-]+", name)):
+            if word in meant:
+                return True
+            if word not in PLAIN_NAMES and not word[:1].isdigit() and word:
+                break
+    return False
+
+
 def _open(tag: str, attributes: str, parent: Node) -> Node:
     names, main, replies = "", tag == "main", False
     certain, suspect = tag in NOISE_TAGS, tag == "form"
@@ -103,9 +120,9 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
         certain = certain or role in NOISE_ROLES or bool(hidden)
         main = main or role == "main"
         if tag not in ("html", "body"):
-            words = re.split(r"[\s_-]+", LAYOUT_NAME.sub("", f"{names} {found.get('id', '')}".lower()))
-            suspect = suspect or not NOISE_NAMES.isdisjoint(words)
-            replies = not REPLY_NAMES.isdisjoint(words)
+            given = LAYOUT_NAME.sub("", f"{names} {found.get('id', '')}".lower())
+            suspect = suspect or named(given, NOISE_NAMES)
+            replies = named(given, REPLY_NAMES)
     if tag == "header" and not parent.content:  # an article's own header holds its title
         certain = True
     above = parent.path[-1] + (1 << 63) if parent.path else 0
@@ -209,16 +226,22 @@ def main_text(page: str, removed: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page outside noise and removed branches, joined by empty lines."""
     blocks: list[str] = []
     marked: list[str] = []
+    lead: list[str] = []  # from the last title before the marked part
     parts: list[str] = []
-    content = False
+    content = title = titled = False
 
     def flush() -> None:
+        nonlocal title, titled, lead
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             blocks.append(text)
             if content:
                 marked.append(text)
+                titled = titled or title
+            elif not marked and (title or lead):
+                lead = [text] if title else [*lead, text]
         parts.clear()
+        title = False
 
     for event, node, value in walk(page):
         if event == "block" or node.content != content:
@@ -226,7 +249,10 @@ def main_text(page: str, removed: frozenset[int] = frozenset()) -> str:
             content = node.content
         if event == "text" and not node.noise and (node.content or removed.isdisjoint(node.path)):
             parts.append(value)
+            title = title or node.tag == "h1"
     flush()
+    if marked and not titled:
+        marked = lead + marked
     return "\n\n".join(marked or blocks)
 
 
