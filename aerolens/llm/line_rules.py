@@ -31,11 +31,17 @@ from aerolens.sources.tables import table_path
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = frozenset("| > » › • · / \\ - :: >> || ←  →".encode().split())
-#: Phrases of site furniture, in lower case.
+#: Phrases of site furniture in English, German, French and Spanish, in lower case.
 BOILERPLATE = re.compile(
-    "accept (?:all )?cookies|uses? cookies|cookie policy|privacy policy|terms of (?:use|service)|"
-    "enable javascript|click here|read more|sign up|log ?in|subscribe to|share (?:this|on)|follow us|"
-    "back to top|skip to (?:main )?content|all rights reserved"
+    r"(?<!\w)(?:accept (?:all )?cookies|uses? cookies|cookie policy|privacy policy|terms of (?:use|service)|"
+    "enable javascript|click here|read more|sign up|log ?in|subscribe(?: to)?|share (?:this|on)|follow us|"
+    "back to top|skip to (?:main )?content|all rights reserved|"
+    "(?:alle )?cookies akzeptieren|verwendet cookies|datenschutz(?:erklärung)?|nutzungsbedingungen|impressum|hier klicken|"
+    "mehr lesen|weiterlesen|jetzt anmelden|folgen sie uns|nach oben|zum inhalt(?: springen)?|alle rechte vorbehalten|"
+    "accepter (?:tous )?les cookies|utilise des cookies|politique de confidentialité|mentions légales|cliquez ici|"
+    "lire la suite|en savoir plus|s'inscrire|se connecter|suivez-nous|haut de page|aller au contenu|tous droits réservés|"
+    "aceptar (?:todas )?las cookies|utiliza cookies|política de (?:privacidad|cookies)|aviso legal|haga clic aquí|"
+    r"leer más|iniciar sesión|regístrate|síguenos|volver arriba|ir al contenido|todos los derechos reservados)(?!\w)"
 )
 
 COLUMNS = (
@@ -55,6 +61,7 @@ class LineRules:
     max_doubled: float = 0.25
     run_on_words: int = 60
     boilerplate_words: int = 12
+    min_boilerplate: float = 0.5
     max_loss: float = 0.5
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -75,7 +82,9 @@ class LineRules:
                 return False
             if n >= self.run_on_words and not any(unicodedata.category(c).startswith("P") for c in set(line)):
                 return False
-        return n > self.boilerplate_words or not BOILERPLATE.search(line.lower())
+        # A sentence may well mention such a phrase; furniture consists of little else.
+        found = sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line.lower())) if n <= self.boilerplate_words else 0
+        return not found or found < self.min_boilerplate * n
 
     def clean(self, text: str) -> tuple[str, int]:
         """The text without failed lines, and its number of words; wordless lines stay."""
