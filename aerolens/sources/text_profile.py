@@ -26,10 +26,13 @@ _DECODER = json.JSONDecoder(object_pairs_hook=Members, parse_int=lambda _: 0.0,
 
 
 def member_types(line: str) -> set[tuple[str, str]]:
-    """The path and type of everything in a line that is a JSON object as a whole; else nothing."""
+    """The path and type of everything in a line that is a JSON object as a whole; else nothing.
+
+    Lines nested too deep for the JSON parser, by thousands of levels, count as broken.
+    """
     try:
         document = _DECODER.decode(line)
-    except ValueError:
+    except (ValueError, RecursionError):
         return set()
     if not isinstance(document, Members):
         return set()
