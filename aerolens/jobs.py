@@ -34,6 +34,7 @@ from aerolens.sources import feed_text, text_profile
 from aerolens.sources.tables import (
     FEED_LINES,
     FLIGHT_RECORDS,
+    clean_lines,
     feed_lines,
     flat_flights,
     flight_records,
@@ -134,8 +135,8 @@ def gate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_flatten_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat records of every non-blank line; any bad line fails the job."""
-    return feed_text.flatten_lines_strict(feed_lines(spark, data_dir))
+    """Flat records of every non-blank line of the cleaned feed text; any bad line fails the job."""
+    return feed_text.flatten_lines_strict(clean_lines(spark, data_dir))
 
 
 def feed_flatten_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

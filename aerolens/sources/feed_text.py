@@ -296,6 +296,9 @@ SELECT file_name, line_no,
 FROM ({_KIND_SQL}) WHERE kind = 'good'
 """
 
+# The strict reader gives the same records, from text that was cleaned before.
+FLATTEN_CLEAN_LINES_SQL = FLATTEN_LINES_SQL.replace("feed_lines", "clean_lines")
+
 # A line the declared schema cannot read: not a JSON object, or a declared object or
 # array member holding another kind of value.
 _SHAPE_OK_SQL = """(

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("flight_records", "feed_lines", "flat_flights", "timed_records")
+TABLES = ("flight_records", "feed_lines", "clean_lines", "flat_flights", "timed_records")
 
 
 def data_root() -> str:

@@ -18,6 +18,7 @@ CASES = [
     (jobs.airline_status_flights, tasks.AIRLINE_STATUS_FLIGHTS_SQL),
     (jobs.daily_window_average, tasks.WINDOW_AVERAGE_FROM_TEXT_SQL),
     (jobs.feed_parse_render, tasks.PARSE_RENDER_SQL),
+    (jobs.feed_flatten_strict, feed_text.FLATTEN_CLEAN_LINES_SQL),
     (jobs.feed_flatten_with_quarantine, feed_text.FLATTEN_LINES_SQL),
     (jobs.feed_landing_ingest, landing.LANDED_ROWS_SQL),
     (jobs.feed_raw_parse, feed_text.RAW_RECORDS_SQL),
