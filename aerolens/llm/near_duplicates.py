@@ -3,9 +3,10 @@
 1. Every text gets a MinHash signature, cut into bands.  The number of bands and of
    rows per band follow from the threshold and the recall wanted.
 2. Texts with equal n-gram sets become one node; only nodes go on.
-3. Nodes that share a band meet in a bucket.  Buckets are not expanded into pairs:
-   each links its members to its smallest one, and the connected components of these
-   links are the candidate groups.
+3. Nodes that share a band meet in a bucket.  Texts with the same boilerplate meet
+   there as well, without being similar as a whole.  So a bucket links its members only
+   where their signatures are close, each to a leader near it and not to all others.
+   The connected components of these links are the candidate groups.
 4. Within a group all pairs are verified on the full n-gram sets, at once by matrix
    products over blocks of nodes.  A large group spans many tasks, one per pair of
    blocks, and no pair ever becomes a row.
@@ -15,14 +16,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components
@@ -32,13 +36,19 @@ from aerolens.sources.tables import table_path
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``recall``: least probability that a pair just at the threshold shares a band."""
+    """``recall``: least probability that a pair just at the threshold shares a band.
+
+    A block of texts has about ``block`` texts and ``block_grams`` n-grams at most, a
+    block of signatures about ``bucket_block`` nodes.
+    """
 
     words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
     hashes: int = 128
     block: int = 512
+    block_grams: int = 2_000_000
+    bucket_block: int = 4096
 
 
 def choose_bands(settings: JoinSettings) -> tuple[int, int]:
@@ -50,6 +60,20 @@ def choose_bands(settings: JoinSettings) -> tuple[int, int]:
     return settings.hashes, 1
 
 
+def unequal_hashes(settings: JoinSettings) -> int:
+    """How many hashes of two signatures may differ for a pair at the threshold.
+
+    More differ with a tenth of the probability that the recall leaves for misses.
+    """
+    bands, rows = choose_bands(settings)
+    count, reached = bands * rows, 0.0
+    for unequal in range(count + 1):
+        reached += math.comb(count, unequal) * (1 - settings.threshold) ** unequal * settings.threshold ** (count - unequal)
+        if 1 - reached <= (1 - settings.recall) / 10:
+            return unequal
+    return count
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
@@ -92,21 +116,29 @@ def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
     return values[0] | np.uint32(1), values[1]
 
 
-def band_hashes(grams: np.ndarray, bands: int, rows: int) -> list[int]:
-    """One hash per band of the MinHash signature, different bands never being equal."""
-    factor, shift = _permutations(bands * rows)
-    low = np.full(bands * rows, 0xFFFFFFFF, np.uint32)
+def signature(grams: np.ndarray, count: int) -> np.ndarray:
+    """The MinHash signature of a set: the smallest value under each of ``count`` hash functions."""
+    factor, shift = _permutations(count)
+    low = np.full(count, 0xFFFFFFFF, np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 4096):
         part = short[at : at + 4096]
         for i in range(0, len(low), 16):  # small enough to stay in the processor's cache
             np.minimum(low[i : i + 16], (part * factor[i : i + 16] + shift[i : i + 16]).min(1), out=low[i : i + 16])
-    raw = low.tobytes()
+    return low
+
+
+def band_hashes(hashes: np.ndarray, bands: int, rows: int) -> list[int]:
+    """One hash per band of a signature, different bands never being equal."""
+    raw = hashes.tobytes()
     return [xxhash.xxh64_intdigest(raw[4 * rows * b : 4 * rows * (b + 1)], b) - (1 << 63) for b in range(bands)]
 
 
 def sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Every input row as a struct ``doc``, with a row number, the hash of its n-gram set and its bands."""
+    """Every input row as a struct ``doc``, with a row number, the hash and size of its n-gram set, its bands and short signature.
+
+    The short signature keeps one byte of each hash: enough to tell how many are equal.
+    """
     bands, rows = choose_bands(settings)
     source = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -116,19 +148,85 @@ def sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            high, low, found = [], [], []
+            high, low, size, found, short = [], [], [], [], []
             for text in batch.column("text"):
                 grams = ngrams(text.as_py() or "", settings.words)
                 digest = xxhash.xxh128_intdigest(grams.tobytes())
                 high.append((digest >> 64) - (1 << 63))
                 low.append((digest & (1 << 64) - 1) - (1 << 63))
-                found.append(band_hashes(grams, bands, rows) if len(grams) else None)
-            columns = [batch.column("row"), batch.column("doc"), high, low, pa.array(found, pa.list_(pa.int64()))]
-            columns[2:4] = (pa.array(c, pa.int64()) for c in columns[2:4])
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc", "high", "low", "bands"])
+                size.append(len(grams))
+                hashes = signature(grams, bands * rows)
+                found.append(band_hashes(hashes, bands, rows) if len(grams) else None)
+                short.append(hashes.astype(np.uint8).tobytes() if len(grams) else None)
+            numbers = [pa.array(c, pa.int64()) for c in (high, low, size)]
+            columns = [batch.column("row"), batch.column("doc"), *numbers, pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc", "high", "low", "size", "bands", "signature"])
 
     doc_type = source.schema["doc"].dataType.simpleString()
-    return source.mapInArrow(run, f"row long, doc {doc_type}, high long, low long, bands array<long>")
+    return source.mapInArrow(run, f"row long, doc {doc_type}, high long, low long, size long, bands array<long>, signature binary")
+
+
+def row_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+    """The rows of each key, without it.  The first ``keys`` columns are the key, by which rows are sorted."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(rows, itemgetter(*range(keys))):
+        yield [row[keys:] for row in group]
+
+
+def in_block_pairs(rows: DataFrame, blocks: Column, own: bool) -> DataFrame:
+    """Deal the nodes of every group into blocks, and hand each block to all its pairs with others.
+
+    With ``own`` a block is a pair with itself too; without, only if it is the group's only one.
+    """
+    dealt = rows.withColumn("blocks", blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if not own:
+        others = F.when(F.col("blocks") > 1, F.array_remove(others, F.col("block"))).otherwise(others)
+    return (
+        dealt.withColumn("other", F.explode(others))
+        .withColumn("lower", F.least("block", "other"))
+        .withColumn("upper", F.greatest("block", "other"))
+    )
+
+
+def leaders(signatures: np.ndarray, unequal: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from members of a bucket to leaders that connect all with up to ``unequal`` differing hashes.
+
+    The first member left leads.  Those very near to it need no leader any more; those
+    up to ``unequal`` hashes farther are linked to it too, as they may be similar to one
+    of the former.  The number of differing hashes is a distance, so no such pair is missed.
+    """
+    near = unequal // 3
+    left = np.arange(len(signatures))
+    members, leading = [], []
+    while len(left) > 1:
+        distance = np.count_nonzero(signatures[left] != signatures[left[0]], axis=1)
+        linked = left[1:][distance[1:] <= near + unequal]
+        members.append(linked)
+        leading.append(np.full(len(linked), left[0]))
+        left = left[1:][distance[1:] > near]
+    return (np.concatenate(members), np.concatenate(leading)) if members else (left[:0], left[:0])
+
+
+def close_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links (a, b) between nodes of one bucket with close signatures.  Rows are sorted by their first three columns."""
+    unequal = unequal_hashes(settings)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = [], []
+        for rows in row_groups(batches, 3):
+            nodes, signatures = zip(*rows)
+            ids = np.array(nodes, np.int64)
+            member, leader = leaders(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), -1), unequal)
+            a.append(ids[member])
+            b.append(ids[leader])
+            if len(a) >= 4096:
+                yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
+                a, b = [], []
+        if a:
+            yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return members.mapInArrow(run, "a long, b long")
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -154,14 +252,13 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def verify_block(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Partners of every node and the first node it is connected to.
 
-    ``side`` is 0 or 1; where both occur only pairs across the sides count, as each
-    side's own pairs belong to another block.
+    ``side`` is -1 or 1 for nodes of two blocks, of which only pairs across count, and 0
+    for those of a single one.
     """
     sizes = np.array([len(s) for s in sets], np.float64)
     shared = shared_counts(sets)
     linked = shared * (1 + threshold) >= threshold * (sizes[:, None] + sizes) - 1e-6
-    if side.any():
-        linked &= side[:, None] != side
+    linked &= side[:, None] + side == 0
     np.fill_diagonal(linked, False)
     partners = linked @ copies
     first = np.arange(len(sets))
@@ -173,27 +270,15 @@ def verify_block(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, t
 
 
 def verified_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Verify the pairs of every block.  Rows of ``members`` are sorted by ``key`` within partitions."""
-
-    def checked(key: object, rows: list[tuple]) -> pa.RecordBatch:
-        nodes, side, copies, texts = zip(*rows)
-        sets = [ngrams(t, settings.words) for t in texts]
-        partners, first = verify_block(sets, np.array(side), np.array(copies, np.int64), settings.threshold)
-        ids = np.array(nodes, np.int64)
-        return pa.RecordBatch.from_pydict({"node": ids, "partners": partners.astype(np.int64), "first": ids[first]})
+    """Verify the pairs of every block.  Rows are sorted by their first three columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("group", "lower", "upper", "node", "side", "copies", "text")]
-            for group, lower, upper, *row in zip(*columns):
-                if (group, lower, upper) != key:
-                    if rows:
-                        yield checked(key, rows)
-                    key, rows = (group, lower, upper), []
-                rows.append(tuple(row))
-        if rows:
-            yield checked(key, rows)
+        for rows in row_groups(batches, 3):
+            nodes, side, copies, texts = zip(*rows)
+            sets = [ngrams(t, settings.words) for t in texts]
+            partners, first = verify_block(sets, np.array(side), np.array(copies, np.int64), settings.threshold)
+            ids = np.array(nodes, np.int64)
+            yield pa.RecordBatch.from_pydict({"node": ids, "partners": partners.astype(np.int64), "first": ids[first]})
 
     return members.mapInArrow(run, "node long, partners long, first long")
 
@@ -215,36 +300,31 @@ def join_similar(spark: SparkSession, docs: DataFrame, settings: JoinSettings =
         .agg(
             F.min("row").alias("node"),
             F.count("*").alias("copies"),
+            F.first("size").alias("size"),
             F.min(F.struct(F.col("doc.doc_id").cast("long").alias("doc_id"), "row")).alias("smallest"),
         ),
         "sets",
     )
-    nodes = sets.select("node", "copies")
+    nodes = sets.select("node", "copies", "size")
     entries = run.table(
         sketched.select("row", "bands").join(nodes, F.col("row") == F.col("node")).select("node", F.explode("bands").alias("bucket")),
         "entries",
     )
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    edges = entries.join(buckets, "bucket").select(F.col("node").alias("a"), F.col("low").alias("b")).where("a > b")
-    groups = run.table(connected_components(run, edges, "candidates"), "groups")
-
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / settings.block).cast("int").alias("blocks"))
-    placed = (
-        groups.join(sizes, "root")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .join(nodes, "node")
-        .join(sketched.select(F.col("row").alias("node"), F.col("doc.text").cast("string").alias("text")), "node")
-    )
-    members = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("root").alias("group"),
-        F.least("block", "other").alias("lower"),
-        F.greatest("block", "other").alias("upper"),
-        "node",
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "copies",
-        "text",
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    signatures = sketched.select(F.col("row").alias("node"), "signature")
+    met = in_block_pairs(entries.join(buckets, "bucket"), F.ceil(F.col("n") / settings.bucket_block), own=False)
+    key = ["bucket", "lower", "upper"]
+    met = met.select(*key, "node").join(signatures, "node").select(*key, "node", "signature")
+    edges = close_links(met.repartition(*key).sortWithinPartitions(*key), settings)
+    groups = run.table(connected_components(run, edges, "candidates"), "groups").join(nodes, "node")
+
+    blocks = F.ceil(F.greatest(F.count("*") / settings.block, F.sum("size") / settings.block_grams))
+    placed = in_block_pairs(groups.join(groups.groupBy("root").agg(blocks.alias("needed")), "root"), F.col("needed"), own=True)
+    key = ["root", "lower", "upper"]
+    members = placed.select(*key, "node", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "copies").join(
+        sketched.select(F.col("row").alias("node"), F.col("doc.text").cast("string").alias("text")), "node"
     )
-    key = ["group", "lower", "upper"]
+    members = members.select(*key, "node", "side", "copies", "text")
     links = run.table(verified_links(members.repartition(*key).sortWithinPartitions(*key), settings), "links")
 
     joined = links.where("first <> node").select(F.col("node").alias("a"), F.col("first").alias("b"))

@@ -1,5 +1,6 @@
 """Quality rules, classifier, licences, similarity join and the pipeline, on small made-up texts."""
 
+import math
 import random
 
 import numpy as np
@@ -122,8 +123,10 @@ def similar_by_force(texts, threshold=0.8, width=5):
     ]
 
 
-@pytest.mark.parametrize("block", [512, 7])
-def test_similarity_join_by_brute_force(spark, block):
+@pytest.mark.parametrize(
+    "settings", [{}, {"block": 7, "bucket_block": 5}, {"block_grams": 1000}], ids=["whole groups", "few rows a block", "few n-grams a block"]
+)
+def test_similarity_join_by_brute_force(spark, settings):
     base = prose(9, 150).split()
     near = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 150, 5)]
     texts = [*near, prose(10), prose(10), None, "", "", "two words", "Two  words", *(prose(i) for i in range(20, 40))]
@@ -131,7 +134,7 @@ def test_similarity_join_by_brute_force(spark, block):
     for n in ties:
         words = prose(100 + n, 5 * n + 4).split()
         texts += [" ".join(words[: 4 * n + 4]), " ".join(words)]
-    rows = near_duplicates.join_similar(spark, frame(spark, texts), near_duplicates.JoinSettings(block=block)).collect()
+    rows = near_duplicates.join_similar(spark, frame(spark, texts), near_duplicates.JoinSettings(**settings)).collect()
     links = similar_by_force(texts)
     assert len(rows) == len(texts)
     found = {r["doc"]["doc_id"]: r for r in rows}
@@ -141,6 +144,44 @@ def test_similarity_join_by_brute_force(spark, block):
     assert len({r["class_id"] for r in rows}) == 1 + 1 + 3 + 1 + 20 + len(ties)
 
 
+def signatures_of(texts):
+    count = math.prod(near_duplicates.choose_bands(near_duplicates.JoinSettings()))
+    return np.array([near_duplicates.signature(near_duplicates.ngrams(t, 5), count).astype(np.uint8) for t in texts])
+
+
+def test_leaders_connect_all_close_signatures():
+    random = np.random.default_rng(5)
+    signatures = random.integers(0, 3, (6, 40), np.uint8).repeat(30, 0)
+    changed = random.random(signatures.shape) < random.random((len(signatures), 1)) / 2
+    signatures[changed] += 7
+    for unequal in (0, 5, 12, 20):
+        root = np.arange(len(signatures))
+        for member, leader in zip(*near_duplicates.leaders(signatures, unequal)):
+            root[root == root[member]] = root[leader]
+        close = (signatures[:, None] != signatures).sum(2) <= unequal
+        assert (root[:, None] == root)[close].all()
+
+
+def test_shared_boilerplate_makes_no_candidates():
+    boilerplate = prose(1, 100)
+    texts = [f"{boilerplate} {prose(i, 100)}" for i in range(2, 300)]
+    member, _ = near_duplicates.leaders(signatures_of(texts), near_duplicates.unequal_hashes(near_duplicates.JoinSettings()))
+    assert not len(member)
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    texts = []
+    for i in range(500):
+        words = prose(1000 + i, 54).split()
+        texts += [" ".join(words[:44]), " ".join(words)]  # 40 of 50 n-grams are shared
+    rows = near_duplicates.join_similar(spark, frame(spark, texts)).collect()
+    assert sum(r["n_links"] == 1 for r in rows) >= 998
+
+
+def test_similarity_join_without_rows(spark):
+    assert near_duplicates.join_similar(spark, frame(spark, [])).collect() == []
+
+
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     clean = [prose(i) for i in range(60)]
     texts = [*clean, clean[0], *("### ".join(prose(i).split()) for i in range(100, 120))]
