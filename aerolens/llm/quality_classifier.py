@@ -2,8 +2,8 @@
 
 Good documents are marked reliably, bad ones rarely and unevenly.  So the classifier
 learns from marked good texts (positives), from texts as they come (unlabelled) and
-from an estimate of the share of good texts.  It minimises the non-negative
-unbiased risk
+from an estimate of the share of good texts, the class prior, which needs no marked
+bad texts either.  It minimises the non-negative unbiased risk
 
     prior * E_pos[loss(+)] + max(0, E_unl[loss(-)] - prior * E_pos[loss(-)])
 
@@ -51,6 +51,7 @@ class LearningSettings:
     steps: int = 1500
     rate: float = 0.05
     decay: float = 1e-4
+    prior_rounds: int = 2
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,34 @@ def learn(positive: np.ndarray, unlabelled: np.ndarray, prior: float, settings:
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, settings: LearningSettings) -> float:
+    """The share of good texts among the unlabelled ones, without knowing any bad text.
+
+    A classifier learns to tell positives from unlabelled texts on one half of both.  On
+    the other half, the texts that it scores above some threshold are a share of the
+    positives and a smaller one of the unlabelled.  Where only good texts score that high,
+    the ratio of the two shares is the prior; elsewhere it is larger.  So the smallest ratio
+    counts, after an allowance for chance that grows as the shares shrink.  A classifier
+    learned with this prior separates better and gives the next estimate.  Each estimate
+    is the mean over both ways to use the halves.
+    """
+    prior = 0.5  # equal weights for both kinds make the risk that of telling them apart
+    if min(len(positive), len(unlabelled)) < 2:
+        return prior
+    for _ in range(settings.prior_rounds):
+        found = []
+        for own in (0, 1):
+            model = learn(positive[own::2], unlabelled[own::2], prior, settings)
+            pos, unl = (np.sort(model.score(x[1 - own :: 2])) for x in (positive, unlabelled))
+            thresholds = np.unique(pos)
+            share_pos, share_unl = (1 - np.searchsorted(x, thresholds) / len(x) for x in (pos, unl))
+            chance = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (pos, unl))
+            best = np.argmin((share_unl + chance) / share_pos)
+            found.append(share_unl[best] / share_pos[best])
+        prior = float(np.clip(np.mean(found), 0.01, 0.99))
+    return prior
+
+
 def held_out(doc_id: Column) -> Column:
     """The third of documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(True))
@@ -130,23 +159,22 @@ def learn_from_tables(docs: DataFrame, labels: DataFrame, settings: LearningSett
 
     Both samples are the documents with the smallest hash, at most
     ``settings.sample`` of each, so they do not depend on order or partitioning.
-    Held-out documents take no part.  The class prior is the share of good ones
-    among all learnable labels.  Without any good document every score is 0.5.
+    Held-out documents take no part, and neither do labels of bad documents.  Without
+    any good document every score is 0.5.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where(
-        ~held_out(F.col("doc_id")) & F.col("quality").isNotNull()
-    )
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    good = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where(~held_out(F.col("doc_id")) & (F.col("quality") == 1))
 
     def sample(ids: DataFrame) -> DataFrame:
         return ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample)
 
-    positive = _features_of(docs, sample(known.where("quality = 1"))) if prior else np.zeros((0, N_FEATURES))
+    positive = _features_of(docs, sample(good))
     if not len(positive):
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
     unlabelled = _features_of(docs, sample(docs.where(~held_out(F.col("doc_id")))))
-    return learn(positive, unlabelled, min(float(prior), 0.99), settings)
+    # The order of rows depends on their partitions, the halves of the estimate must not.
+    positive, unlabelled = (x[np.lexsort(x.T)] for x in (positive, unlabelled))
+    return learn(positive, unlabelled, estimate_prior(positive, unlabelled, settings), settings)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

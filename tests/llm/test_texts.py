@@ -75,6 +75,24 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.score_documents(docs, unlearned).first()["score"] == 0.5
 
 
+def test_classifier_needs_no_bad_labels(spark):
+    texts = [prose(i) if i % 4 else "### ".join(prose(i).split()) for i in range(800)]
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, 1) for i in range(800) if i % 4], "doc_id long, quality int")
+    rows = quality_classifier.score_documents(docs, quality_classifier.learn_from_tables(docs, labels)).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 4 > 0) for r in rows]) > 0.95
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_class_prior_from_positives_and_unlabelled(share):
+    random = np.random.default_rng(3)
+    good, bad = random.normal(1.5, 1, (6000, 4)), random.normal(-1.5, 1, (3000, 4))
+    n = int(3000 * share)
+    unlabelled = random.permutation(np.vstack([good[3000 : 3000 + n], bad[: 3000 - n]]))
+    found = quality_classifier.estimate_prior(good[:3000], unlabelled, quality_classifier.LearningSettings(steps=300))
+    assert abs(found - share) < 0.05
+
+
 def test_licences(spark):
     texts = [
         "Released under the MIT License. Again: under THE mit-license!",
