@@ -195,17 +195,20 @@ def leaders(signatures: np.ndarray, unequal: int) -> tuple[np.ndarray, np.ndarra
     The first member left leads.  Those very near to it need no leader any more; those
     up to ``unequal`` hashes farther are linked to it too, as they may be similar to one
     of the former.  The number of differing hashes is a distance, so no such pair is missed.
+    Leaders with a member in common are merged, so each member has one link at most.
     """
     near = unequal // 3
-    left = np.arange(len(signatures))
-    members, leading = [], []
+    left = first = np.arange(len(signatures))
     while len(left) > 1:
         distance = np.count_nonzero(signatures[left] != signatures[left[0]], axis=1)
-        linked = left[1:][distance[1:] <= near + unequal]
-        members.append(linked)
-        leading.append(np.full(len(linked), left[0]))
-        left = left[1:][distance[1:] > near]
-    return (np.concatenate(members), np.concatenate(leading)) if members else (left[:0], left[:0])
+        linked = left[distance <= near + unequal]
+        if len(linked) > 1:
+            merged = np.zeros(len(first), bool)
+            merged[first[linked]] = True
+            first = np.where(merged[first], merged.argmax(), first)
+        left = left[distance > near]
+    members = np.flatnonzero(first != np.arange(len(first)))
+    return members, first[members]
 
 
 def close_links(members: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -174,8 +174,9 @@ def test_leaders_connect_all_close_signatures():
     signatures[changed] += 7
     for unequal in (0, 5, 12, 20):
         root = np.arange(len(signatures))
-        for member, leader in zip(*near_duplicates.leaders(signatures, unequal)):
-            root[root == root[member]] = root[leader]
+        member, leader = near_duplicates.leaders(signatures, unequal)
+        assert len(set(member)) == len(member)
+        root[member] = leader
         close = (signatures[:, None] != signatures).sum(2) <= unequal
         assert (root[:, None] == root)[close].all()
 
