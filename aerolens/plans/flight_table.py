@@ -24,7 +24,7 @@ _SCHEMA = (
 
 def canonical_code(code: Column) -> Column:
     """A code without white space and control characters around it, in capitals; null if nothing is left."""
-    trimmed = F.regexp_replace(code, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    trimmed = F.btrim(code, F.lit("".join(map(chr, range(0x21)))))
     return F.nullif(F.translate(trimmed, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), F.lit(""))
 
 

@@ -108,7 +108,8 @@ def route_timetable(records: DataFrame) -> DataFrame:
 
 def stamp_instant(stamp: Column) -> Column:
     """A stamp as an instant; one without a zone is UTC, any other shape is null."""
-    zoned = F.when(stamp.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), stamp).otherwise(F.concat(stamp, F.lit("Z")))
+    has_zone = stamp.endswith("Z") | F.substring(stamp, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, stamp).otherwise(F.concat(stamp, F.lit("Z")))
     return F.when(stamp.rlike(_STAMP), zoned.try_cast("timestamp"))
 
 

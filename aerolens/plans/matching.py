@@ -5,8 +5,10 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, iso_date
@@ -16,7 +18,6 @@ from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports, receipt_
 from aerolens.schema import ARRIVALS, CANCELLED, DEPARTURES
 
 HOUR = 3_600_000_000
-DAY = 24 * HOUR
 
 
 # -- retimed flights ------------------------------------------------------------------------------
@@ -115,103 +116,103 @@ def retimed_flights(records: DataFrame, longest_hours: int = 3) -> DataFrame:
 
 
 def _fleet_flights(records: DataFrame) -> DataFrame:
-    """Flights at the home airport per airline and aircraft type that were not cancelled in the end."""
-    way = direction()
-    leaves = way == DEPARTURES
-    side = F.when(leaves, fl("departure.scheduled")).when(way == ARRIVALS, fl("arrival.scheduled"))
-    remote = F.when(leaves, fl("arrivalAirport")).when(way == ARRIVALS, fl("departureAirport"))
-    status = canonical_code(fl("flightStatus"))
-    flights = records.select(
-        canonical_code(fl("operatingAirline.iataCode")).alias("iataCode"),
-        canonical_code(fl("aircraftType.icaoCode")).alias("icaoCode"),
-        leaves.alias("leaves"),
-        F.unix_micros(stamp_instant(side)).alias("at"),
-        canonical_code(remote).alias("airport"),
-        F.struct("received_at", status.isNotNull().alias("known"), status.alias("status")).alias("latest"),
-    ).dropna(subset=["iataCode", "icaoCode", "leaves", "at", "airport"])
-    latest = flights.groupBy("iataCode", "icaoCode", "leaves", "at", "airport").agg(F.max("latest").alias("latest"))
-    return latest.where(~F.col("latest.status").eqNullSafe(F.lit(CANCELLED))).drop("latest")
+    """Flights at the home airport per airline and aircraft type that were not cancelled in the end.
 
+    The latest status wins, at one moment the largest.  Receipt time and the status's place
+    before, at or after "cancelled" make one number, whose maximum needs no sorting.
+    """
+    status = F.col("status")
+    place = F.when(status > CANCELLED, 3).when(status == CANCELLED, 2).when(status.isNotNull(), 1).otherwise(0)
 
-def aircraft_turnarounds(records: DataFrame, longest_hours: int = 24) -> DataFrame:
-    """Pair each arrival with the departure that takes its aircraft on, first in, first out.
+    def side(way: str, time: str, remote: str) -> DataFrame:
+        return records.where(direction() == way).select(
+            canonical_code(fl("operatingAirline.iataCode")).alias("iataCode"),
+            canonical_code(fl("aircraftType.icaoCode")).alias("icaoCode"),
+            F.lit(way == DEPARTURES).alias("leaves"),
+            F.unix_micros(stamp_instant(fl(time))).alias("at"),
+            canonical_code(fl(remote)).alias("airport"),
+            "received_at",
+            canonical_code(fl("flightStatus")).alias("status"),
+        )
 
-    Number a fleet's arrivals in time order.  A departure takes the next arrival not taken,
-    but none before number ``low``, as those waited too long, and none from ``high`` on, as
-    those come later.  So with ``next`` as the number of the next free arrival, each departure
-    makes it ``min(max(next, low) + 1, high)``.  A row of such steps is again one step of
-    the kind ``min(max(next + add, low), high)``.  That lets every hour be summed up on its
-    own; the few hours of a fleet are then run through in order, and each hour's departures
-    take their arrivals from where it starts.
-    """
-    fleet, longest = ["iataCode", "icaoCode"], longest_hours * HOUR
-    flights = _fleet_flights(records)
-    # What an arrival counts for, and two probes per departure: arrivals before it, and those gone too long.
-    events = flights.select(
-        *fleet, "leaves", "at", "airport",
-        F.explode(
-            F.when(F.col("leaves"), F.array(F.struct(F.col("at").alias("when"), F.lit(1).alias("kind")), F.struct((F.col("at") - longest).alias("when"), F.lit(0).alias("kind"))))
-            .otherwise(F.array(F.struct(F.col("at").alias("when"), F.lit(2).alias("kind"))))
-        ).alias("event"),
-    ).select(*fleet, "leaves", "at", "airport", "event.*").withColumn("hour", F.floor(F.col("when") / F.lit(HOUR)))
-    arrives = F.when(F.col("kind") == 2, 1).otherwise(0)
-    earlier = Window.partitionBy(*fleet).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = events.groupBy(*fleet, "hour").agg(F.sum(arrives).alias("n")).select(*fleet, "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*fleet, "hour").orderBy("when", "kind", "airport").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = events.withColumn("within", F.sum(arrives).over(within)).join(hours, [*fleet, "hour"]).withColumn("number", F.col("before") + F.col("within"))
-
-    arrivals = numbered.where("kind = 2").select(*fleet, (F.col("number") - 1).alias("number"), F.col("airport").alias("fromAirport"), F.col("at").alias("arrival"))
-    low, high = (F.max(F.when(F.col("kind") == kind, F.col("number"))).alias(name) for kind, name in ((0, "low"), (1, "high")))
-    departures = numbered.where("kind < 2").groupBy(*fleet, "at", "airport").agg(low, high)
-    steps = departures.groupBy(*fleet, F.floor(F.col("at") / F.lit(HOUR)).alias("hour")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "airport", "low", "high"))).alias("departures")
-    )
+    flights = side(DEPARTURES, "departure.scheduled", "arrivalAirport").unionByName(side(ARRIVALS, "arrival.scheduled", "departureAirport"))
+    # Incomplete flights have no latest status and so drop out; a filter on them here would clean all codes twice.
+    complete = F.col("iataCode").isNotNull() & F.col("icaoCode").isNotNull() & F.col("at").isNotNull() & F.col("airport").isNotNull()
+    latest = F.max(F.when(complete, F.unix_micros("received_at") * 4 + place)).alias("latest")
+    flights = flights.groupBy("iataCode", "icaoCode", "leaves", "at", "airport").agg(latest)
+    return flights.where(F.pmod("latest", F.lit(4)) != 2).drop("latest")
 
-    def step(free: Column, low: Column, high: Column) -> Column:
-        return F.least(F.greatest(free, low), high)
 
-    def joined(total: Column, one: Column) -> Column:
-        """The steps so far and one departure more, as one step."""
-        lower, upper = one["low"] + 1, one["high"]
-        return F.struct(
-            (total["add"] + 1).alias("add"),
-            step(total["low"] + 1, lower, upper).alias("low"),
-            step(total["high"] + 1, lower, upper).alias("high"),
-        )
+def take_in_turn(free: int, gone: list[int], come: list[int]) -> tuple[list[int | None], int]:
+    """The number of the arrival that each departure takes, if any, and that of the next free one.
 
-    none = F.struct(F.lit(0).cast("long").alias("add"), F.lit(-DAY).cast("long").alias("low"), F.lit(1 << 62).alias("high"))
-    summed = steps.withColumn("total", F.aggregate("departures", none, joined))
-    # One row per fleet with an entry per hour: the number of the free arrival when each hour starts.
-    ordered = summed.groupBy(*fleet).agg(F.sort_array(F.collect_list(F.struct("hour", "total"))).alias("hours"))
+    Arrivals are numbered in time order.  Those before number ``gone`` have waited too long
+    for a departure, those from number ``come`` on arrive too late for it.
+    """
+    taken: list[int | None] = []
+    for first, end in zip(gone, come):
+        free = max(free, first)
+        taken.append(free if free < end else None)
+        free = min(free + 1, end)
+    return taken, free
 
-    def run_hours(found: Column, hour: Column) -> Column:
-        total = hour["total"]
-        return F.struct(
-            step(found["free"] + total["add"], total["low"], total["high"]).alias("free"),
-            F.concat(found["starts"], F.array(F.struct(hour["hour"].alias("hour"), found["free"].alias("free")))).alias("starts"),
-        )
 
-    start = F.struct(F.lit(0).cast("long").alias("free"), F.array().cast("array<struct<hour: bigint, free: bigint>>").alias("starts"))
-    starts = ordered.select(*fleet, F.inline(F.aggregate("hours", start, run_hours, lambda found: found["starts"])))
+def aircraft_turnarounds(records: DataFrame, longest_hours: int = 24) -> DataFrame:
+    """Pair each arrival with the departure that takes its aircraft on, first in, first out.
 
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, taken = [], []
-            for row, (free, departures) in enumerate(zip(batch.column("free").to_pylist(), batch.column("departures").to_pylist())):
-                for one in departures:
-                    number = max(free, one["low"])
-                    free = min(number + 1, one["high"])
-                    rows.append(row)
-                    taken.append({"departure": one["at"], "toAirport": one["airport"], "number": number if number < one["high"] else None})
-            kept = batch.select(fleet).take(pa.array(rows, pa.int64()))
-            added = pa.array(taken, pa.struct([("departure", pa.int64()), ("toAirport", pa.string()), ("number", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*kept.columns, *added.flatten()], [*fleet, "departure", "toAirport", "number"])
+    A fleet's time is cut into spans as long as an aircraft may wait, so a span's departures
+    take arrivals of that span and the one before only.  All that a span needs to know of
+    earlier ones is how many arrivals of the span before are taken.  With ``taken`` of them, it
+    leaves ``min(max(taken + add, low), high)`` of its own taken.  These three numbers per span
+    are found first, then run through in order, and then every span is paired on its own.
+    """
+    span, longest = ["iataCode", "icaoCode", "span"], longest_hours * HOUR
+    own = F.floor(F.col("at") / F.lit(longest))
+    flights = _fleet_flights(records).select(
+        "iataCode", "icaoCode", "leaves", "at", "airport", F.explode(F.when(F.col("leaves"), F.array(own)).otherwise(F.array(own, own + 1))).alias("span")
+    )
 
-    leaving = steps.join(starts, [*fleet, "hour"]).select(*fleet, "free", "departures").mapInArrow(
-        take, "iataCode string, icaoCode string, departure long, toAirport string, number long"
+    def queue(key: tuple, rows: pa.Table) -> tuple[pa.Table, pa.Table, int, list[int], list[int]]:
+        """A span's arrivals and departures, the number of arrivals of the span before, and which each departure can take."""
+        rows = rows.select(["leaves", "at", "airport"]).sort_by([("at", "ascending"), ("airport", "ascending")])
+        arrivals, departures = rows.filter(pc.invert(rows["leaves"])), rows.filter(rows["leaves"])
+        arrived, left = arrivals["at"].to_numpy(), departures["at"].to_numpy()
+        before = int(np.searchsorted(arrived, key[2].as_py() * longest))
+        return arrivals, departures, before, np.searchsorted(arrived, left - longest).tolist(), np.searchsorted(arrived, left).tolist()
+
+    def sum_up(key: tuple, rows: pa.Table) -> pa.Table:
+        _, departures, before, gone, come = queue(key, rows)
+        low, high = (max(take_in_turn(taken, gone, come)[1] - before, 0) for taken in (0, before))
+        sums = {"add": departures.num_rows - before, "low": low, "high": high}
+        return pa.table({name: [value.as_py()] for name, value in zip(span, key)} | {name: pa.array([n], pa.int64()) for name, n in sums.items()})
+
+    def run_through(key: tuple, spans: pa.Table) -> pa.Table:
+        spans, taken, starts = spans.sort_by("span"), 0, []
+        for add, low, high in zip(*(spans[name].to_pylist() for name in ("add", "low", "high"))):
+            starts.append(taken)
+            taken = min(max(taken + add, low), high)
+        return spans.select(span).append_column("taken", pa.array(starts, pa.int64()))
+
+    def pair(key: tuple, rows: pa.Table, start: pa.Table) -> pa.Table:
+        arrivals, departures, before, gone, come = queue(key, rows)
+        taken = start["taken"][0].as_py()
+        numbers, _ = take_in_turn(taken, gone, come)
+        # What is left of the span before has waited too long for any later departure.
+        left = sorted(set(range(taken, before)).difference(numbers))
+        arrival = arrivals.take(pa.array(numbers + left, pa.int64()))
+        departure = departures.take(pa.array([*range(len(numbers)), *[None] * len(left)], pa.int64()))
+        fleet = {name: pa.repeat(value, len(arrival)) for name, value in zip(span[:2], key)}
+        return pa.table(fleet | {"fromAirport": arrival["airport"], "arrival": arrival["at"], "toAirport": departure["airport"], "departure": departure["at"]})
+
+    names = "iataCode string, icaoCode string"
+    sums = flights.groupBy(*span).applyInArrow(sum_up, f"{names}, span long, add long, low long, high long")
+    starts = sums.groupBy("iataCode", "icaoCode").applyInArrow(run_through, f"{names}, span long, taken long")
+    pairs = flights.groupBy(*span).cogroup(starts.groupBy(*span)).applyInArrow(
+        pair, f"{names}, fromAirport string, arrival long, toAirport string, departure long"
     )
-    return arrivals.join(leaving, [*fleet, "number"], "full").select(
-        *fleet,
+    return pairs.select(
+        "iataCode",
+        "icaoCode",
         "fromAirport",
         F.timestamp_micros("arrival").alias("arrivalTime"),
         "toAirport",

@@ -148,3 +148,11 @@ def test_known_statuses_in_runs_of_any_length(spark, data_root, seconds):
     for r in got:
         since = max((p for p in periods if p[0] <= r.received_at), default=(None, None))
         assert (r.knownSince, r.knownStatus or "") == (since[0], since[1] or "")
+
+
+def test_a_fleet_s_flights_are_found_without_sorting_its_records(spark):
+    """A latest status that is a text makes Spark sort all records by flight first."""
+    records = spark.createDataFrame([record("ARRIVALS", "CDG", 0, 0), record("DEPARTURES", "JFK", 60, 0)], RECORDS)
+    turnarounds = matching.aircraft_turnarounds(records)
+    assert "SortAggregate" not in turnarounds._jdf.queryExecution().executedPlan().toString()
+    assert [r.groundMinutes for r in turnarounds.collect()] == [60]
