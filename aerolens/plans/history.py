@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import flat_scheduled, fl, iso_date, present, utc_date
@@ -29,14 +31,54 @@ def _beside(rows: DataFrame, value: str, name: str, later: bool) -> DataFrame:
     return marked.where(F.col(name).isNotNull()).unionByName(edges).drop("edge")
 
 
+def crowded_flights(*reports: DataFrame) -> Column | None:
+    """A condition that holds for every flight with more than a hundredth of all rows; None if no flight has so many.
+
+    Rows are counted by a hash of their flight, so some small flights may be among them.
+    """
+    slot = F.pmod(F.xxhash64(*FLIGHT_IDENTITY), F.lit(4096))
+    counts: Counter[int] = Counter()
+    for rows in reports:
+        counts.update({r["slot"]: r["count"] for r in rows.groupBy(slot.alias("slot")).count().collect()})
+    crowded = [number for number, rows in counts.items() if 100 * rows > counts.total()]
+    return slot.isin(crowded) if crowded else None
+
+
+def with_status_begins(reports: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Mark the reports with which a status begins, and return the order of each flight's rows that they are marked in.
+
+    Rows that are ``timed`` only stand in that order, after the reports of their moment.
+    The flight's hash leads the order, as whole numbers are far quicker to sort than texts.
+    """
+    order = Window.partitionBy("hash", *FLIGHT_IDENTITY).orderBy("received_at", "timed", "flightStatus")
+    here = F.struct("received_at", "timed")
+    # Of several reports at one moment the last one counts, which has the largest status.
+    counts = ~F.col("timed") & ~F.lead(here).over(order).eqNullSafe(here)
+    before = F.last(F.when(F.col("counts"), F.struct("flightStatus")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    unchanged = F.col("before").isNotNull() & F.col("before.flightStatus").eqNullSafe(F.col("flightStatus"))
+    rows = reports.withColumn("hash", F.xxhash64(*FLIGHT_IDENTITY)).withColumn("counts", counts).withColumn("before", before)
+    return rows.withColumn("begins", F.col("counts") & ~unchanged).drop("counts", "before"), order
+
+
 def flight_status_history(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per flight, the periods in which one status was known: ``validFrom`` to ``validTo``.
 
     Receipts at one moment count as one, so repeated records change nothing.  The
-    last period of a flight has no end.  Flights are cut into runs of
-    ``bucket_seconds`` of receipt time, which changes no result.
+    last period of a flight has no end.  Flights with a large share of all rows are cut
+    into runs of ``bucket_seconds`` of receipt time, which changes no result.
     """
-    moments = identified_reports(records).groupBy(*FLIGHT_IDENTITY, "received_at").agg(F.max("flightStatus").alias("flightStatus"))
+    reports = identified_reports(records)
+    crowded = crowded_flights(reports)
+    marked, order = with_status_begins((reports if crowded is None else reports.where(~crowded)).withColumn("timed", F.lit(False)))
+    periods = marked.where("begins").select(
+        *FLIGHT_IDENTITY, "flightStatus", F.col("received_at").alias("validFrom"), F.lead("received_at").over(order).alias("validTo")
+    )
+    return periods if crowded is None else periods.unionByName(status_history_in_runs(reports.where(crowded), bucket_seconds))
+
+
+def status_history_in_runs(reports: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """The same periods for flights with very many reports, each cut into runs of receipt time."""
+    moments = reports.groupBy(*FLIGHT_IDENTITY, "received_at").agg(F.max("flightStatus").alias("flightStatus"))
     moments = moments.withColumn("run", receipt_run(bucket_seconds))
     unchanged = F.col("before").isNotNull() & F.col("before.flightStatus").eqNullSafe(F.col("flightStatus"))
     starts = _beside(moments, "flightStatus", "before", later=False).where(~unchanged).drop("before")

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import direction, fl, iso_date
 from aerolens.plans.flight_table import canonical_code
-from aerolens.plans.history import FLIGHT_STATUS_HISTORY_SQL, flight_status_history, stamp_instant
+from aerolens.plans.history import (
+    FLIGHT_STATUS_HISTORY_SQL,
+    crowded_flights,
+    stamp_instant,
+    status_history_in_runs,
+    with_status_begins,
+)
 from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports, receipt_run
 from aerolens.schema import ARRIVALS, CANCELLED, DEPARTURES
 
@@ -227,15 +233,29 @@ def aircraft_turnarounds(records: DataFrame, longest_hours: int = 24) -> DataFra
 def status_when_timed(timed: DataFrame, records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every timed record with the status known for its flight when it was received, and since when.
 
-    Records and status periods of a flight are put in one row of time, where each record
-    takes the period begun last.  A flight with a large share of all rows is cut into runs of
-    ``bucket_seconds``; what a run's records don't find in it comes from the runs before.
+    Records and reports of a flight are put in one row of time, where each record takes the
+    status begun last.  Only flights with a large share of all rows are cut into runs of
+    ``bucket_seconds``, which changes no result.
     """
-    known = F.struct(F.col("flightStatus").alias("knownStatus"), F.col("validFrom").alias("knownSince")).alias("known")
-    periods = flight_status_history(records).select(*FLIGHT_IDENTITY, F.col("validFrom").alias("received_at"), known)
     own = timed.where(F.col("flight").isNotNull()).select("*", F.struct("file_name", fl("flightStatus").alias("flightStatus")).alias("own"))
-    reports = identified_reports(own, "own").drop("flightStatus")
-    together = reports.unionByName(periods, allowMissingColumns=True).withColumn("run", receipt_run(bucket_seconds))
+    asked, reports = identified_reports(own, "own").drop("flightStatus"), identified_reports(records)
+    crowded = crowded_flights(asked, reports)
+    few_asked, few_reports = (asked, reports) if crowded is None else (asked.where(~crowded), reports.where(~crowded))
+    together = few_reports.withColumn("timed", F.lit(False)).unionByName(few_asked.withColumn("timed", F.lit(True)), allowMissingColumns=True)
+    marked, order = with_status_begins(together)
+    begun = F.when(F.col("begins"), F.struct(F.col("flightStatus").alias("knownStatus"), F.col("received_at").alias("knownSince")))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = marked.withColumn("found", F.last(begun, ignorenulls=True).over(so_far)).where("timed").select(
+        *FLIGHT_IDENTITY, "own.file_name", "received_at", "own.flightStatus", "found.knownStatus", "found.knownSince"
+    )
+    return found if crowded is None else found.unionByName(_status_in_runs(asked.where(crowded), reports.where(crowded), bucket_seconds))
+
+
+def _status_in_runs(asked: DataFrame, reports: DataFrame, bucket_seconds: int) -> DataFrame:
+    """The same for flights with very many rows: what a run's records don't find in it comes from the runs before."""
+    known = F.struct(F.col("flightStatus").alias("knownStatus"), F.col("validFrom").alias("knownSince")).alias("known")
+    periods = status_history_in_runs(reports).select(*FLIGHT_IDENTITY, F.col("validFrom").alias("received_at"), known)
+    together = asked.unionByName(periods, allowMissingColumns=True).withColumn("run", receipt_run(bucket_seconds))
 
     # A period begun at the very moment of a record counts.
     so_far = Window.partitionBy(*FLIGHT_IDENTITY, "run").orderBy("received_at", F.col("own").isNotNull())

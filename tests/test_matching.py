@@ -156,3 +156,14 @@ def test_a_fleet_s_flights_are_found_without_sorting_its_records(spark):
     turnarounds = matching.aircraft_turnarounds(records)
     assert "SortAggregate" not in turnarounds._jdf.queryExecution().executedPlan().toString()
     assert [r.groundMinutes for r in turnarounds.collect()] == [60]
+
+
+def test_known_statuses_of_many_small_flights_take_one_shuffle(spark):
+    rows = [record("DEPARTURES", f"X{n}", n, minute, status) for n in range(400) for minute, status in ((0, "B"), (5, "B"), (5, "S"), (9, "S"))]
+    records = spark.createDataFrame(rows, RECORDS)
+    known = matching.status_when_timed(records, records)
+    assert known._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {(r.received_at, r.knownStatus, r.knownSince) for r in known.collect()}
+    assert {tuple(map(H._norm, row)) for row in got} == {
+        tuple(map(H._norm, row)) for row in ((at(0), "B", at(0)), (at(5), "S", at(5)), (at(9), "S", at(5)))
+    }
