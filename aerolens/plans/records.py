@@ -1,9 +1,9 @@
 """Record-level operations: flattening, repeats, deduplication, status history, sampling.
 
 A record is compared by its leaf columns: nulls equal nulls, gates element by
-element in order, text exact.  Deduplication and repeat counting are hash
-aggregates over those columns with map-side combining, so a record repeated
-millions of times is collapsed before the shuffle.
+element in order, text exact.  Deduplication and repeat counting deal the records
+out by those columns first and compare them then: most records are no copies, and
+looking for copies before would only hold a whole input split in memory.
 """
 
 from __future__ import annotations
@@ -24,6 +24,15 @@ FLIGHT_IDENTITY = [
 ]
 
 
+#: Spark writes rows for up to so many tasks straight to their files, without sorting them in memory.
+COMPARING_TASKS = 200
+
+
+def copies_together(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt out so that those equal in ``columns`` meet in one of many small tasks."""
+    return rows.repartition(COMPARING_TASKS, *columns)
+
+
 def as_leaves(records: DataFrame, keep: tuple[str, ...] = ("file_name", "received_at")) -> DataFrame:
     """Feed records with ``flight`` spread into its twelve leaf columns."""
     return records.select(*keep, *leaf_columns())
@@ -37,7 +46,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
 def repeated_records_report(records: DataFrame) -> DataFrame:
     """Records present on two or more rows, with their number of copies and of files."""
     leaves = as_leaves(records.where(F.col("flight").isNotNull()), ("file_name",))
-    per_file = leaves.groupBy(*LEAF_COLUMNS, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    per_file = copies_together(leaves, *LEAF_COLUMNS).groupBy(*LEAF_COLUMNS, "file_name").agg(F.count(F.lit(1)).alias("n"))
     per_record = per_file.groupBy(*LEAF_COLUMNS).agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files")
     )
@@ -46,7 +55,8 @@ def repeated_records_report(records: DataFrame) -> DataFrame:
 
 def dedup_feed_records(records: DataFrame) -> DataFrame:
     """One row per distinct (file, receipt time, record)."""
-    return as_leaves(records).distinct()
+    leaves = as_leaves(records)
+    return copies_together(leaves, *leaves.columns).distinct()
 
 
 def _identity_columns() -> list:

@@ -75,3 +75,11 @@ def test_status_periods_survive_a_hot_flight_split_into_runs(spark):
         want.update((*flight, moments[a], a, b) for a, b in zip(starts, [*starts[1:], None]))
     for seconds in (60, 600, 86_400):
         assert Counter(tuple(r) for r in history.flight_status_history(df, bucket_seconds=seconds).collect()) == want
+
+
+def test_records_are_dealt_out_before_copies_are_looked_for(spark):
+    """Comparing them first would hold a whole input split in a task's memory."""
+    rows = made_up_receipts(spark, 50)
+    for compared in (records.dedup_feed_records(rows), records.repeated_records_report(rows)):
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
