@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.functions.columns import fl, is_departure_file, leaf_columns, present, scheduled_instant
+from aerolens.plans.records import copies_together
 from aerolens.schema import CANCELLED, FLAT_COLUMNS, LEAF_COLUMNS, RAW, RECORDS
 from aerolens.sources import feed_text
 from aerolens.sources.versions import exists
@@ -230,7 +231,7 @@ def read_flatten_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def first_copies(stream: DataFrame) -> DataFrame:
     rows = stream.where(F.col("flight").isNotNull()).select("file_name", "received_at", *leaf_columns())
-    return rows.groupBy(*LEAF_COLUMNS).agg(F.min(F.struct("received_at", "file_name")).alias("first"))
+    return copies_together(rows, *LEAF_COLUMNS).groupBy(*LEAF_COLUMNS).agg(F.min(F.struct("received_at", "file_name")).alias("first"))
 
 
 def run_dedup(stream: DataFrame, work_dir: str, trigger: dict | None = None):
@@ -249,7 +250,7 @@ def read_dedup(spark: SparkSession, work_dir: str) -> DataFrame:
     if not exists(spark, sink):
         return spark.createDataFrame([], RECORDS).select("file_name", "received_at", *leaf_columns())
     batches = spark.read.parquet(sink)
-    firsts = batches.groupBy(*LEAF_COLUMNS).agg(F.min("first").alias("first"))
+    firsts = copies_together(batches, *LEAF_COLUMNS).groupBy(*LEAF_COLUMNS).agg(F.min("first").alias("first"))
     return firsts.select("first.file_name", "first.received_at", *LEAF_COLUMNS)
 
 

@@ -181,3 +181,10 @@ def test_dedup_without_input_has_all_columns(spark, scratch):
     from aerolens.schema import LEAF_COLUMNS
 
     assert feed_streams.read_dedup(spark, scratch).columns == ["file_name", "received_at", *LEAF_COLUMNS]
+
+
+def test_first_copies_are_looked_for_in_small_tasks(spark, data_root):
+    """Records are dealt out before they are compared, so that no task holds a whole input split."""
+    first = feed_streams.first_copies(spark.read.parquet(f"{data_root}/sf0.001/flight_records.parquet"))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
