Streamed deduplication (streaming_dedup_records): merge records only across batches

Symptom: streaming_dedup_records shuffled 507 MB for 58 MB of flight records.
Evidence: the stream dealt out all records to find copies (263 MB), and the reader dealt out its result once more (244 MB) although a batch already holds each record once.
Fix: the reader returns a single batch as it is and compares records again only when the stream has written several batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1170 s, shuffle 4.95 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8057 -> 6389 s, shuffle 28.64 -> 15.74 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 7.36 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1520 -> 1282 s, shuffle 4.95 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -238,7 +238,8 @@ def run_dedup(stream: DataFrame, work_dir: str, trigger: dict | None = None):
     """Keep, per distinct record, its earliest receipt (and smallest file name at that time).
 
     Each batch is reduced to its first copies and written; the reader reduces the
-    batches again.  So the stream holds no state, however many records it has seen.
+    batches again if there are several.  So the stream holds no state, however many
+    records it has seen.
     """
     write = _batch_writer(os.path.join(work_dir, "sink"))
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(first_copies(batch), batch_id))
@@ -249,8 +250,10 @@ def read_dedup(spark: SparkSession, work_dir: str) -> DataFrame:
     sink = os.path.join(work_dir, "sink")
     if not exists(spark, sink):
         return spark.createDataFrame([], RECORDS).select("file_name", "received_at", *leaf_columns())
-    batches = spark.read.parquet(sink)
-    firsts = copies_together(batches, *LEAF_COLUMNS).groupBy(*LEAF_COLUMNS).agg(F.min("first").alias("first"))
+    firsts = spark.read.parquet(sink)
+    # A batch holds each record once, so only records of different batches need comparing.
+    if len({os.path.dirname(file) for file in firsts.inputFiles()}) > 1:
+        firsts = copies_together(firsts, *LEAF_COLUMNS).groupBy(*LEAF_COLUMNS).agg(F.min("first").alias("first"))
     return firsts.select("first.file_name", "first.received_at", *LEAF_COLUMNS)
 
 

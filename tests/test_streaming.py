@@ -80,6 +80,28 @@ def test_dedup_keeps_the_earliest_copy(spark, records, staged):
     assert H.same_bag(H.rows_of_spark(got), H.rows_of_spark(batch))
 
 
+def test_dedup_compares_records_again_only_across_batches(spark, scratch):
+    """What one batch has written is returned without a shuffle; a second batch may bring copies of it."""
+    noon = dt.datetime(2025, 3, 1, 12)
+    one = '{"flight":{"originDate":"2025-03-01","departure":{"gates":[{"gate":"A1"},{"gate":null}]}}}'
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+
+    def deliver(*rows):
+        df = spark.createDataFrame(rows, "file_name string, received_at timestamp, value string")
+        df.select("file_name", "received_at", F.from_json("value", RAW).getField("flight").alias("flight")).coalesce(1).write.mode("append").parquet(inbox)
+        feed_streams.run_dedup(feed_streams.read_stream(spark, inbox, RECORDS), work)
+        found = feed_streams.read_dedup(spark, work)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        return sorted((r.file_name, r.received_at, r.originDate, r.gates) for r in found.collect()), "Exchange" in plan
+
+    # Made-up records: copies in one batch, records without any member, and a line without a flight.
+    got = deliver(("b.json", noon, one), ("a.json", noon, one), ("c.json", noon, '{"flight":{}}'), ("d.json", noon, '{"flight":{}}'), ("e.json", noon, "{}"))
+    assert got == ([("a.json", noon, "2025-03-01", ["A1", None]), ("c.json", noon, None, None)], False)
+    earlier = noon - dt.timedelta(hours=1)
+    got = deliver(("f.json", earlier, one), ("g.json", noon, '{"flight":{}}'))
+    assert got == ([("c.json", noon, None, None), ("f.json", earlier, "2025-03-01", ["A1", None])], True)
+
+
 def test_feed_flatten_stream_processes_each_file_once(spark, data_root, scratch):
     lines = spark.read.parquet(f"{data_root}/sf0.001/feed_lines.parquet")
     parts = split_into_files(lines, os.path.join(scratch, "staging"), 3)
