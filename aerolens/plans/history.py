@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import flat_scheduled, fl, iso_date, present, utc_date
-from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports, receipt_run
+from aerolens.plans.records import FLIGHT_IDENTITY, crowded_flights, identified_reports, receipt_run
 from aerolens.schema import CANCELLED
 
 _STAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
@@ -31,19 +29,6 @@ def _beside(rows: DataFrame, value: str, name: str, later: bool) -> DataFrame:
     return marked.where(F.col(name).isNotNull()).unionByName(edges).drop("edge")
 
 
-def crowded_flights(*reports: DataFrame) -> Column | None:
-    """A condition that holds for every flight with more than a hundredth of all rows; None if no flight has so many.
-
-    Rows are counted by a hash of their flight, so some small flights may be among them.
-    """
-    slot = F.pmod(F.xxhash64(*FLIGHT_IDENTITY), F.lit(4096))
-    counts: Counter[int] = Counter()
-    for rows in reports:
-        counts.update({r["slot"]: r["count"] for r in rows.groupBy(slot.alias("slot")).count().collect()})
-    crowded = [number for number, rows in counts.items() if 100 * rows > counts.total()]
-    return slot.isin(crowded) if crowded else None
-
-
 def with_status_begins(reports: DataFrame) -> tuple[DataFrame, WindowSpec]:
     """Mark the reports with which a status begins, and return the order of each flight's rows that they are marked in.
 

@@ -15,12 +15,11 @@ from aerolens.functions.columns import direction, fl, iso_date
 from aerolens.plans.flight_table import canonical_code
 from aerolens.plans.history import (
     FLIGHT_STATUS_HISTORY_SQL,
-    crowded_flights,
     stamp_instant,
     status_history_in_runs,
     with_status_begins,
 )
-from aerolens.plans.records import FLIGHT_IDENTITY, identified_reports, receipt_run
+from aerolens.plans.records import FLIGHT_IDENTITY, crowded_flights, identified_reports, receipt_run
 from aerolens.schema import ARRIVALS, CANCELLED, DEPARTURES
 
 HOUR = 3_600_000_000

Status transitions (status_transitions): order each flight's receipts after one narrow shuffle

Symptom: status_transitions shuffled 378 MB for 58 MB of flight records, and read 524 MB.
Evidence: repeats were removed in one shuffle, every flight was cut into one-minute runs in a second, and the runs were joined up in a third; repeats and file names change no count, and only flights with a large share of all rows need runs.
Fix: flights are dealt out once, without file names and without removing repeats; only flights with over a hundredth of all rows are still cut into runs, found by counting rows per hash of the flight, which reads the table once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 467 s, shuffle 4.42 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 109 MB; at 6 GB of input CPU 8555 -> 1832 s, shuffle 25.21 -> 7.60 GB, spill 6.11 -> 0.00 GB, read 2.72 -> 3.78 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 1471 -> 427 s, shuffle 4.42 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 738 -> 109 MB.

@@ -8,6 +8,8 @@ looking for copies before would only hold a whole input split in memory.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,44 @@ def identified_reports(records: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def _rows_by_slot(*reports: DataFrame) -> Counter[int]:
+    """The number of rows per hash slot of their flight."""
+    counts: Counter[int] = Counter()
+    for rows in reports:
+        counts.update({r["slot"]: r["count"] for r in rows.groupBy(_flight_slot().alias("slot")).count().collect()})
+    return counts
+
+
+def _flight_slot() -> Column:
+    return F.pmod(F.xxhash64(*FLIGHT_IDENTITY), F.lit(4096))
+
+
+def _in_crowded_slots(counts: Counter[int]) -> Column | None:
+    crowded = [number for number, rows in counts.items() if 100 * rows > counts.total()]
+    return _flight_slot().isin(crowded) if crowded else None
+
+
+def crowded_flights(*reports: DataFrame) -> Column | None:
+    """A condition that holds for every flight with more than a hundredth of all rows; None if no flight has so many.
+
+    Rows are counted by a hash of their flight, so some small flights may be among them.
+    """
+    return _in_crowded_slots(_rows_by_slot(*reports))
+
+
+def flights_together(reports: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The reports dealt out so that each flight's meet in one small task, without those of crowded flights, which come second.
+
+    The second is None if no flight is crowded.  Tasks take 50,000 rows each; from
+    ``COMPARING_TASKS`` tasks on they grow, and their number rises again at a million rows each.
+    """
+    counts = _rows_by_slot(reports)
+    tasks = max(min(COMPARING_TASKS, 1 + counts.total() // 50_000), counts.total() // 1_000_000)
+    crowded = _in_crowded_slots(counts)
+    few = reports if crowded is None else reports.where(~crowded)
+    return few.repartition(tasks, *FLIGHT_IDENTITY), None if crowded is None else reports.where(crowded)
+
+
 def latest_status_per_flight(records: DataFrame) -> DataFrame:
     """Per flight, the status of its most recent receipt and how many statuses it had.
 
@@ -113,47 +153,53 @@ def receipt_run(bucket_seconds: int) -> Column:
 def status_transitions(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Counts of status changes between successive receipts of the same flight.
 
-    Exact repeat rows are removed first.  Each flight's rows are ordered by
-    receipt time, then status (missing first), then file name.  Rows that tie on
-    that whole order key sit next to each other with the same status and add no
-    transition, so removing repeats of (flight, receipt, status, file) gives the
-    same counts as removing repeats of whole rows, with far narrower keys.
-
-    One flight may hold a large share of all rows (for instance every record
-    whose identity fields are all missing).  Receipt time leads the order, so
-    each flight is cut into runs of ``bucket_seconds`` of receipt time: ``lag``
-    runs within each (flight, run), the same window marks each run's first row
-    and last status, and the step between consecutive runs of a flight is added
-    from those edges.  A window partition then holds one flight's receipts of one
-    minute, and the edge window one row per minute of the feed's time span.
+    Each flight's rows are ordered by receipt time, then status (missing first).
+    Rows that tie on both sit next to each other with the same status and add no
+    transition, so neither exact repeats nor the order of their files change a count.
+
+    Flights with a large share of all rows (for instance every record whose identity
+    fields are all missing) are cut into runs of ``bucket_seconds`` of receipt time.
     """
-    rows = (
-        records.where(F.col("flight").isNotNull())
-        .select(*_identity_columns(), "received_at", fl("flightStatus").alias("status"), "file_name")
-        .distinct()
-        .withColumn("run", receipt_run(bucket_seconds))
+    run = receipt_run(bucket_seconds)
+    few, crowded = flights_together(identified_reports(records))
+    # The flight's hash leads the order, as whole numbers are far quicker to sort than texts.
+    order = Window.partitionBy("hash", *FLIGHT_IDENTITY).orderBy("received_at", "flightStatus")
+    before = F.lag(F.struct("flightStatus")).over(order).alias("before")
+    steps = (
+        few.withColumn("hash", F.xxhash64(*FLIGHT_IDENTITY))
+        .select(before, F.col("flightStatus").alias("toStatus"))
+        .where(F.col("before").isNotNull())
+        .select(F.col("before.flightStatus").alias("fromStatus"), "toStatus")
     )
-    order = [F.col("received_at").asc(), F.col("status").asc_nulls_first(), F.col("file_name").asc()]
+    if crowded is not None:
+        steps = steps.unionByName(_steps_in_runs(crowded.distinct().withColumn("run", run)))
+    changes = steps.where(~F.col("fromStatus").eqNullSafe(F.col("toStatus")))
+    return changes.groupBy("fromStatus", "toStatus").count()
+
+
+def _steps_in_runs(reports: DataFrame) -> DataFrame:
+    """The steps from status to status of flights with very many reports.
+
+    Receipt time leads the order, so ``lag`` runs within each (flight, run), the same
+    window marks each run's first row and last status, and the step between consecutive
+    runs of a flight is added from those edges.  A window partition then holds one
+    flight's receipts of one run, and the edge window one row per run.
+    """
     group = [*FLIGHT_IDENTITY, "run"]
-    w = Window.partitionBy(*group).orderBy(*order)
+    w = Window.partitionBy(*group).orderBy("received_at", "flightStatus")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = rows.select(
+    runs = reports.select(
         *group,
-        F.col("status"),
-        F.lag("status").over(w).alias("fromStatus"),
+        F.col("flightStatus").alias("toStatus"),
+        F.lag("flightStatus").over(w).alias("fromStatus"),
         F.row_number().over(w).alias("pos"),
-        F.last("status").over(whole).alias("last_status"),
+        F.last("flightStatus").over(whole).alias("last_status"),
     )
-    inner = runs.where(F.col("pos") > 1).select("fromStatus", F.col("status").alias("toStatus"))
     across = Window.partitionBy(*FLIGHT_IDENTITY).orderBy("run")
     seams = runs.where(F.col("pos") == 1).select(
-        F.lag("last_status").over(across).alias("fromStatus"),
-        F.col("status").alias("toStatus"),
-        F.lag("run").over(across).alias("prev_run"),
+        F.lag("last_status").over(across).alias("fromStatus"), "toStatus", F.lag("run").over(across).alias("prev_run")
     ).where(F.col("prev_run").isNotNull())
-    steps = inner.unionByName(seams.select("fromStatus", "toStatus"))
-    changes = steps.where(~F.col("fromStatus").eqNullSafe(F.col("toStatus")))
-    return changes.groupBy("fromStatus", "toStatus").count()
+    return runs.where(F.col("pos") > 1).select("fromStatus", "toStatus").unionByName(seams.drop("prev_run"))
 
 
 def sample_records_by_airline(records: DataFrame, fraction: float = 0.01, seed: int | None = 7) -> DataFrame:

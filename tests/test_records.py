@@ -1,6 +1,7 @@
 """Record-level operations on hand-made feeds, checked against brute force."""
 
 import datetime as dt
+import json
 import random
 from collections import Counter
 
@@ -51,6 +52,28 @@ def test_transitions_survive_a_hot_flight_split_into_runs(spark):
         assert Counter({(r.fromStatus, r.toStatus): r["count"] for r in got}) == want
 
 
+def made_up_small_flights(spark, flights=400):
+    """Made-up receipts of many flights: some delivered twice, some without a status or an origin date."""
+    rnd = random.Random(7)
+    rows = []
+    for i in range(flights):
+        for _ in range(3):
+            members = {"departureAirport": f"X{i}", "originDate": rnd.choice(["2025-03-01", None]), "flightStatus": rnd.choice(["S", "B", "", None])}
+            at = dt.datetime(2025, 3, 1) + dt.timedelta(minutes=rnd.randrange(0, 3))
+            rows += [(f"f{rnd.randrange(0, 2)}.json", at, json.dumps({"flight": members}))] * rnd.choice([1, 2])
+    df = spark.createDataFrame([*rows, ("f0.json", at, "{}")], "file_name string, received_at timestamp, value string")
+    return df.select("file_name", "received_at", F.from_json("value", RAW).getField("flight").alias("flight"))
+
+
+def test_transitions_of_small_flights_need_one_shuffle_of_the_reports(spark):
+    df = made_up_small_flights(spark)
+    found = records.status_transitions(df)
+    assert Counter({(r.fromStatus, r.toStatus): r["count"] for r in found.collect()}) == brute_force_transitions(df)
+    plan = records.status_transitions(df)._jdf.queryExecution().executedPlan().toString()
+    # A second one may bring together the counts per pair of statuses.
+    assert 1 <= plan.count("Exchange") <= 2
+
+
 def test_latest_status_prefers_a_status_over_none_on_a_tie(spark):
     at = dt.datetime(2025, 3, 1, 12)
     rows = [("a.json", at, '{"flight":{"originDate":"2025-03-01"}}'),
