Latest status per flight (latest_status_per_flight): deal reports out before comparing them

Symptom: latest_status_per_flight spilled 1894 MB to disk over 35 million flight records (427 MB of Parquet, 6 GB heap, 6 cores).
Evidence: Spark's event log shows 826 MB spilled before the shuffle and 1069 MB after it; collecting each flight's statuses made every task sort its whole input, twice, though most flights have one report.
Fix: reports are dealt out by flight over small tasks first and combined there with plain maximum and count; only flights with over a hundredth of all rows are combined before the shuffle, found by counting rows per hash of the flight, which reads the table once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 659 s, shuffle 1.56 -> 1.27 GB, spill 1.05 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 57 -> 8 s, peak JVM execution memory of a task 0 -> 117 MB; at 6 GB of input CPU 4561 -> 2704 s, shuffle 9.18 -> 7.60 GB, spill 4.89 -> 0.00 GB, read 2.72 -> 3.78 GB, longest task 73 -> 21 s, peak JVM execution memory of a task 0 -> 705 MB; with hot keys, at 1 GB of input CPU 1033 -> 531 s, shuffle 1.56 -> 1.27 GB, spill 1.05 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 0 -> 117 MB.

@@ -121,20 +121,21 @@ def latest_status_per_flight(records: DataFrame) -> DataFrame:
     """Per flight, the status of its most recent receipt and how many statuses it had.
 
     On equal receipt times the largest status wins and a missing status loses,
-    spelled out in the sort key ``(received_at, has status, status)``; the choice
-    is one ``max`` aggregate with a partial step.
+    spelled out in the sort key ``(received_at, has status, status)``.  Most flights
+    have few reports, so combining these before the shuffle would only hold a whole
+    input split in memory; it is done for crowded flights alone.
     """
-    per_flight = identified_reports(records).groupBy(*FLIGHT_IDENTITY).agg(
-        F.max(
-            F.struct(
-                "received_at",
-                F.col("flightStatus").isNotNull().alias("has_status"),
-                F.coalesce("flightStatus", F.lit("")).alias("status_key"),
-                "flightStatus",
-            )
-        ).alias("last"),
-        F.size(F.collect_set(F.struct("flightStatus"))).cast("long").alias("versions"),
-    )
+    few, crowded = flights_together(identified_reports(records))
+    latest = _latest_statuses(few)
+    return latest if crowded is None else latest.unionByName(_latest_statuses(crowded))
+
+
+def _latest_statuses(reports: DataFrame) -> DataFrame:
+    # The flight's hash leads the keys, as whole numbers are far quicker to sort than texts.
+    flight = ["hash", *FLIGHT_IDENTITY]
+    per_status = reports.withColumn("hash", F.xxhash64(*FLIGHT_IDENTITY)).groupBy(*flight, "flightStatus").agg(F.max("received_at").alias("received_at"))
+    last = F.max(F.struct("received_at", F.col("flightStatus").isNotNull().alias("has_status"), "flightStatus"))
+    per_flight = per_status.groupBy(*flight).agg(last.alias("last"), F.count(F.lit(1)).alias("versions"))
     return per_flight.select(
         *FLIGHT_IDENTITY,
         F.col("last.flightStatus").alias("flightStatus"),

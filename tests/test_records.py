@@ -85,6 +85,28 @@ def test_latest_status_prefers_a_status_over_none_on_a_tie(spark):
     assert [(r.flightStatus, r.versions) for r in out] == [("S", 3)]
 
 
+def brute_force_latest(df):
+    flights = {}
+    for *flight, at, status in (tuple(r) for r in records.identified_reports(df).collect()):
+        flights.setdefault(tuple(flight), set()).add((at, status is not None, status or "", status))
+    latest = ((flight, max(seen, key=lambda s: s[:3]), {s[3] for s in seen}) for flight, seen in flights.items())
+    return Counter((*flight, last[3], last[0], len(statuses)) for flight, last, statuses in latest)
+
+
+def test_latest_status_of_small_flights_is_not_looked_for_before_the_shuffle(spark):
+    """Combining reports before would hold a whole input split in a task's memory."""
+    df = made_up_small_flights(spark)
+    found = records.latest_status_per_flight(df)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert Counter(tuple(r) for r in found.collect()) == brute_force_latest(df)
+
+
+def test_latest_status_of_a_flight_with_most_reports(spark):
+    df = made_up_receipts(spark).union(made_up_small_flights(spark))
+    assert Counter(tuple(r) for r in records.latest_status_per_flight(df).collect()) == brute_force_latest(df)
+
+
 def test_status_periods_survive_a_hot_flight_split_into_runs(spark):
     df = made_up_receipts(spark)
     flights = {}
